@@ -40,3 +40,56 @@ def top_n_per_group(
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= n)
+
+
+def sequence_numbers(df: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each group 0, 1, 2, ... without gathering a group on one task.
+
+    Each task numbers its own rows of a group, the per-task counts (one row
+    per task and group) are turned into starting points by a running sum,
+    and each row adds its task's starting point. The order within a group
+    follows the input order of tasks and rows.
+    """
+    tagged = df.withColumn("_task", F.spark_partition_id()).withColumn("_seq", F.monotonically_increasing_id())
+    local = tagged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(*group, "_task").orderBy("_seq")) - 1
+    )
+    counts = local.groupBy(*group, "_task").agg(F.count(F.lit(1)).alias("_n"))
+    starts = counts.withColumn(
+        "_start",
+        F.coalesce(
+            F.sum("_n").over(
+                Window.partitionBy(*group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ),
+    ).drop("_n")
+    return (
+        local.join(starts, [*group, "_task"])
+        .withColumn(name, (F.col("_start") + F.col("_local")).cast("bigint"))
+        .drop("_task", "_seq", "_local", "_start")
+    )
+
+
+def running_max_before(df: DataFrame, group: Sequence[str], order: str, measure: str, name: str, block: int = 100_000) -> DataFrame:
+    """Adds the largest ``measure`` over the earlier rows (by ``order``) of the same group.
+
+    Computed as a two-level scan so that no task holds a whole group: rows are
+    cut into blocks of ``block`` consecutive ``order`` values, each block
+    computes its own running maximum, and block maxima are carried forward
+    by a running maximum over the (few) blocks of each group.
+    """
+    blk = F.floor(F.col(order) / F.lit(block))
+    staged = df.withColumn("_blk", blk)
+    within = Window.partitionBy(*group, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    staged = staged.withColumn("_in_block", F.max(measure).over(within))
+    block_max = staged.groupBy(*group, "_blk").agg(F.max(measure).alias("_bmax"))
+    carried = block_max.withColumn(
+        "_carry",
+        F.max("_bmax").over(Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),
+    ).drop("_bmax")
+    return (
+        staged.join(carried, [*group, "_blk"])
+        .withColumn(name, F.greatest("_in_block", "_carry"))
+        .drop("_blk", "_in_block", "_carry")
+    )
