@@ -432,3 +432,32 @@ SELECT partition AS source_partition, "offset" AS source_offset,
        timezone('UTC', event_time) AS timestamp
 FROM ({DECODED_EVENTS_SQL})
 """
+
+
+def compact_archive(spark: SparkSession, path: str, days: list[tuple[str, str, str]] | None = None) -> None:
+    """Rewrite each selected day folder of the archive (all when ``days`` is None) as one data file
+    holding the same records.
+
+    The selected records are first saved to the cluster's checkpoint folder,
+    which cuts them loose from the files about to be replaced; then only the
+    selected day partitions are overwritten (dynamic overwrite), so other
+    folders stay untouched and a rerun rewrites the same records. Compact
+    days that the archive stream no longer writes to.
+    """
+    from lakemart.session import checkpoint_root
+
+    checkpoint_root(spark)
+    selected = read_archive(spark, path, days).checkpoint(eager=True)
+    (
+        selected.repartition("year", "month", "day")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("year", "month", "day")
+        .parquet(path)
+    )
+
+# The day archive read back: the archive records without their source position.
+ARCHIVE_READ_BACK_SQL = f"SELECT key, value, year, month, day FROM ({EVENT_ARCHIVE_RECORDS_SQL})"
+
+# Sequence-file pairs: archive records with epoch-millisecond keys.
+SEQUENCE_FILE_EXPORT_SQL = f"SELECT key * 1000 AS key, value, year, month, day FROM ({EVENT_ARCHIVE_RECORDS_SQL})"
