@@ -27,6 +27,12 @@ def _norm(v, digits: int):
         if math.isnan(v):
             return "nan"
         return round(v, digits)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
