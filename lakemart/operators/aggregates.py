@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -62,14 +62,25 @@ def merge_moments(
 ) -> DataFrame:
     """Combine :func:`partial_moments` rows into the statistics of :func:`measure_stats`.
 
-    Uses the pairwise (Chan et al.) update: the overall mean first, then each
-    part's squared deviations plus its size times its mean's offset squared.
+    Uses the pairwise (Chan et al.) update in two grouped aggregations: the
+    overall count and mean of each group first, then each part's squared
+    deviations plus its size times its mean's offset squared. Both are hash
+    aggregations with map-side combining, so a group holding most parts is
+    never sorted or gathered on one task. The per-group means (one row per
+    group) are joined back; adaptive execution sees their real size and
+    broadcasts them. NULL keys are groups of their own.
     """
     ks = _cols(keys)
-    w = Window.partitionBy(*ks)
-    n_all = F.sum("_n").over(w)
-    mean_all = F.sum(F.col("_n") * F.col("_mean")).over(w) / n_all
-    staged = parts.withColumn("_mean_all", mean_all).withColumn(
+    means = parts.groupBy(*ks).agg(
+        (F.sum(F.col("_n") * F.col("_mean")) / F.sum("_n")).alias("_mean_all")
+    )
+    means = means.select(*[F.col(k).alias(f"_g_{k}") for k in ks], "_mean_all")
+    side = means
+    cond = None
+    for k in ks:
+        c = parts[k].eqNullSafe(side[f"_g_{k}"])
+        cond = c if cond is None else cond & c
+    staged = parts.join(side, cond).withColumn(
         "_dev", F.col("_m2") + F.col("_n") * (F.col("_mean") - F.col("_mean_all")) ** 2
     )
     counted = F.sum(F.when(F.col(count_of).isNotNull(), F.col("_n")).otherwise(0)) if count_of else F.sum("_n")

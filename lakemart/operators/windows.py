@@ -48,7 +48,8 @@ def sequence_numbers(df: DataFrame, group: Sequence[str], name: str) -> DataFram
     Each task numbers its own rows of a group, the per-task counts (one row
     per task and group) are turned into starting points by a running sum,
     and each row adds its task's starting point. The order within a group
-    follows the input order of tasks and rows.
+    follows the input order of tasks and rows. The table of starting points
+    is small; adaptive execution measures it and broadcasts it at run time.
     """
     tagged = df.withColumn("_task", F.spark_partition_id()).withColumn("_seq", F.monotonically_increasing_id())
     local = tagged.withColumn(
@@ -77,7 +78,8 @@ def running_max_before(df: DataFrame, group: Sequence[str], order: str, measure:
     Computed as a two-level scan so that no task holds a whole group: rows are
     cut into blocks of ``block`` consecutive ``order`` values, each block
     computes its own running maximum, and block maxima are carried forward
-    by a running maximum over the (few) blocks of each group.
+    by a running maximum over the (few) blocks of each group. The block
+    table is small; adaptive execution measures it and broadcasts it.
     """
     blk = F.floor(F.col(order) / F.lit(block))
     staged = df.withColumn("_blk", blk)

@@ -49,9 +49,13 @@ def decode_events(log: DataFrame, on_error: str = "quarantine") -> tuple[DataFra
     """
     text = F.col("value").cast("string")
     doc = F.from_json(text, EVENT_JSON_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    staged = log.select("topic", "partition", "offset", text.alias("_text"), doc.alias("_doc")).withColumn(
-        "_ts", exact_timestamp(F.col("_doc.event_time"))
+    # Parse each record once: the one-row generator keeps the optimizer from
+    # copying the JSON parse into every predicate that reads its fields.
+    parsed = log.select(
+        "topic", "partition", "offset",
+        F.inline(F.array(F.struct(text.alias("_text"), doc.alias("_doc")))),
     )
+    staged = parsed.withColumn("_ts", exact_timestamp(F.col("_doc.event_time")))
     ok = F.col("_text").isNotNull() & F.col("_doc").isNotNull() & F.col("_doc._corrupt").isNull() & F.col(
         "_ts"
     ).isNotNull()
@@ -217,14 +221,12 @@ def archived_events(archive: DataFrame) -> DataFrame:
 def closed_hourly_purchases(events: DataFrame, delay_seconds: int = 10) -> DataFrame:
     """Hourly purchase counts restricted to hours that a watermark of max(event_time) minus
     ``delay_seconds`` has closed: what the streaming count emits when all events arrive at once."""
-    horizon = events.agg(
-        (F.max("event_time") - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("_watermark")
-    )
+    watermark = events.select(
+        F.max("event_time") - F.make_dt_interval(secs=F.lit(delay_seconds))
+    ).scalar()
     counts = hourly_purchases(events)
-    closed = counts.crossJoin(F.broadcast(horizon)).where(
-        F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.col("_watermark")
-    )
-    return closed.drop("_watermark").orderBy("window_start")
+    closed = counts.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= watermark)
+    return closed.orderBy("window_start")
 
 
 def lowest_peaks(hourly: DataFrame, k: int = 5) -> DataFrame:

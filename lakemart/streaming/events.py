@@ -46,6 +46,8 @@ def start_archive(
     markers = f"{checkpoint.rstrip('/')}/written"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # Both outputs read the batch; keep it in executor memory for the second read.
+        batch = batch.persist()
         events, rejects = decode_events(batch)
         if not batch_done(spark, markers, "archive", batch_id):
             write_archive(archive_records(events, zone), archive_path)
@@ -53,6 +55,7 @@ def start_archive(
         if not batch_done(spark, markers, "quarantine", batch_id):
             rejects.write.mode("append").parquet(quarantine_path)
             mark_batch(spark, markers, "quarantine", batch_id)
+        batch.unpersist()
 
     writer = log_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if query_name:
