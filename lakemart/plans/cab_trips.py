@@ -136,7 +136,7 @@ def trip_mile_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mile_shares(_trips(spark, tables_dir))
 
 
-# ---- reference SQL (DuckDB dialect) ---------------------------------------------------------
+# ---- expected results as SQL (DuckDB dialect) ----------------------------------------------
 
 _MONTH_SQL = "strftime(try_strptime(trip_start_timestamp, '%Y-%m-%d %H:%M:%S'), '%Y-%m')"
 

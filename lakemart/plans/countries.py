@@ -77,7 +77,7 @@ def top_countries_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_per_region(load_table(spark, tables_dir, "country_docs"))
 
 
-# ---- reference SQL (DuckDB dialect) ---------------------------------------------------------
+# ---- expected results as SQL (DuckDB dialect) ----------------------------------------------
 
 _ROWS_SQL = """
 SELECT region, name['official'] AS name, coalesce(capital[1], '') AS capital,

@@ -339,7 +339,7 @@ def late_event_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_purchases(_events(spark, tables_dir))
 
 
-# ---- reference SQL (DuckDB dialect) ---------------------------------------------------------
+# ---- expected results as SQL (DuckDB dialect) ----------------------------------------------
 
 DECODED_EVENTS_SQL = """
 WITH raw AS (

@@ -144,7 +144,7 @@ def flower_feature_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "flower_train").select(feature_line().alias("line"))
 
 
-# ---- reference SQL (DuckDB dialect) ---------------------------------------------------------
+# ---- expected results as SQL (DuckDB dialect) ----------------------------------------------
 
 _FIELD_SQL = "CASE WHEN regexp_full_match(coalesce(string_split(coalesce(decode(value), ''), ',')[{i}], ''), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN CAST(string_split(decode(value), ',')[{i}] AS DOUBLE) END"
 

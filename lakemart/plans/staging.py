@@ -2,7 +2,7 @@
 
 A stage folder holds ``date=YYYY-MM-DD`` partitions of opaque text files;
 writers mark unfinished files with ``.inprogress`` in the name. Both jobs
-work line by line in parallel; nothing passes through the driver.
+work line by line in parallel; no data passes through the Spark driver.
 """
 
 from __future__ import annotations

@@ -36,7 +36,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def sf(data_root) -> str:
-    """The small scale used for comparisons with reference SQL."""
+    """The small scale used for comparisons with expected-result SQL."""
     return os.path.join(data_root, "sf0.01")
 
 

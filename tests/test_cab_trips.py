@@ -1,4 +1,4 @@
-"""Cab trip reports: reference SQL and the hand-computed cases."""
+"""Cab trip reports: expected-result SQL and the hand-computed cases."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ QUERIES = [
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_matches_reference_sql(spark, sf, name):
+def test_matches_expected_sql(spark, sf, name):
     assert_same_rows(getattr(cab_trips, name)(spark, sf), getattr(cab_trips, name.upper() + "_SQL"), sf)
 
 

@@ -1,4 +1,4 @@
-"""Shop event topic jobs: reference SQL, decoding edge cases, message formats and offsets."""
+"""Shop event topic jobs: expected-result SQL, decoding edge cases, message formats and offsets."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ QUERIES = [
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_matches_reference_sql(spark, sf, name):
+def test_matches_expected_sql(spark, sf, name):
     assert_same_rows(getattr(events, name)(spark, sf), getattr(events, name.upper() + "_SQL"), sf)
 
 

@@ -15,11 +15,11 @@ from lakemart.streaming import scoring
 from tests.oracle import assert_same_rows
 
 
-def test_feed_decode_matches_reference_sql(spark, sf):
+def test_feed_decode_matches_expected_sql(spark, sf):
     assert_same_rows(flowers.flower_feed_decode(spark, sf), flowers.FLOWER_FEED_DECODE_SQL, sf)
 
 
-def test_feature_lines_match_reference_sql(spark, sf):
+def test_feature_lines_match_expected_sql(spark, sf):
     assert_same_rows(flowers.flower_feature_lines(spark, sf), flowers.FLOWER_FEATURE_LINES_SQL, sf)
 
 
