@@ -20,7 +20,7 @@ from lakemart.functions import (
     short_iso,
     wallclock_as_utc_instant,
 )
-from lakemart.operators.aggregates import count_by, merge_moments, partial_moments
+from lakemart.operators.aggregates import count_by, measure_stats, merge_moments, partial_moments
 from lakemart.operators.joins import fits_broadcast
 from lakemart.operators.windows import running_max_before, top_n_per_group
 from lakemart.session import load_table, work_dir
@@ -158,16 +158,25 @@ def partition_tail(log: DataFrame, n: int = 5) -> DataFrame:
 def price_by_country(events: DataFrame, users: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Count, mean, sample deviation, min and max of positive purchase prices per user country.
 
-    Purchases are first reduced to one row of partial moments per user (map-
-    side combined, so a user with a huge share costs one row per task), then
-    joined to the users table, then merged per country.
+    When the users table passes its size check it is broadcast, and the
+    purchases are joined and aggregated in one scan: a user holding a large
+    share of the events costs nothing extra, since no shuffle is keyed by
+    user. A larger users table is joined after the purchases are reduced to
+    one row of partial moments per user (combined on the map side), which
+    are saved once and merged per country.
     """
-    buys = events.where((F.col("event_type") == PURCHASE) & (F.col("price") > 0))
-    per_user = partial_moments(buys, "user_id", "price")
+    from lakemart.session import checkpoint_root
+
+    buys = events.where((F.col("event_type") == PURCHASE) & (F.col("price") > 0)).select("user_id", "price")
     people = users.select(F.col("user_id").alias("_uid"), "country")
-    side = F.broadcast(people) if fits_broadcast(people, max_rows) else people
-    joined = per_user.join(side, per_user["user_id"] == side["_uid"])
-    stats = merge_moments(joined, "country", "price")
+    if fits_broadcast(people, max_rows):
+        joined = buys.join(F.broadcast(people), buys["user_id"] == people["_uid"])
+        stats = measure_stats(joined, "country", "price", "price")
+    else:
+        checkpoint_root(events.sparkSession)
+        per_user = partial_moments(buys, "user_id", "price").checkpoint(eager=True)
+        joined = per_user.join(people, per_user["user_id"] == people["_uid"])
+        stats = merge_moments(joined, "country", "price")
     return stats.select("country", "total", "mean_price", "std_price", "min_price", "max_price").orderBy(
         F.desc("total"), "country"
     )
@@ -220,13 +229,28 @@ def archived_events(archive: DataFrame) -> DataFrame:
 
 def closed_hourly_purchases(events: DataFrame, delay_seconds: int = 10) -> DataFrame:
     """Hourly purchase counts restricted to hours that a watermark of max(event_time) minus
-    ``delay_seconds`` has closed: what the streaming count emits when all events arrive at once."""
-    watermark = events.select(
-        F.max("event_time") - F.make_dt_interval(secs=F.lit(delay_seconds))
-    ).scalar()
-    counts = hourly_purchases(events)
-    closed = counts.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= watermark)
-    return closed.orderBy("window_start")
+    ``delay_seconds`` has closed: what the streaming count emits when all events arrive at once.
+
+    One aggregation per hour over all events gives both the purchase count
+    and the hour's last event time; that result (one row per hour) is saved,
+    and the watermark is read from it rather than from a second scan.
+    """
+    from lakemart.session import checkpoint_root
+
+    checkpoint_root(events.sparkSession)
+    hour = F.date_trunc("hour", F.col("event_time")).alias("window_start")
+    per_hour = (
+        events.groupBy(hour)
+        .agg(F.count_if(F.col("event_type") == PURCHASE).alias("buy_cnt"), F.max("event_time").alias("_last"))
+        .checkpoint(eager=True)
+    )
+    watermark = per_hour.select(F.max("_last") - F.make_dt_interval(secs=F.lit(delay_seconds))).scalar()
+    closed = per_hour.where(
+        (F.col("buy_cnt") > 0) & (F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= watermark)
+    )
+    return closed.select(
+        "window_start", F.hour("window_start").cast("bigint").alias("hour_of_day"), "buy_cnt"
+    ).orderBy("window_start")
 
 
 def lowest_peaks(hourly: DataFrame, k: int = 5) -> DataFrame:
@@ -248,7 +272,13 @@ def late_purchases(events: DataFrame, delay_seconds: int = 10, block: int = 100_
     dropped when that watermark has already reached the end of its hour, so
     its window was emitted before it arrived.
     """
-    seen = running_max_before(events, ["partition"], "offset", "event_time", "_seen", block=block)
+    from lakemart.session import checkpoint_root
+
+    checkpoint_root(events.sparkSession)
+    # The scan reads the events twice (blocks and their maxima): save the few
+    # columns it needs once instead of decoding the topic twice.
+    narrow = events.select("partition", "offset", "event_time", "event_type", "user_id", "price").checkpoint(eager=True)
+    seen = running_max_before(narrow, ["partition"], "offset", "event_time", "_seen", block=block)
     watermark = F.col("_seen") - F.make_dt_interval(secs=F.lit(delay_seconds))
     window_start = F.date_trunc("hour", "event_time")
     window_end = window_start + F.expr("INTERVAL 1 HOUR")

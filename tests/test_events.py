@@ -138,3 +138,14 @@ def test_lowest_peaks(spark):
     hourly = spark.createDataFrame(rows, "hour_of_day bigint, buy_cnt bigint")
     out = [tuple(r) for r in events.lowest_peaks(hourly).collect()]
     assert out == [(1, 2, 1), (2, 4, 1), (3, 6, 2), (4, 5, 3), (5, 1, 5)]
+
+
+def test_price_by_country_fallback_matches_broadcast(spark, sf):
+    decoded = events.decode_events(events._log(spark, sf))[0]
+    users = spark.read.parquet(f"{sf}/shop_users.parquet")
+    direct = {r.country: tuple(r) for r in events.price_by_country(decoded, users).collect()}
+    merged = {r.country: tuple(r) for r in events.price_by_country(decoded, users, max_rows=0).collect()}
+    assert direct.keys() == merged.keys()
+    for k, row in direct.items():
+        for a, b in zip(row, merged[k]):
+            assert a == b or (isinstance(a, float) and abs(a - b) <= 1e-9 * max(1.0, abs(a)))
