@@ -56,9 +56,16 @@ def decode_events(log: DataFrame, on_error: str = "quarantine") -> tuple[DataFra
         F.inline(F.array(F.struct(text.alias("_text"), doc.alias("_doc")))),
     )
     staged = parsed.withColumn("_ts", exact_timestamp(F.col("_doc.event_time")))
-    ok = F.col("_text").isNotNull() & F.col("_doc").isNotNull() & F.col("_doc._corrupt").isNull() & F.col(
-        "_ts"
-    ).isNotNull()
+    # The whole text must be exactly one JSON object: the parser alone stops
+    # after the first object and would accept trailing content.
+    single = F.json_array_length(F.concat(F.lit("["), F.col("_text"), F.lit("]"))) == 1
+    ok = (
+        F.col("_text").isNotNull()
+        & F.col("_doc").isNotNull()
+        & F.col("_doc._corrupt").isNull()
+        & F.col("_ts").isNotNull()
+        & single
+    )
     staged = staged.withColumn("_ok", F.coalesce(ok, F.lit(False)))
     if on_error == "fail":
         staged = staged.withColumn(
@@ -376,7 +383,7 @@ WITH raw AS (
   SELECT partition, "offset", decode(value) AS txt FROM shop_event_log),
 parsed AS (
   SELECT partition, "offset", txt,
-         CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS doc
+         CASE WHEN json_type(TRY_CAST(txt AS JSON)) = 'OBJECT' THEN txt END AS doc
   FROM raw),
 typed AS (
   SELECT partition, "offset",

@@ -60,11 +60,14 @@ def test_decode_rejects_bad_records(spark):
         '{"event_time":"2021-01-01 01:00:00","user_id":1,"event_ty',
         "",
         None,
+        _event("2021-01-01 01:00:00") + " trailing",
+        _event("2021-01-01 01:00:00") + _event("2021-01-01 01:00:01"),
+        "[" + _event("2021-01-01 01:00:00") + "]",
     ]
     good, bad = events.decode_events(_log(spark, values))
     got = sorted(r.offset for r in good.collect())
     assert got == [0, 1, 2]
-    assert sorted(r.offset for r in bad.collect()) == [3, 4, 5, 6, 7, 8]
+    assert sorted(r.offset for r in bad.collect()) == [3, 4, 5, 6, 7, 8, 9, 10, 11]
     missing = good.where("offset = 2").first()
     assert missing.brand is None and missing.price is None
 
