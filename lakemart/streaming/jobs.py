@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,9 @@ from lakemart.session import work_dir
 from lakemart.sinks.sequence_files import read_sequence_files, write_sequence_files
 from lakemart.sources.topics import read_topic, read_topic_stream
 from lakemart.streaming.events import read_serving, start_archive, start_hourly_counts
+from lakemart.streaming.progress import rows_dropped_as_late
+
+log = logging.getLogger(__name__)
 
 EVENT_TOPIC_FILE = "shop_event_log.parquet"
 ONCE = {"availableNow": True}
@@ -56,6 +61,7 @@ def hourly_purchase_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "hourly-purchases")
     q = start_hourly_counts(_events_stream(spark, tables_dir), f"{root}/serving", f"{root}/checkpoint", trigger=ONCE)
     q.awaitTermination()
+    log.info("hourly purchase counts: %d rows dropped as late", rows_dropped_as_late(q))
     return read_serving(spark, f"{root}/serving").orderBy("window_start")
 
 

@@ -76,3 +76,33 @@ def test_stream_scores_equal_batch_scores(spark, sf):
     assert sorted((r.key,) for r in stream.collect()) == expected
     parts = stream.select(F.split("value", ",").alias("f"), "key").collect()
     assert all(p.f[4] == p.key and len(p.f) == 5 for p in parts)
+
+
+def test_reloaded_model_predicts_the_same(spark, sf):
+    train = load_table(spark, sf, "flower_train")
+    fitted = flowers.classifier_pipeline().fit(train)
+    path = work_dir(spark, "model-reload")
+    fitted.write().overwrite().save(path)
+    fitted.write().overwrite().save(path)  # saving again replaces the earlier model
+    reloaded = PipelineModel.load(path)
+    a = sorted((r.sample_id, r.prediction) for r in fitted.transform(train).select("sample_id", "prediction").collect())
+    b = sorted((r.sample_id, r.prediction) for r in reloaded.transform(train).select("sample_id", "prediction").collect())
+    assert a == b
+
+
+def test_scoring_restart_does_not_repeat(spark, sf):
+    from lakemart.sources.topics import read_topic_stream
+
+    root = work_dir(spark, "scoring-restart")
+    flowers.train_and_save(spark, load_table(spark, sf, "flower_train"), f"{root}/model")
+    for _ in range(2):
+        scores, rejects = scoring.start_scoring(
+            read_topic_stream(spark, sf, scoring.FEED_FILE), f"{root}/model", f"{root}/out", f"{root}/bad",
+            f"{root}/ckpt", trigger={"availableNow": True},
+        )
+        scores.awaitTermination()
+        rejects.awaitTermination()
+    valid = flowers.flower_feed_decode(spark, sf).where("valid").count()
+    invalid = flowers.flower_feed_decode(spark, sf).where("not valid").count()
+    assert scoring.read_messages(spark, f"{root}/out").count() == valid
+    assert spark.read.parquet(f"{root}/bad").count() == invalid

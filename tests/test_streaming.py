@@ -90,3 +90,52 @@ def test_compaction_leaves_one_file_per_day(spark, sf):
 
 def test_hourly_stream_equals_closed_batch_hours(spark, sf):
     assert_same_rows(hourly_purchase_counts(spark, sf), events.HOURLY_PURCHASE_COUNTS_SQL, sf)
+
+
+def test_stopping_one_layer_leaves_the_other_running(spark):
+    from lakemart.streaming.jobs import start_event_layers
+
+    root = tempfile.mkdtemp(prefix="run-")
+    src = os.path.join(root, "topic")
+    os.makedirs(src)
+    _write_batch(src, 0, [("2021-01-01 01:10:00", "PURCHASE"), ("2021-01-01 03:00:00", "VIEW")], 0)
+    archive, counts = start_event_layers(spark, src, None, root, trigger={"processingTime": "1 second"})
+    try:
+        archive.processAllAvailable()
+        counts.processAllAvailable()
+        archive.stop()
+        assert not archive.isActive and counts.isActive
+        _write_batch(src, 1, [("2021-01-01 05:00:00", "VIEW")], 2)
+        counts.processAllAvailable()
+        assert sorted((r.hour_of_day, r.buy_cnt) for r in read_serving(spark, f"{root}/serving").collect()) == [(1, 1)]
+    finally:
+        counts.stop()
+
+
+def test_compaction_with_day_filter_keeps_other_days(spark):
+    from lakemart.plans.events import compact_archive
+
+    root = tempfile.mkdtemp(prefix="run-")
+    src = os.path.join(root, "topic")
+    os.makedirs(src)
+    for n in range(3):  # three batches: several files per day folder
+        _write_batch(src, n, [(f"2021-01-0{d} 0{n}:00:00", "VIEW") for d in (1, 2)], 10 * n)
+        start_archive(read_topic_stream(spark, src), f"{root}/a", f"{root}/q", f"{root}/ckpt", trigger=ONCE).awaitTermination()
+    day1, day2 = f"{root}/a/year=2021/month=01/day=01", f"{root}/a/year=2021/month=01/day=02"
+    files = lambda d: sorted(f for f in os.listdir(d) if f.endswith(".parquet"))
+    before = sorted(tuple(r) for r in read_archive(spark, f"{root}/a").collect())
+    untouched = files(day2)
+    assert len(files(day1)) == 3
+    compact_archive(spark, f"{root}/a", days=[("2021", "01", "01")])
+    assert len(files(day1)) == 1 and files(day2) == untouched
+    compact_archive(spark, f"{root}/a", days=[("2021", "01", "01")])
+    after = sorted(tuple(r) for r in read_archive(spark, f"{root}/a").collect())
+    assert after == before
+
+
+def test_day_filter_prunes_folders(spark, sf):
+    from lakemart.plans.events import _archive, daily_counts
+
+    path = _archive(spark, sf)
+    plan = daily_counts(read_archive(spark, path, days=[("2021", "01", "03")]))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and "(day" in plan
