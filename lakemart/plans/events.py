@@ -85,10 +85,24 @@ def decode_events(log: DataFrame, on_error: str = "quarantine") -> tuple[DataFra
         "_doc.price",
         F.col("_doc.event_time").alias("event_text"),
     )
-    rejects = staged.where(~F.col("_ok")).select("topic", "partition", "offset", F.col("_text").alias("value"))
+    rejects = staged.where(~F.col("_ok")).select(
+        "topic", "partition", "offset", F.col("_text").alias("value"), _reject_reason(single).alias("reason")
+    )
     return events, rejects
 
 
+def _reject_reason(single: Column) -> Column:
+    """Why a record does not decode: the first failing check, in the order the checks apply."""
+    text = F.col("_text")
+    is_object = single & F.ltrim(text).startswith("{")
+    return (
+        F.when(text.isNull() | (text == ""), F.lit("empty"))
+        .when(~F.coalesce(is_object, F.lit(False)), F.lit("malformed_json"))
+        .when(F.col("_doc._corrupt").isNotNull(), F.lit("bad_member_type"))
+        .otherwise(F.lit("bad_event_time"))
+    )
+
+
 def archive_records(events: DataFrame, zone: str = ARCHIVE_ZONE) -> DataFrame:
     """Archive form of each event.
 
@@ -316,6 +330,11 @@ def event_log_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _events(spark, tables_dir).drop("event_text")
 
 
+def event_quarantine_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the event topic that do not decode, with their raw value and the reason."""
+    return decode_events(_log(spark, tables_dir))[1].select("partition", "offset", "value", "reason")
+
+
 def event_archive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive_records(_events(spark, tables_dir))
 
@@ -500,3 +519,24 @@ ARCHIVE_READ_BACK_SQL = f"SELECT key, value, year, month, day FROM ({EVENT_ARCHI
 
 # Sequence-file pairs: archive records with epoch-millisecond keys.
 SEQUENCE_FILE_EXPORT_SQL = f"SELECT key * 1000 AS key, value, year, month, day FROM ({EVENT_ARCHIVE_RECORDS_SQL})"
+
+EVENT_QUARANTINE_RECORDS_SQL = """
+WITH raw AS (SELECT partition, "offset", decode(value) AS txt FROM shop_event_log),
+c AS (
+  SELECT partition, "offset", txt,
+         CASE WHEN json_type(TRY_CAST(txt AS JSON)) = 'OBJECT' THEN TRY_CAST(txt AS JSON) END AS doc FROM raw)
+SELECT partition, "offset", txt AS value,
+       CASE WHEN txt IS NULL OR txt = '' THEN 'empty'
+            WHEN doc IS NULL THEN 'malformed_json'
+            WHEN coalesce(json_type(doc, '$.user_id'), 'NULL') NOT IN ('BIGINT', 'UBIGINT', 'NULL')
+              OR coalesce(json_type(doc, '$.price'), 'NULL') NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL')
+              THEN 'bad_member_type'
+            ELSE 'bad_event_time' END AS reason
+FROM c
+WHERE doc IS NULL
+   OR coalesce(json_type(doc, '$.user_id'), 'NULL') NOT IN ('BIGINT', 'UBIGINT', 'NULL')
+   OR coalesce(json_type(doc, '$.price'), 'NULL') NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL')
+   OR json_type(doc, '$.event_time') IS DISTINCT FROM 'VARCHAR'
+   OR NOT regexp_full_match(doc ->> '$.event_time', '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+   OR try_strptime(doc ->> '$.event_time', '%Y-%m-%d %H:%M:%S') IS NULL
+"""

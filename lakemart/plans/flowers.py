@@ -40,7 +40,8 @@ def decode_feature_lines(log: DataFrame) -> DataFrame:
     for i, name in enumerate(FEATURES):
         f = F.get(fields, i)
         cols.append(F.when(f.rlike(DECIMAL_FIELD), f.cast("double")).alias(name))
-    decoded = log.select("partition", "offset", *cols)
+    keep = [c for c in ("_line",) if c in log.columns]
+    decoded = log.select("partition", "offset", *keep, *cols)
     valid = F.lit(True)
     for name in FEATURES:
         valid = valid & F.col(name).isNotNull()
@@ -134,6 +135,19 @@ def flower_feed_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_feature_lines(_feed(spark, tables_dir))
 
 
+def unscorable(log: DataFrame) -> DataFrame:
+    """Feed records that cannot be scored, with the raw line and the first field that failed."""
+    decoded = decode_feature_lines(log.withColumn("_line", F.col("value").cast("string"))).where(~F.col("valid"))
+    reason = F.when(F.coalesce(F.col("_line"), F.lit("")) == "", F.lit("empty"))
+    for name in FEATURES:
+        reason = reason.when(F.col(name).isNull(), F.lit(f"bad_{name}"))
+    return decoded.select("partition", "offset", F.col("_line").alias("value"), reason.alias("reason"))
+
+
+def flower_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return unscorable(_feed(spark, tables_dir))
+
+
 def flower_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, _ = trained_model(spark, tables_dir)
     scored = predict(model, decode_feature_lines(_feed(spark, tables_dir)))
@@ -164,3 +178,15 @@ FROM flower_train
 FLOWER_LIBSVM_SCAN_SQL = """
 SELECT label, [sepal_length, sepal_width, petal_length, petal_width] AS features FROM flower_train
 """
+
+FLOWER_FEED_QUARANTINE_SQL = f"""
+WITH d AS ({FLOWER_FEED_DECODE_SQL})
+SELECT d.partition, d."offset", decode(f.value) AS value,
+       CASE WHEN coalesce(decode(f.value), '') = '' THEN 'empty'
+            WHEN d.sepal_length IS NULL THEN 'bad_sepal_length'
+            WHEN d.sepal_width IS NULL THEN 'bad_sepal_width'
+            WHEN d.petal_length IS NULL THEN 'bad_petal_length'
+            ELSE 'bad_petal_width' END AS reason
+FROM d JOIN flower_feed f ON d.partition = f.partition AND d."offset" = f."offset"
+WHERE NOT d.valid
+"""

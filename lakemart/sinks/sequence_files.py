@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ def write_sequence_files(
     path: str,
     staging_path: str,
     partition_cols: tuple[str, ...] = ("year", "month", "day"),
+    concurrent_jobs: int = 8,
 ) -> list[tuple[str, ...]]:
     """Write ``key`` (long) / ``value`` (text) pairs as uncompressed sequence files under
     ``col=value/...`` folders and return the folders written.
@@ -38,7 +41,8 @@ def write_sequence_files(
     # One row per day folder: the list of folders is bounded by the calendar, not by the data.
     parts = [tuple(r) for r in staged.select(*partition_cols).distinct().orderBy(*partition_cols).collect()]
     conf = {"mapreduce.output.fileoutputformat.compress": "false"}
-    for values in parts:
+
+    def save(values: tuple[str, ...]) -> None:
         cond = F.lit(True)
         for c, v in zip(partition_cols, values):
             cond = cond & (F.col(c) == v)
@@ -50,6 +54,10 @@ def write_sequence_files(
             valueClass="org.apache.hadoop.io.Text",
             conf=conf,
         )
+
+    # Each folder is its own small job; submit several at once so they share the cluster.
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrent_jobs, len(parts)))) as pool:
+        list(pool.map(save, parts))
     return parts
 
 

@@ -86,10 +86,23 @@ def start_hourly_counts(
     delay: str = "10 seconds",
     trigger: dict | None = None,
     query_name: str | None = None,
+    serving_format: str = "parquet",
+    serving_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
-    """Append each closed hour's purchase count to the serving table (Parquet folder), exactly once."""
+    """Append each closed hour's purchase count to the serving table, once per hour.
+
+    The default serving table is a Parquet folder written by Spark's
+    exactly-once file sink. ``serving_format`` and ``serving_options`` choose
+    another append sink (for example a search index whose connector is
+    installed); ``serving_path`` is then passed as that sink's path.
+    """
     counts = hourly_purchase_counts(log_stream, delay)
-    writer = counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    writer = (
+        counts.writeStream.format(serving_format)
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .options(**(serving_options or {}))
+    )
     if query_name:
         writer = writer.queryName(query_name)
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start(serving_path)

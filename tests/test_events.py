@@ -152,3 +152,9 @@ def test_price_by_country_fallback_matches_broadcast(spark, sf):
     for k, row in direct.items():
         for a, b in zip(row, merged[k]):
             assert a == b or (isinstance(a, float) and abs(a - b) <= 1e-9 * max(1.0, abs(a)))
+
+
+@pytest.mark.parametrize("tables", ["sf", "odd"])
+def test_quarantine_matches_expected_sql(spark, request, tables):
+    d = request.getfixturevalue(tables)
+    assert_same_rows(events.event_quarantine_records(spark, d), events.EVENT_QUARANTINE_RECORDS_SQL, d)

@@ -106,3 +106,7 @@ def test_scoring_restart_does_not_repeat(spark, sf):
     invalid = flowers.flower_feed_decode(spark, sf).where("not valid").count()
     assert scoring.read_messages(spark, f"{root}/out").count() == valid
     assert spark.read.parquet(f"{root}/bad").count() == invalid
+
+
+def test_feed_quarantine_matches_expected_sql(spark, sf):
+    assert_same_rows(flowers.flower_feed_quarantine(spark, sf), flowers.FLOWER_FEED_QUARANTINE_SQL, sf)
