@@ -11,6 +11,7 @@ from lakemart.functions.time import (
     day_parts,
     epoch_seconds_in_zone,
     exact_timestamp,
+    hour_start,
     month_label,
     short_iso,
     time_of_day,
@@ -27,6 +28,7 @@ __all__ = [
     "equals_ignore_case",
     "exact_timestamp",
     "first_or_default",
+    "hour_start",
     "label_name",
     "long_to_bytes",
     "month_label",

@@ -59,6 +59,12 @@ def utc_instant_to_wallclock(ts: str | Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _epoch())
 
 
+def hour_start(ts_ntz: str | Column) -> Column:
+    """Start of the wall-clock hour of a timestamp_ntz, as timestamp_ntz (no session time zone involved)."""
+    t = _col(ts_ntz)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def day_parts(ts: str | Column) -> tuple[Column, Column, Column]:
     """Zero-padded year, month and day strings of a timestamp."""
     t = _col(ts)

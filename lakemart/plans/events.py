@@ -16,6 +16,7 @@ from lakemart.functions import (
     decimal_text,
     epoch_seconds_in_zone,
     exact_timestamp,
+    hour_start,
     long_to_bytes,
     short_iso,
     wallclock_as_utc_instant,
@@ -232,7 +233,7 @@ def daily_counts(archive: DataFrame) -> DataFrame:
 
 def hourly_purchases(events: DataFrame, time_col: str = "event_time", type_col: str = "event_type") -> DataFrame:
     """Purchases per event-time hour, every hour with a purchase (no watermark)."""
-    hour = F.date_trunc("hour", F.col(time_col))
+    hour = hour_start(time_col)
     buys = events.where(F.col(type_col) == PURCHASE).select(hour.alias("window_start"))
     counted = count_by(buys, "window_start", name="buy_cnt")
     return counted.select(
@@ -259,7 +260,7 @@ def closed_hourly_purchases(events: DataFrame, delay_seconds: int = 10) -> DataF
     from lakemart.session import checkpoint_root
 
     checkpoint_root(events.sparkSession)
-    hour = F.date_trunc("hour", F.col("event_time")).alias("window_start")
+    hour = hour_start("event_time").alias("window_start")
     per_hour = (
         events.groupBy(hour)
         .agg(F.count_if(F.col("event_type") == PURCHASE).alias("buy_cnt"), F.max("event_time").alias("_last"))
@@ -301,7 +302,7 @@ def late_purchases(events: DataFrame, delay_seconds: int = 10, block: int = 100_
     narrow = events.select("partition", "offset", "event_time", "event_type", "user_id", "price").checkpoint(eager=True)
     seen = running_max_before(narrow, ["partition"], "offset", "event_time", "_seen", block=block)
     watermark = F.col("_seen") - F.make_dt_interval(secs=F.lit(delay_seconds))
-    window_start = F.date_trunc("hour", "event_time")
+    window_start = hour_start("event_time")
     window_end = window_start + F.expr("INTERVAL 1 HOUR")
     late = seen.where((F.col("event_type") == PURCHASE) & (window_end <= watermark))
     return late.select(
