@@ -8,7 +8,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakemart.plans import books, countries, staging
 from lakemart.sinks.sequence_files import read_sequence_files, write_sequence_files

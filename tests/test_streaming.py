@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import os
 import tempfile
@@ -10,7 +9,6 @@ import tempfile
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from lakemart.plans.events import read_archive
 from lakemart.streaming.events import read_serving, start_archive, start_hourly_counts
