@@ -17,9 +17,10 @@ def read_ready_lines(spark: SparkSession, stage_path: str, marker: str = IN_PROG
     """Every line of every file whose name does not contain ``marker``, with its date folder and file name.
 
     The partition column stays text (``'2020-12-03'``), lines keep their bytes
-    (UTF-8), and a last line without a newline is still a line.
+    (UTF-8; only a newline ends a line), and a last line without a newline is
+    still a line.
     """
-    lines = spark.read.schema("value string, date string").text(stage_path)
+    lines = spark.read.schema("value string, date string").option("lineSep", "\n").text(stage_path)
     return lines.where(~F.col("_metadata.file_name").contains(marker)).select(
         "date", F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
     )
@@ -57,4 +58,5 @@ def compact_partitions(
 
 def read_partitioned_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a ``date=...`` partitioned text folder, with the date as text."""
-    return spark.read.schema("value string, date string").text(path).select("date", F.col("value").alias("line"))
+    lines = spark.read.schema("value string, date string").option("lineSep", "\n").text(path)
+    return lines.select("date", F.col("value").alias("line"))

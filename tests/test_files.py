@@ -28,7 +28,7 @@ def stage():
     _write(f"{root}/stage/date=2020-12-01/part-0001.csv.inprogress", "a1\na2")
     _write(f"{root}/stage/date=2020-12-02/part-0000.csv.inprogress", "b1")
     _write(f"{root}/stage/date=2020-12-03/part-0000.csv", "c1,\"x, y\"\nc2 ü\nc2 ü")
-    _write(f"{root}/stage/date=2020-12-03/part-0001.csv", "c3")
+    _write(f"{root}/stage/date=2020-12-03/part-0001.csv", "c3\rtail")
     _write(f"{root}/stage/date=2020-12-04/part-0000.csv", "d1")
     return root
 
@@ -39,7 +39,7 @@ def test_ready_files_only(spark, stage):
         ("2020-12-03", "part-0000.csv", "c1,\"x, y\""),
         ("2020-12-03", "part-0000.csv", "c2 ü"),
         ("2020-12-03", "part-0000.csv", "c2 ü"),
-        ("2020-12-03", "part-0001.csv", "c3"),
+        ("2020-12-03", "part-0001.csv", "c3\rtail"),
         ("2020-12-04", "part-0000.csv", "d1"),
     ]
 
