@@ -25,6 +25,7 @@ JOBS = {
         "event_log_decode", "event_quarantine_records", "event_archive_records", "event_messages_publish",
         "topic_last_offsets", "topic_partition_tail", "purchase_price_distribution_by_country",
         "daily_event_counts_from_archive", "hourly_purchase_counts_from_archive", "hourly_peak_lowest",
+        "hourly_purchase_peaks",
         "late_event_drops")},
     **{n: "lakemart.streaming.jobs" for n in (
         "event_day_archive_stream", "hourly_purchase_counts", "event_dual_layer_job",

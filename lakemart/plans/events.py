@@ -392,6 +392,14 @@ def hourly_peak_lowest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lowest_peaks(closed_hourly_purchases(_events(spark, tables_dir)))
 
 
+def hourly_purchase_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest hourly purchase count of every hour of day over the closed hours (the dashboard's base)."""
+    from lakemart.operators.aggregates import peak_by
+
+    peaks = peak_by(closed_hourly_purchases(_events(spark, tables_dir)), "hour_of_day", "buy_cnt", "peak_buy_cnt")
+    return peaks.orderBy("hour_of_day")
+
+
 def late_event_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_purchases(_events(spark, tables_dir))
 
@@ -541,3 +549,7 @@ WHERE doc IS NULL
    OR NOT regexp_full_match(doc ->> '$.event_time', '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
    OR try_strptime(doc ->> '$.event_time', '%Y-%m-%d %H:%M:%S') IS NULL
 """
+
+HOURLY_PURCHASE_PEAKS_SQL = f"""
+SELECT hour_of_day, max(buy_cnt) AS peak_buy_cnt FROM ({HOURLY_PURCHASE_COUNTS_SQL}) GROUP BY 1 ORDER BY 1
+"""

@@ -48,9 +48,15 @@ def decode_feature_lines(log: DataFrame) -> DataFrame:
     return decoded.withColumn("valid", valid)
 
 
-def split_by_key(df: DataFrame, key: str, test_share: float = 0.3, buckets: int = 10_000) -> tuple[DataFrame, DataFrame]:
+def split_by_key(
+    df: DataFrame, key: str | None, test_share: float = 0.3, buckets: int = 10_000, seed: int = 7
+) -> tuple[DataFrame, DataFrame]:
     """Reproducible train/test split: a row is a test row when the hash of ``key`` falls in the first
-    ``test_share`` of the buckets."""
+    ``test_share`` of the buckets. Without a key, a seeded random split is used instead (reproducible
+    only while the input's partitioning stays the same)."""
+    if key is None:
+        train, test = df.randomSplit([1.0 - test_share, test_share], seed=seed)
+        return train, test
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
     cut = int(round(test_share * buckets))
     return df.where(bucket >= cut), df.where(bucket < cut)

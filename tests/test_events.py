@@ -158,3 +158,7 @@ def test_price_by_country_fallback_matches_broadcast(spark, sf):
 def test_quarantine_matches_expected_sql(spark, request, tables):
     d = request.getfixturevalue(tables)
     assert_same_rows(events.event_quarantine_records(spark, d), events.EVENT_QUARANTINE_RECORDS_SQL, d)
+
+
+def test_hourly_peaks_match_expected_sql(spark, sf):
+    assert_same_rows(events.hourly_purchase_peaks(spark, sf), events.HOURLY_PURCHASE_PEAKS_SQL, sf)
