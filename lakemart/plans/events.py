@@ -1,9 +1,10 @@
 """Shop events: decoding the topic, archive records, keyed publishing, topic tails and offsets,
 per-country purchase prices, and batch views over the day archive.
 
-Every job here is a scan plus at most one small aggregation. The one user who
-sends about a tenth of all events never becomes a hot shuffle key: per-user
-work is partially aggregated on the map side before any exchange.
+Most jobs here are one scan of the topic plus map-side-combined aggregations.
+The one user who sends about a tenth of all events never becomes a hot
+shuffle key: the users table is broadcast after a size check, or per-user
+work is combined on the map side before any exchange.
 """
 
 from __future__ import annotations
@@ -33,7 +34,6 @@ EVENT_JSON_SCHEMA = (
     "event_time string, user_id bigint, event_type string, category_code string, "
     "brand string, price double, _corrupt string"
 )
-EVENT_COLUMNS = ["event_time", "user_id", "event_type", "category_code", "brand", "price"]
 ARCHIVE_ZONE = "Europe/Moscow"
 PURCHASE = "PURCHASE"
 
@@ -45,8 +45,10 @@ def decode_events(log: DataFrame, on_error: str = "quarantine") -> tuple[DataFra
     ``event_time`` has the exact form 'yyyy-MM-dd HH:mm:ss'. Decoded rows are
     ``partition, offset, event_time (timestamp_ntz), user_id, event_type,
     category_code, brand, price`` plus ``event_text``, the time as sent.
-    The second frame keeps ``partition, offset, value`` of the rest.
-    ``on_error='fail'`` stops the job at the first record that does not decode.
+    The second frame keeps ``topic, partition, offset, value`` of the rest and
+    the ``reason`` (``empty``, ``malformed_json``, ``bad_member_type`` or
+    ``bad_event_time``). ``on_error='fail'`` stops the job at the first record
+    that does not decode.
     """
     text = F.col("value").cast("string")
     doc = F.from_json(text, EVENT_JSON_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
