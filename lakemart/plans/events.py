@@ -22,10 +22,11 @@ from lakemart.functions import (
     short_iso,
     wallclock_as_utc_instant,
 )
-from lakemart.operators.aggregates import count_by, measure_stats, merge_moments, partial_moments
+from lakemart.operators.aggregates import count_by, measure_stats, merge_moments, partial_moments, peak_by
 from lakemart.operators.joins import fits_broadcast
+from lakemart.operators.topk import top_k
 from lakemart.operators.windows import running_max_before, top_n_per_group
-from lakemart.session import load_table, work_dir
+from lakemart.session import checkpoint_root, load_table, work_dir
 from lakemart.sinks.topics import write_envelope
 from lakemart.sources.topics import read_topic
 
@@ -189,8 +190,6 @@ def price_by_country(events: DataFrame, users: DataFrame, max_rows: int = 1_000_
     one row of partial moments per user (combined on the map side), which
     are saved once and merged per country.
     """
-    from lakemart.session import checkpoint_root
-
     buys = events.where((F.col("event_type") == PURCHASE) & (F.col("price") > 0)).select("user_id", "price")
     people = users.select(F.col("user_id").alias("_uid"), "country")
     if fits_broadcast(people, max_rows):
@@ -259,8 +258,6 @@ def closed_hourly_purchases(events: DataFrame, delay_seconds: int = 10) -> DataF
     and the hour's last event time; that result (one row per hour) is saved,
     and the watermark is read from it rather than from a second scan.
     """
-    from lakemart.session import checkpoint_root
-
     checkpoint_root(events.sparkSession)
     hour = hour_start("event_time").alias("window_start")
     per_hour = (
@@ -279,9 +276,6 @@ def closed_hourly_purchases(events: DataFrame, delay_seconds: int = 10) -> DataF
 
 def lowest_peaks(hourly: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` hours of day whose highest hourly purchase count is lowest, ranked from 1."""
-    from lakemart.operators.aggregates import peak_by
-    from lakemart.operators.topk import top_k
-
     peaks = peak_by(hourly, "hour_of_day", "buy_cnt", "peak_buy_cnt")
     ranked = top_k(peaks, [F.col("peak_buy_cnt").asc(), F.col("hour_of_day").asc()], k, rank="rank")
     return ranked.select(F.col("rank").cast("int"), "hour_of_day", "peak_buy_cnt").orderBy("rank")
@@ -296,8 +290,6 @@ def late_purchases(events: DataFrame, delay_seconds: int = 10, block: int = 100_
     dropped when that watermark has already reached the end of its hour, so
     its window was emitted before it arrived.
     """
-    from lakemart.session import checkpoint_root
-
     checkpoint_root(events.sparkSession)
     # The scan reads the events twice (blocks and their maxima): save the few
     # columns it needs once instead of decoding the topic twice.
@@ -396,8 +388,6 @@ def hourly_peak_lowest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_purchase_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Highest hourly purchase count of every hour of day over the closed hours (the dashboard's base)."""
-    from lakemart.operators.aggregates import peak_by
-
     peaks = peak_by(closed_hourly_purchases(_events(spark, tables_dir)), "hour_of_day", "buy_cnt", "peak_buy_cnt")
     return peaks.orderBy("hour_of_day")
 
@@ -513,8 +503,6 @@ def compact_archive(spark: SparkSession, path: str, days: list[tuple[str, str, s
     folders stay untouched and a rerun rewrites the same records. Compact
     days that the archive stream no longer writes to.
     """
-    from lakemart.session import checkpoint_root
-
     checkpoint_root(spark)
     selected = read_archive(spark, path, days).checkpoint(eager=True)
     (
