@@ -1,0 +1,21 @@
+"""Spreading narrow inputs across the cluster before CPU-heavy row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` into ``min_partitions`` partitions (default: the cluster's cores) when it has fewer.
+
+    A compact file holding millions of small records (a topic dump, say) is
+    read by one task per row group; decoding JSON or CSV in that one task
+    leaves the rest of the cluster idle. Large inputs already have more
+    splits than cores and pass through unchanged, so no shuffle is added
+    where it would not pay. Spark sorts rows before a round-robin
+    repartition, so a retried task gets the same rows.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -7,6 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemart.operators.partitioning import spread
+
 _INT32_MIN, _INT32_MAX = -(2**31), 2**31 - 1
 
 
@@ -31,7 +33,7 @@ def write_sequence_files(
     day to ``staging_path``, so each day's sequence files are produced by a
     job that reads only that day's folder.
     """
-    keep = pairs.where(F.col("key").isNotNull() & ~fits_int32("key"))
+    keep = spread(pairs.where(F.col("key").isNotNull() & ~fits_int32("key")))
     keep.select("key", "value", *partition_cols).write.mode("errorifexists").partitionBy(*partition_cols).parquet(
         staging_path
     )

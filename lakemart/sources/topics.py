@@ -11,12 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakemart.operators.partitioning import spread
+
 ENVELOPE_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 
 
-def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """All records of an envelope folder (or file), with their partition and offset."""
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+def read_topic(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """All records of an envelope folder (or file), with their partition and offset.
+
+    Records are spread over at least ``min_partitions`` tasks (default: the
+    cluster's cores) when the files yield fewer, since decoding their values
+    is the expensive part of every topic job.
+    """
+    return spread(spark.read.schema(ENVELOPE_SCHEMA).parquet(path), min_partitions)
 
 
 def read_topic_stream(

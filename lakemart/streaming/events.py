@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakemart.functions import utc_instant_to_wallclock, wallclock_as_utc_instant
+from lakemart.operators.partitioning import spread
 from lakemart.plans.events import PURCHASE, archive_records, decode_events, write_archive
 from lakemart.streaming.progress import batch_done, mark_batch
 
@@ -47,7 +48,7 @@ def start_archive(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Both outputs read the batch; keep it in executor memory for the second read.
-        batch = batch.persist()
+        batch = spread(batch).persist()
         events, rejects = decode_events(batch)
         if not batch_done(spark, markers, "archive", batch_id):
             write_archive(archive_records(events, zone), archive_path)
@@ -63,13 +64,18 @@ def start_archive(
     return writer.trigger(**(trigger or ARCHIVE_TRIGGER)).start()
 
 
-def hourly_purchase_counts(log_stream: DataFrame, delay: str = "10 seconds", window: str = "1 hour") -> DataFrame:
+def hourly_purchase_counts(
+    log_stream: DataFrame, delay: str = "10 seconds", window: str = "1 hour", spread_to: int | None = None
+) -> DataFrame:
     """Streaming ``(window_start, hour_of_day, buy_cnt)`` of closed hours holding a purchase.
 
     Every decoded event moves the watermark, so an hour closes even when
     the next event after it is not a purchase. Windows are aligned to the
-    wall clock of the event time.
+    wall clock of the event time. ``spread_to`` round-robins each batch over
+    that many tasks before decoding, for sources with few, compact files.
     """
+    if spread_to:
+        log_stream = log_stream.repartition(spread_to)
     events, _ = decode_events(log_stream)
     timed = events.withColumn("_t", wallclock_as_utc_instant("event_time")).withWatermark("_t", delay)
     counts = timed.groupBy(F.window("_t", window)).agg(F.count_if(F.col("event_type") == PURCHASE).alias("buy_cnt"))
@@ -88,6 +94,7 @@ def start_hourly_counts(
     query_name: str | None = None,
     serving_format: str = "parquet",
     serving_options: dict[str, str] | None = None,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
     """Append each closed hour's purchase count to the serving table, once per hour.
 
@@ -96,7 +103,7 @@ def start_hourly_counts(
     another append sink (for example a search index whose connector is
     installed); ``serving_path`` is then passed as that sink's path.
     """
-    counts = hourly_purchase_counts(log_stream, delay)
+    counts = hourly_purchase_counts(log_stream, delay, spread_to=spread_to)
     writer = (
         counts.writeStream.format(serving_format)
         .outputMode("append")

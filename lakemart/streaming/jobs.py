@@ -26,7 +26,12 @@ def _events_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def start_event_layers(
-    spark: SparkSession, source_folder: str, file_glob: str | None, root: str, trigger: dict | None = None
+    spark: SparkSession,
+    source_folder: str,
+    file_glob: str | None,
+    root: str,
+    trigger: dict | None = None,
+    spread_to: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the archive and the hourly counts as two independent consumers of one topic.
 
@@ -44,6 +49,7 @@ def start_event_layers(
         f"{root}/serving",
         f"{root}/checkpoints/hourly",
         trigger=trigger,
+        spread_to=spread_to,
     )
     return archive, counts
 
@@ -59,7 +65,10 @@ def event_day_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_purchase_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "hourly-purchases")
-    q = start_hourly_counts(_events_stream(spark, tables_dir), f"{root}/serving", f"{root}/checkpoint", trigger=ONCE)
+    q = start_hourly_counts(
+        _events_stream(spark, tables_dir), f"{root}/serving", f"{root}/checkpoint", trigger=ONCE,
+        spread_to=spark.sparkContext.defaultParallelism,
+    )
     q.awaitTermination()
     log.info("hourly purchase counts: %d rows dropped as late", rows_dropped_as_late(q))
     return read_serving(spark, f"{root}/serving").orderBy("window_start")
@@ -67,7 +76,9 @@ def hourly_purchase_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_dual_layer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "event-layers")
-    archive, counts = start_event_layers(spark, tables_dir, EVENT_TOPIC_FILE, root, trigger=ONCE)
+    archive, counts = start_event_layers(
+        spark, tables_dir, EVENT_TOPIC_FILE, root, trigger=ONCE, spread_to=spark.sparkContext.defaultParallelism
+    )
     archive.awaitTermination()
     counts.awaitTermination()
     return read_serving(spark, f"{root}/serving").orderBy("window_start")
