@@ -313,8 +313,9 @@ def late_purchases(events: DataFrame, delay_seconds: int = 10, block: int = 100_
 # ---- jobs over a folder of tables ---------------------------------------------------------
 
 
-def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_topic(spark, f"{tables_dir.rstrip('/')}/shop_event_log.parquet")
+def _log(spark: SparkSession, tables_dir: str, decoding: bool = True) -> DataFrame:
+    # Jobs that only look at positions read the topic as stored; decoding jobs spread it first.
+    return read_topic(spark, f"{tables_dir.rstrip('/')}/shop_event_log.parquet", None if decoding else 1)
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,11 +358,11 @@ def event_messages_publish(spark: SparkSession, tables_dir: str, out_path: str |
 
 
 def topic_last_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return last_offsets(_log(spark, tables_dir))
+    return last_offsets(_log(spark, tables_dir, decoding=False))
 
 
 def topic_partition_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return partition_tail(_log(spark, tables_dir), 5)
+    return partition_tail(_log(spark, tables_dir, decoding=False), 5)
 
 
 def purchase_price_distribution_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
