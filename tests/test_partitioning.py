@@ -1,0 +1,17 @@
+"""Spreading narrow inputs."""
+
+from __future__ import annotations
+
+from lakemart.operators.partitioning import spread
+
+
+def test_narrow_input_is_spread_and_keeps_rows(spark):
+    df = spark.range(0, 1000, numPartitions=1)
+    out = spread(df, 6)
+    assert out.rdd.getNumPartitions() == 6
+    assert sorted(r.id for r in out.collect()) == list(range(1000))
+
+
+def test_wide_input_is_untouched(spark):
+    df = spark.range(0, 1000, numPartitions=8)
+    assert spread(df, 4) is df
