@@ -48,9 +48,12 @@ def decode_events(log: DataFrame, on_error: str = "quarantine") -> tuple[DataFra
     category_code, brand, price`` plus ``event_text``, the time as sent.
     The second frame keeps ``topic, partition, offset, value`` of the rest and
     the ``reason`` (``empty``, ``malformed_json``, ``bad_member_type`` or
-    ``bad_event_time``). ``on_error='fail'`` stops the job at the first record
-    that does not decode.
+    ``bad_event_time``). ``on_error`` is ``'quarantine'`` (the default),
+    ``'drop'`` (the second frame is empty) or ``'fail'`` (the job stops at the
+    first record that does not decode).
     """
+    if on_error not in ("quarantine", "drop", "fail"):
+        raise ValueError(f"on_error must be 'quarantine', 'drop' or 'fail', got {on_error!r}")
     text = F.col("value").cast("string")
     doc = F.from_json(text, EVENT_JSON_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     # Parse each record once: the one-row generator keeps the optimizer from
@@ -92,6 +95,8 @@ def decode_events(log: DataFrame, on_error: str = "quarantine") -> tuple[DataFra
     rejects = staged.where(~F.col("_ok")).select(
         "topic", "partition", "offset", F.col("_text").alias("value"), _reject_reason(single).alias("reason")
     )
+    if on_error == "drop":
+        rejects = rejects.limit(0)
     return events, rejects
 
 

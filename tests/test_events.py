@@ -162,3 +162,11 @@ def test_quarantine_matches_expected_sql(spark, request, tables):
 
 def test_hourly_peaks_match_expected_sql(spark, sf):
     assert_same_rows(events.hourly_purchase_peaks(spark, sf), events.HOURLY_PURCHASE_PEAKS_SQL, sf)
+
+
+def test_decode_modes(spark):
+    log = _log(spark, [_event("2021-01-01 01:00:00"), "{cut"])
+    good, bad = events.decode_events(log, on_error="drop")
+    assert good.count() == 1 and bad.count() == 0
+    with pytest.raises(ValueError):
+        events.decode_events(log, on_error="ignore")
