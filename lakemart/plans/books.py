@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakemart.plans.events import partition_tail
 from lakemart.sinks.topics import json_messages, write_topic
@@ -42,11 +43,20 @@ def book_messages(books: DataFrame) -> DataFrame:
     return json_messages(books, BOOK_MESSAGE_FIELDS)
 
 
+def publish_books(spark: SparkSession, books_path: str, topic_path: str, topic: str = "books",
+                  partitions: int = 3) -> DataFrame:
+    """Publish one message per book of ``books_path`` to a topic folder (partition chosen by the key)
+    and return the published messages read back as text."""
+    write_topic(book_messages(ingest_books(spark, books_path)), topic_path, topic, partitions=partitions)
+    published = read_topic(spark, topic_path, min_partitions=1)
+    return published.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
 def publish_and_tail(spark: SparkSession, books_path: str, topic_path: str, topic: str = "books",
                      partitions: int = 3, n: int = 5) -> DataFrame:
     """Publish the books of ``books_path`` to a topic folder, then return (and print) the last ``n``
     records of each partition, newest first."""
     write_topic(book_messages(ingest_books(spark, books_path)), topic_path, topic, partitions=partitions)
-    tail = partition_tail(read_topic(spark, topic_path), n)
+    tail = partition_tail(read_topic(spark, topic_path, min_partitions=1), n)
     tail.show(partitions * n, truncate=80)
     return tail
