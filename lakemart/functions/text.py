@@ -11,8 +11,16 @@ def _col(c: str | Column) -> Column:
 
 
 def decimal_text(x: str | Column) -> Column:
-    """Shortest decimal text of a double with at least one fractional digit (5 gives '5.0')."""
-    return _col(x).cast("double").cast("string")
+    """Shortest decimal text of a double with at least one fractional digit (5 gives '5.0').
+
+    Spark renders very large and very small doubles in scientific notation
+    ('1.0E7'); those are written out as plain decimals ('10000000.0') when
+    the plain form reads back to the same double, else kept as they are.
+    """
+    d = _col(x).cast("double")
+    text = d.cast("string")
+    plain = F.regexp_replace(F.regexp_replace(d.try_cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
+    return F.when(text.contains("E") & (plain.try_cast("double") == d), plain).otherwise(text)
 
 
 def first_or_default(arr: str | Column, default: str = "") -> Column:

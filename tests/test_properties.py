@@ -83,8 +83,17 @@ def test_key_ranges_partition_the_keys(size, num, start):
 
 
 @FEW
-@given(st.lists(st.floats(1e-3, 1e6, allow_nan=False), min_size=1, max_size=20))
+@given(st.lists(st.floats(-1e12, 1e12, allow_nan=False, allow_infinity=False), min_size=1, max_size=20))
 def test_decimal_text_round_trips(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     for r in df.select("x", decimal_text("x").alias("t")).collect():
         assert float(r.t) == r.x and "." in r.t
+        if r.x == 0 or 1e-3 <= abs(r.x) < 1e12:
+            assert "E" not in r.t
+
+
+def test_decimal_text_writes_out_scientific_values(spark):
+    values = [1e7, 12345678.9, 1.5e-4, -1.5e-5, 2.5e-10, 100.0, 0.1, 1e22]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    out = [r.t for r in df.select(decimal_text("x").alias("t")).collect()]
+    assert out == ["10000000.0", "12345678.9", "0.00015", "-0.000015", "0.00000000025", "100.0", "0.1", "1.0E22"]
