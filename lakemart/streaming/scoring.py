@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakemart.plans.flowers import decode_feature_lines, predict, scored_messages, trained_model
+from lakemart.plans.flowers import decode_feature_lines, predict, scored_messages, trained_model, unscorable
 from lakemart.session import work_dir
 from lakemart.sinks.topics import write_topic_stream
 from lakemart.sources.topics import read_topic_stream
@@ -28,7 +27,7 @@ def start_scoring(
 
     Valid records become ``(species, 'f1,f2,f3,f4,species')`` messages appended
     exactly once to ``output_path``; records that cannot be scored go to
-    ``quarantine_path`` instead of failing the stream. Each output has its
+    ``quarantine_path`` (raw line and reason) instead of failing the stream. Each output has its
     own checkpoint under ``checkpoint``, so a restart neither repeats nor
     loses messages.
     """
@@ -37,7 +36,7 @@ def start_scoring(
     messages = scored_messages(predict(model, decoded))
     scores = write_topic_stream(messages, output_path, f"{checkpoint}/scores", topic="output", trigger=trigger)
     rejects = (
-        decoded.where(~F.col("valid"))
+        unscorable(log_stream)
         .writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint}/quarantine")
         .trigger(**(trigger or ONCE))
