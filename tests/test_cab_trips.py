@@ -28,6 +28,7 @@ def test_odd_tables(spark, odd, name):
 
 
 def _trips(spark, rows):
+    # Made-up trips for the hand-computed cases.
     return spark.createDataFrame(rows, "trip_start_timestamp string, trip_miles float, company string, trip_total float")
 
 

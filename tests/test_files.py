@@ -24,6 +24,7 @@ def _write(path, text):
 
 @pytest.fixture()
 def stage():
+    # Made-up staged files, some unfinished.
     root = tempfile.mkdtemp(prefix="run-")
     _write(f"{root}/stage/date=2020-12-01/part-0001.csv.inprogress", "a1\na2")
     _write(f"{root}/stage/date=2020-12-02/part-0000.csv.inprogress", "b1")

@@ -24,6 +24,7 @@ def test_feature_lines_match_expected_sql(spark, sf):
 
 
 def test_feed_decode_edge_cases(spark):
+    # Made-up feed lines, some deliberately malformed.
     values = ["5,3,1,2", "5.1,3.5,1.4", "n/a,3,1,2", "", "5,,1,2", "6.1,2.8,4.7,1.2,versicolor", " 5,3,1,2"]
     rows = [(v.encode(), "input", 0, i, dt.datetime(2021, 3, 1)) for i, v in enumerate(values)]
     log = spark.createDataFrame(rows, "value binary, topic string, partition int, offset bigint, timestamp timestamp")

@@ -22,6 +22,7 @@ ONCE = {"availableNow": True}
 
 
 def _write_batch(folder, n, items, start_offset):
+    # Made-up shop events for the test, written as one envelope file per batch.
     rows = []
     for i, (t, kind) in enumerate(items):
         doc = {"event_time": t, "user_id": 1, "event_type": kind, "category_code": "c", "brand": None, "price": 1.5}
