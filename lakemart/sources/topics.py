@@ -50,15 +50,23 @@ def read_kafka(
     topic: str,
     stream: bool = False,
     starting_offsets: str = "earliest",
+    ending_offsets: str = "latest",
     fail_on_data_loss: bool = True,
 ) -> DataFrame:
-    """Records of a live topic (needs the spark-sql-kafka connector on the classpath)."""
+    """Records of a live topic (needs the spark-sql-kafka connector on the classpath).
+
+    A batch read is bounded by ``starting_offsets`` and ``ending_offsets``
+    (JSON per partition, or ``earliest``/``latest``); a stream starts at
+    ``starting_offsets`` and follows the topic.
+    """
     reader = spark.readStream if stream else spark.read
-    return (
+    reader = (
         reader.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
         .option("failOnDataLoss", str(fail_on_data_loss).lower())
-        .load()
     )
+    if not stream:
+        reader = reader.option("endingOffsets", ending_offsets)
+    return reader.load()
