@@ -134,3 +134,48 @@ def test_sequence_files_round_trip(spark):
     with open(os.path.join(f"{root}/seq/year=2021/month=01/day=01", _data_files(f"{root}/seq/year=2021/month=01/day=01")[0]), "rb") as fh:
         head = fh.read(200)
     assert head.startswith(b"SEQ") and b"org.apache.hadoop.io.LongWritable" in head
+
+
+def test_topic_folder_offsets_are_dense_per_partition(spark):
+    from lakemart.sinks.topics import json_messages, write_topic
+    from lakemart.sources.topics import read_topic
+
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "topic")
+    rows = spark.range(0, 500, numPartitions=5).selectExpr("cast(id % 37 AS string) AS k", "id")
+    write_topic(json_messages(rows, [("k", "k"), ("id", "id")]), path, "t", partitions=3)
+    back = read_topic(spark, path, min_partitions=1).collect()
+    assert len(back) == 500
+    by_part = {}
+    for r in back:
+        by_part.setdefault(r.partition, []).append(r.offset)
+    assert set(by_part) <= {0, 1, 2}
+    for offsets in by_part.values():
+        assert sorted(offsets) == list(range(len(offsets)))
+    # the same key always lands in the same partition
+    seen = {}
+    for r in back:
+        assert seen.setdefault(bytes(r.key), r.partition) == r.partition
+
+
+def test_json_array_keeps_rank_order_past_nine(spark):
+    from lakemart.sinks.files import write_json_array
+
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "arr")
+    df = spark.createDataFrame([(i, f"n{i}") for i in range(12, 0, -1)], "rank int, name string")
+    write_json_array(df, path, "rank", ["name"])
+    text = "".join(open(os.path.join(path, f)).read() for f in _data_files(path))
+    assert [d["name"] for d in json.loads(text)] == [f"n{i}" for i in range(1, 13)]
+
+
+def test_parquet_load_twice_gives_the_same_rows(spark):
+    from lakemart.sources.catalog import convert_table
+
+    root = tempfile.mkdtemp(prefix="run-")
+    _write(f"{root}/src/part.csv", "1,a\n2,b\n")
+    register_table(spark, "load_src", "id int, s string", "csv", f"{root}/src")
+    register_table(spark, "load_dst", "id int, s string", "parquet", f"{root}/dst")
+    convert_table(spark, "load_src", "load_dst")
+    rows = sorted(tuple(r) for r in convert_table(spark, "load_src", "load_dst").collect())
+    assert rows == [(1, "a"), (2, "b")]
+    spark.sql("DROP TABLE load_dst")
+    assert spark.read.parquet(f"{root}/dst").count() == 2
