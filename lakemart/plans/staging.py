@@ -32,6 +32,7 @@ def compact_partitions(
     target_path: str,
     marker: str = IN_PROGRESS,
     files_per_partition: int = 1,
+    mode: str = "overwrite",
 ) -> None:
     """Merge the ready files of each date partition into ``files_per_partition`` file(s) under the same
     folder name in ``target_path``.
@@ -41,19 +42,21 @@ def compact_partitions(
     stay as they are and a rerun changes nothing. Staged files are kept.
     One file per partition means one writing task per date; for a very large
     date raise ``files_per_partition`` to spread it over several tasks.
+    ``mode='append'`` adds files to existing target partitions instead, for
+    callers that empty the stage between runs.
     """
+    if mode not in ("overwrite", "append"):
+        raise ValueError(f"mode must be 'overwrite' or 'append', got {mode!r}")
     lines = read_ready_lines(spark, stage_path, marker).select("date", F.col("line").alias("value"))
     if files_per_partition > 1:
         spread = F.pmod(F.xxhash64("value"), F.lit(files_per_partition))
         lines = lines.repartition("date", spread)
     else:
         lines = lines.repartition("date")
-    (
-        lines.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .text(target_path)
-    )
+    writer = lines.write.mode(mode).partitionBy("date")
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.text(target_path)
 
 
 def read_partitioned_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -179,3 +179,13 @@ def test_parquet_load_twice_gives_the_same_rows(spark):
     assert rows == [(1, "a"), (2, "b")]
     spark.sql("DROP TABLE load_dst")
     assert spark.read.parquet(f"{root}/dst").count() == 2
+
+
+def test_compaction_append_mode_adds_lines(spark, stage):
+    target = f"{stage}/ods-append"
+    staging.compact_partitions(spark, f"{stage}/stage", target, mode="append")
+    staging.compact_partitions(spark, f"{stage}/stage", target, mode="append")
+    rows = [r for r in staging.read_partitioned_lines(spark, target).collect() if r.date == "2020-12-04"]
+    assert len(rows) == 2
+    with pytest.raises(ValueError):
+        staging.compact_partitions(spark, f"{stage}/stage", target, mode="ignore")
