@@ -49,14 +49,16 @@ def start_archive(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Both outputs read the batch; keep it in executor memory for the second read.
         batch = spread(batch).persist()
-        events, rejects = decode_events(batch)
-        if not batch_done(spark, markers, "archive", batch_id):
-            write_archive(archive_records(events, zone), archive_path)
-            mark_batch(spark, markers, "archive", batch_id)
-        if not batch_done(spark, markers, "quarantine", batch_id):
-            rejects.write.mode("append").parquet(quarantine_path)
-            mark_batch(spark, markers, "quarantine", batch_id)
-        batch.unpersist()
+        try:
+            events, rejects = decode_events(batch)
+            if not batch_done(spark, markers, "archive", batch_id):
+                write_archive(archive_records(events, zone), archive_path)
+                mark_batch(spark, markers, "archive", batch_id)
+            if not batch_done(spark, markers, "quarantine", batch_id):
+                rejects.write.mode("append").parquet(quarantine_path)
+                mark_batch(spark, markers, "quarantine", batch_id)
+        finally:
+            batch.unpersist()
 
     writer = log_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if query_name:
