@@ -28,19 +28,18 @@ FEATURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 DECIMAL_FIELD = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
-def decode_feature_lines(log: DataFrame) -> DataFrame:
+def decode_feature_lines(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse comma-separated feature lines into four doubles plus ``valid``.
 
     The first four fields are the features; a missing, empty or non-numeric
     field gives NULL, and later fields are ignored. ``valid`` is true when
-    all four are present.
+    all four are present. Columns named in ``keep`` are carried along.
     """
     fields = F.split(F.coalesce(F.col("value").cast("string"), F.lit("")), ",", -1)
     cols = []
     for i, name in enumerate(FEATURES):
         f = F.get(fields, i)
         cols.append(F.when(f.rlike(DECIMAL_FIELD), f.cast("double")).alias(name))
-    keep = [c for c in ("_line",) if c in log.columns]
     decoded = log.select("partition", "offset", *keep, *cols)
     valid = F.lit(True)
     for name in FEATURES:
@@ -143,7 +142,8 @@ def flower_feed_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unscorable(log: DataFrame) -> DataFrame:
     """Feed records that cannot be scored, with the raw line and the first field that failed."""
-    decoded = decode_feature_lines(log.withColumn("_line", F.col("value").cast("string"))).where(~F.col("valid"))
+    lines = log.withColumn("_line", F.col("value").cast("string"))
+    decoded = decode_feature_lines(lines, keep=("_line",)).where(~F.col("valid"))
     reason = F.when(F.coalesce(F.col("_line"), F.lit("")) == "", F.lit("empty"))
     for name in FEATURES:
         reason = reason.when(F.col(name).isNull(), F.lit(f"bad_{name}"))
