@@ -52,12 +52,14 @@ def read_kafka(
     starting_offsets: str = "earliest",
     ending_offsets: str = "latest",
     fail_on_data_loss: bool = True,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Records of a live topic (needs the spark-sql-kafka connector on the classpath).
 
     A batch read is bounded by ``starting_offsets`` and ``ending_offsets``
     (JSON per partition, or ``earliest``/``latest``); a stream starts at
-    ``starting_offsets`` and follows the topic.
+    ``starting_offsets`` and follows the topic, taking at most
+    ``max_offsets_per_trigger`` records per micro-batch when given.
     """
     reader = spark.readStream if stream else spark.read
     reader = (
@@ -69,4 +71,6 @@ def read_kafka(
     )
     if not stream:
         reader = reader.option("endingOffsets", ending_offsets)
+    elif max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load()
