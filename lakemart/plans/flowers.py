@@ -88,7 +88,9 @@ def train_and_save(spark: SparkSession, train_table: DataFrame, model_path: str,
     train = train.select(*FEATURES, "label").cache()
     model = classifier_pipeline().fit(train)
     model.write().overwrite().save(model_path)
-    report = TrainingReport(train.count(), test.count(), accuracy(model, test))
+    sizes = train.select(F.lit(True).alias("_train")).unionByName(test.select(F.lit(False).alias("_train")))
+    counts = sizes.agg(F.count_if("_train").alias("train"), F.count_if(~F.col("_train")).alias("test")).first()
+    report = TrainingReport(counts["train"], counts["test"], accuracy(model, test))
     train.unpersist()
     return report
 
