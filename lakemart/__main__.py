@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m lakemart JOB TABLES_DIR [--out PATH] [--master local[8]] [--rows 20]
+    python -m lakemart JOB TABLES_DIR [--out PATH] [--master local[8]] [--rows 20] [--explain]
 
 JOB is a job name such as ``borough_distance_distribution``; TABLES_DIR holds
 ``<table>.parquet`` inputs. The result is shown, or written as Parquet to --out.
@@ -44,6 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--rows", type=int, default=20)
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan first")
     args = parser.parse_args(argv)
 
     from lakemart.session import build_session
@@ -51,6 +52,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     job = getattr(importlib.import_module(JOBS[args.job]), args.job)
     result = job(spark, args.tables_dir)
+    if args.explain:
+        result.explain("formatted")
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
