@@ -170,3 +170,31 @@ def test_decode_modes(spark):
     assert good.count() == 1 and bad.count() == 0
     with pytest.raises(ValueError):
         events.decode_events(log, on_error="ignore")
+
+
+def test_late_purchases_across_partitions_and_blocks(spark):
+    import datetime as dt_
+
+    rnd = random.Random(11)
+    base = dt_.datetime(2021, 1, 1, 0, 0, 0)
+    rows = []
+    for part in range(3):
+        for off in range(60):
+            t = base + dt_.timedelta(seconds=off * 90 + rnd.randint(-4000, 600))
+            kind = "PURCHASE" if rnd.random() < 0.5 else "VIEW"
+            rows.append((part, off, t, kind))
+    df = spark.createDataFrame(
+        [(p, o, t, k, 1, 2.0) for p, o, t, k in rows],
+        "partition int, offset bigint, event_time timestamp_ntz, event_type string, user_id bigint, price double",
+    )
+    got = sorted((r.partition, r.offset) for r in events.late_purchases(df, delay_seconds=10, block=7).collect())
+    expected = []
+    for part in range(3):
+        seen = None
+        for p, o, t, k in sorted(r for r in rows if r[0] == part):
+            if seen is not None and k == "PURCHASE":
+                end = t.replace(minute=0, second=0, microsecond=0) + dt_.timedelta(hours=1)
+                if end <= seen - dt_.timedelta(seconds=10):
+                    expected.append((p, o))
+            seen = t if seen is None else max(seen, t)
+    assert got == sorted(expected) and expected
