@@ -189,3 +189,14 @@ def test_compaction_append_mode_adds_lines(spark, stage):
     assert len(rows) == 2
     with pytest.raises(ValueError):
         staging.compact_partitions(spark, f"{stage}/stage", target, mode="ignore")
+
+
+def test_compaction_can_spread_a_large_date(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    # Made-up staged file with many lines for one date.
+    _write(f"{root}/stage/date=2020-12-05/part-0000.csv", "\n".join(f"line {i}" for i in range(300)))
+    staging.compact_partitions(spark, f"{root}/stage", f"{root}/ods", files_per_partition=3)
+    files = _data_files(f"{root}/ods/date=2020-12-05")
+    assert 1 <= len(files) <= 3
+    lines = sorted(r.line for r in staging.read_partitioned_lines(spark, f"{root}/ods").collect())
+    assert lines == sorted(f"line {i}" for i in range(300))
