@@ -7,9 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.llm import byte_pairs, languages, line_labels, mixing, private_data, quality, simhash, url_filter
+from lakemart.llm import byte_pairs, fingerprints, language_model, languages, line_labels, mixing, private_data, quality, simhash, url_filter
 from lakemart.llm.text import checksum_is
-from lakemart.session import load_table
+from lakemart.session import load_table, work_dir
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -82,3 +82,37 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     digest = F.sha2(private_data.written("base_spans"), 256).alias("base_sha256")
     return found.select("doc_id", *map(number, private_data.KINDS), digest, private_data.written("spans").alias("spans"))
+
+
+def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document by word counts and by the recurrent model; a seventh is held out."""
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = checksum_is("doc_id", 7, 2)
+    path = work_dir(spark, "word-counts")
+    language_model.count_words(docs.where(~held_out)).write.parquet(path)
+    counts = spark.read.parquet(path)
+    vocabulary, model = language_model.fit(docs.where(~held_out), counts)
+    scored = language_model.score(docs, counts, vocabulary, model)
+    total = F.lit(vocabulary.total).cast("bigint").alias("train_tokens")
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", total, "base_score", "score")
+
+
+def fingerprints_under_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document and of an edited copy, whose second half comes from the next document."""
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = fingerprints.with_next(fingerprints.fingerprints(docs), ["text", "fingerprint"])
+    size = F.length("text")
+    half = F.floor(size / 2).cast("int")
+    edited = F.concat(F.substr("text", F.lit(1), size - half), F.substr("next_text", F.lit(1), half))
+    docs = docs.select("doc_id", size.cast("bigint").alias("n_chars"), "fingerprint", "next_fingerprint", edited.alias("edited"))
+    docs = fingerprints.fingerprints(docs, "edited", "edited_fingerprint")
+
+    def written(name: str) -> Column:
+        return F.lower(F.array_join(F.transform(name, lambda x: F.lpad(F.hex(x), 16, "0")), "")).alias(name)
+
+    return docs.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), written("fingerprint"), written("edited_fingerprint"),
+        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+        fingerprints.bands(F.col("fingerprint")).alias("bands"),
+    )

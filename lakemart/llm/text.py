@@ -37,17 +37,18 @@ def parts(batches: Iterator[pa.Array], limit: int = PART_BYTES) -> Iterator[list
             start = stop
 
 
-def text_udf(make: Callable[[], Callable[[list[str | None]], pa.Array]], return_type: str):
+def text_udf(make: Callable[[], Callable[[list[str | None]], pa.Array]], return_type: str, limit: int = PART_BYTES):
     """A column function over whole texts.
 
     ``make`` runs once per task (load a model, open a cache) and returns the function that
-    maps a list of texts, some of them None, to an Arrow array of the same length.
+    maps a list of texts, some of them None, to an Arrow array of the same length. A list has
+    about ``limit`` bytes.
     """
 
     @arrow_udf(return_type)
     def over(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         apply = make()
-        for texts in parts(batches):
+        for texts in parts(batches, limit):
             yield apply(texts)
 
     return over
