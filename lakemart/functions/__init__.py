@@ -16,6 +16,7 @@ from lakemart.functions.time import (
     short_iso,
     time_of_day,
     utc_instant_to_wallclock,
+    wall_text,
     wallclock_as_utc_instant,
 )
 from lakemart.functions.labels import label_name
@@ -35,5 +36,6 @@ __all__ = [
     "short_iso",
     "time_of_day",
     "utc_instant_to_wallclock",
+    "wall_text",
     "wallclock_as_utc_instant",
 ]

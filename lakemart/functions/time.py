@@ -11,7 +11,7 @@ def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 # Text form 'yyyy-MM-dd HH:mm:ss', exactly.
-SECOND_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+SECOND_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -28,19 +28,27 @@ def exact_timestamp(text: str | Column, pattern: str = SECOND_PATTERN) -> Column
     return F.when(t.rlike(pattern), t.try_cast("timestamp_ntz"))
 
 
+def wall_text(ts: str | Column, start: int = 1, length: int = 19) -> Column:
+    """Part of 'yyyy-MM-dd HH:mm:ss' of a timestamp_ntz, cut at whole seconds.
+
+    Its text never passes through the session time zone, whose clock changes would move it.
+    """
+    return F.substring(_col(ts).cast("string"), start, length)
+
+
 def month_label(ts: str | Column) -> Column:
     """'yyyy-MM' of a timestamp."""
-    return F.date_format(_col(ts), "yyyy-MM")
+    return wall_text(ts, 1, 7)
 
 
 def time_of_day(ts: str | Column) -> Column:
     """'HH:mm:ss' of a timestamp; fractions of a second are cut, not rounded."""
-    return F.date_format(_col(ts), "HH:mm:ss")
+    return wall_text(ts, 12, 8)
 
 
 def short_iso(text: Column, zero_suffix: str = ":00") -> Column:
     """ISO-8601 local text that omits zero seconds: '01:00:00' becomes '01:00'."""
-    return F.regexp_replace(text, f"{zero_suffix}$", "")
+    return F.regexp_replace(text, rf"{zero_suffix}\z", "")
 
 
 def epoch_seconds_in_zone(ts_ntz: str | Column, zone: str) -> Column:
@@ -67,9 +75,4 @@ def hour_start(ts_ntz: str | Column) -> Column:
 
 def day_parts(ts: str | Column) -> tuple[Column, Column, Column]:
     """Zero-padded year, month and day strings of a timestamp."""
-    t = _col(ts)
-    return (
-        F.date_format(t, "yyyy").alias("year"),
-        F.date_format(t, "MM").alias("month"),
-        F.date_format(t, "dd").alias("day"),
-    )
+    return wall_text(ts, 1, 4).alias("year"), wall_text(ts, 6, 2).alias("month"), wall_text(ts, 9, 2).alias("day")

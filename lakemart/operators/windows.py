@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakemart.session import work_dir
+
 
 def period_change(
     df: DataFrame,
@@ -45,13 +47,18 @@ def top_n_per_group(
 def sequence_numbers(df: DataFrame, group: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group 0, 1, 2, ... without gathering a group on one task.
 
-    Each task numbers its own rows of a group, the per-task counts (one row
+    The rows are stored once with the task that wrote them and their place in
+    it, because a second evaluation of ``df`` may deal them differently. Each
+    task's rows of a group are then numbered, the per-task counts (one row
     per task and group) are turned into starting points by a running sum,
     and each row adds its task's starting point. The order within a group
     follows the input order of tasks and rows. The table of starting points
     is small; adaptive execution measures it and broadcasts it at run time.
     """
+    path = work_dir(df.sparkSession, "numbering")
     tagged = df.withColumn("_task", F.spark_partition_id()).withColumn("_seq", F.monotonically_increasing_id())
+    tagged.write.parquet(path)
+    tagged = df.sparkSession.read.schema(tagged.schema).parquet(path)
     local = tagged.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*group, "_task").orderBy("_seq")) - 1
     )

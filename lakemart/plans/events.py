@@ -20,6 +20,7 @@ from lakemart.functions import (
     hour_start,
     long_to_bytes,
     short_iso,
+    wall_text,
     wallclock_as_utc_instant,
 )
 from lakemart.operators.aggregates import count_by, measure_stats, merge_moments, partial_moments, peak_by
@@ -45,17 +46,18 @@ def decode_events(log: DataFrame, on_error: str = "quarantine") -> tuple[DataFra
     A record decodes when its UTF-8 value is one complete JSON object whose
     ``event_time`` has the exact form 'yyyy-MM-dd HH:mm:ss'. Decoded rows are
     ``partition, offset, event_time (timestamp_ntz), user_id, event_type,
-    category_code, brand, price`` plus ``event_text``, the time as sent.
+    category_code, brand, price`` plus ``event_text``, the time as sent. A
+    member of another type (such as a user id sent as text) gives NULL.
     The second frame keeps ``topic, partition, offset, value`` of the rest and
-    the ``reason`` (``empty``, ``malformed_json``, ``bad_member_type`` or
-    ``bad_event_time``). ``on_error`` is ``'quarantine'`` (the default),
+    the ``reason`` (``empty``, ``malformed_json`` or ``bad_event_time``). ``on_error`` is ``'quarantine'`` (the default),
     ``'drop'`` (the second frame is empty) or ``'fail'`` (the job stops at the
     first record that does not decode).
     """
     if on_error not in ("quarantine", "drop", "fail"):
         raise ValueError(f"on_error must be 'quarantine', 'drop' or 'fail', got {on_error!r}")
     text = F.col("value").cast("string")
-    doc = F.from_json(text, EVENT_JSON_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "false"}
+    doc = F.from_json(text, EVENT_JSON_SCHEMA, options)
     # Parse each record once: the one-row generator keeps the optimizer from
     # copying the JSON parse into every predicate that reads its fields.
     parsed = log.select(
@@ -66,10 +68,10 @@ def decode_events(log: DataFrame, on_error: str = "quarantine") -> tuple[DataFra
     # The whole text must be exactly one JSON object: the parser alone stops
     # after the first object and would accept trailing content.
     single = F.json_array_length(F.concat(F.lit("["), F.col("_text"), F.lit("]"))) == 1
+    single = single & F.ltrim(F.col("_text")).startswith("{")
     ok = (
         F.col("_text").isNotNull()
         & F.col("_doc").isNotNull()
-        & F.col("_doc._corrupt").isNull()
         & F.col("_ts").isNotNull()
         & single
     )
@@ -103,11 +105,9 @@ def decode_events(log: DataFrame, on_error: str = "quarantine") -> tuple[DataFra
 def _reject_reason(single: Column) -> Column:
     """Why a record does not decode: the first failing check, in the order the checks apply."""
     text = F.col("_text")
-    is_object = single & F.ltrim(text).startswith("{")
     return (
         F.when(text.isNull() | (text == ""), F.lit("empty"))
-        .when(~F.coalesce(is_object, F.lit(False)), F.lit("malformed_json"))
-        .when(F.col("_doc._corrupt").isNotNull(), F.lit("bad_member_type"))
+        .when(~F.coalesce(single, F.lit(False)), F.lit("malformed_json"))
         .otherwise(F.lit("bad_event_time"))
     )
 
@@ -120,7 +120,7 @@ def archive_records(events: DataFrame, zone: str = ARCHIVE_ZONE) -> DataFrame:
     time without zero seconds; ``year``/``month``/``day``: the event's
     wall-clock date, zero-padded, which names its archive folder.
     """
-    dt = short_iso(F.date_format("event_time", "yyyy-MM-dd'T'HH:mm:ss"))
+    dt = short_iso(F.replace(wall_text("event_time"), F.lit(" "), F.lit("T")))
     value = F.to_json(
         F.struct(
             F.col("event_text").alias("event_time"),
@@ -150,7 +150,7 @@ def event_messages(events: DataFrame) -> DataFrame:
     """Keyed messages: 8-byte big-endian user id key, fixed-form JSON value, event time as record time."""
     value = F.concat(
         F.lit('{"event_time": "'),
-        F.date_format("event_time", "yyyy-MM-dd HH:mm:ss"),
+        wall_text("event_time"),
         F.lit('", "user_id": '),
         F.coalesce(F.col("user_id").cast("string"), F.lit("null")),
         F.lit(', "event_type": '),
@@ -533,14 +533,9 @@ c AS (
 SELECT partition, "offset", txt AS value,
        CASE WHEN txt IS NULL OR txt = '' THEN 'empty'
             WHEN doc IS NULL THEN 'malformed_json'
-            WHEN coalesce(json_type(doc, '$.user_id'), 'NULL') NOT IN ('BIGINT', 'UBIGINT', 'NULL')
-              OR coalesce(json_type(doc, '$.price'), 'NULL') NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL')
-              THEN 'bad_member_type'
             ELSE 'bad_event_time' END AS reason
 FROM c
 WHERE doc IS NULL
-   OR coalesce(json_type(doc, '$.user_id'), 'NULL') NOT IN ('BIGINT', 'UBIGINT', 'NULL')
-   OR coalesce(json_type(doc, '$.price'), 'NULL') NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL')
    OR json_type(doc, '$.event_time') IS DISTINCT FROM 'VARCHAR'
    OR NOT regexp_full_match(doc ->> '$.event_time', '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
    OR try_strptime(doc ->> '$.event_time', '%Y-%m-%d %H:%M:%S') IS NULL

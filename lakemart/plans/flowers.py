@@ -25,7 +25,7 @@ from lakemart.sources.topics import read_topic
 
 FEATURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 # A field counts as a number when it is a plain decimal: optional sign, digits, optional fraction.
-DECIMAL_FIELD = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_FIELD = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def decode_feature_lines(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakemart.operators.windows import sequence_numbers
+from lakemart.session import path_exists
 
 
 def json_messages(df: DataFrame, fields: Sequence[tuple[str, str]]) -> DataFrame:
@@ -31,8 +32,9 @@ def write_topic(
     """Append messages (``key``, ``value`` and optional ``timestamp``) to an envelope folder.
 
     The partition is chosen by hashing the key (keyless messages by the
-    value), and offsets count from 0 within each partition in a distributed
-    way, so a hot partition is never numbered by one task.
+    value). Offsets go on from the highest one stored in each partition (from
+    0 in a new folder) and are counted in a distributed way, so a hot
+    partition is never numbered by one task. One writer at a time.
     """
     key = F.col("key").cast("binary")
     value = F.col("value").cast("binary")
@@ -41,6 +43,11 @@ def write_topic(
     staged = messages.select(key.alias("key"), value.alias("value"), F.lit(topic).alias("topic"),
                              spread.alias("partition"), ts.alias("timestamp"))
     numbered = sequence_numbers(staged, ["topic", "partition"], "offset")
+    if mode == "append" and path_exists(messages.sparkSession, path):
+        stored = messages.sparkSession.read.schema("topic string, partition int, offset bigint").parquet(path)
+        last = stored.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_next"))
+        numbered = numbered.join(last, ["topic", "partition"], "left")
+        numbered = numbered.withColumn("offset", F.col("offset") + F.coalesce("_next", F.lit(0)))
     numbered.select("key", "value", "topic", "partition", "offset", "timestamp").write.mode(mode).parquet(path)
 
 
@@ -71,9 +78,12 @@ def write_topic_stream(
 
 
 def write_kafka_stream(messages: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str) -> StreamingQuery:
-    """Append a stream of ``key``/``value`` messages to a live topic (needs the Kafka connector)."""
+    """Append a stream of ``key``/``value`` messages to a live topic (needs the Kafka connector).
+
+    Both may be text or binary and are sent as they are.
+    """
     return (
-        messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
+        messages.select("key", "value")
         .writeStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("topic", topic)

@@ -24,8 +24,11 @@ def register_table(
 
     The declared schema is applied on read (no inference). The table is
     external: dropping it keeps the files. An earlier declaration of the same
-    name is replaced.
+    name is replaced, unless that table is managed: dropping it would delete
+    its data, so that is an error.
     """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; dropping it would delete its data")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({schema_ddl}) USING {fmt} {_options(options)} LOCATION '{location}'")
     return spark.table(name)

@@ -20,8 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakemart.functions import utc_instant_to_wallclock, wallclock_as_utc_instant
 from lakemart.operators.partitioning import spread
-from lakemart.plans.events import PURCHASE, archive_records, decode_events, write_archive
-from lakemart.streaming.progress import batch_done, mark_batch
+from lakemart.plans.events import PURCHASE, archive_records, decode_events
+from lakemart.streaming.progress import write_once
 
 # Progress is recorded once per trigger; the archive runs every minute.
 ARCHIVE_TRIGGER = {"processingTime": "60 seconds"}
@@ -38,25 +38,19 @@ def start_archive(
 ) -> StreamingQuery:
     """Start the day archive of a topic stream.
 
-    Each micro-batch is written with Spark's batch writer, whose job commit
-    makes a batch's files appear all at once. Markers in the checkpoint
-    folder record which outputs of which batch are written, so a batch
-    replayed after a restart is not written twice.
+    Each micro-batch is completed in a staging folder, and its files are then
+    moved to the day folders, so a batch replayed after a stop at any point
+    is stored once.
     """
-    spark = log_stream.sparkSession
-    markers = f"{checkpoint.rstrip('/')}/written"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Both outputs read the batch; keep it in executor memory for the second read.
         batch = spread(batch).persist()
         try:
             events, rejects = decode_events(batch)
-            if not batch_done(spark, markers, "archive", batch_id):
-                write_archive(archive_records(events, zone), archive_path)
-                mark_batch(spark, markers, "archive", batch_id)
-            if not batch_done(spark, markers, "quarantine", batch_id):
-                rejects.write.mode("append").parquet(quarantine_path)
-                mark_batch(spark, markers, "quarantine", batch_id)
+            days = ["year", "month", "day"]
+            write_once(archive_records(events, zone).select("key", "value", *days), batch_id, archive_path, days)
+            write_once(rejects, batch_id, quarantine_path)
         finally:
             batch.unpersist()
 

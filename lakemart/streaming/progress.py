@@ -1,27 +1,44 @@
-"""Small helpers around streaming queries: batch commit markers and progress figures."""
+"""Small helpers around streaming queries: writing a batch exactly once, and progress figures."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
-
-
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def batch_done(spark: SparkSession, marker_root: str, output: str, batch_id: int) -> bool:
-    """True when ``output`` of micro-batch ``batch_id`` was already written (a replay after restart)."""
-    fs, p = _fs_path(spark, f"{marker_root}/{output}/{batch_id}")
-    return bool(fs.exists(p))
+import uuid
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-def mark_batch(spark: SparkSession, marker_root: str, output: str, batch_id: int) -> None:
-    """Record that ``output`` of micro-batch ``batch_id`` is written."""
-    fs, p = _fs_path(spark, f"{marker_root}/{output}/{batch_id}")
-    fs.create(p, True).close()
+from lakemart.session import file_system, path_exists
+
+
+def write_once(batch: DataFrame, batch_id: int, target: str, by: Sequence[str] = ()) -> None:
+    """Add a micro-batch to the Parquet folder ``target`` exactly once, however often it is replayed.
+
+    The batch is first written to a folder of its own below ``target/_staging``, which readers
+    of ``target`` skip. Once that is complete, its files are moved to their places one by one.
+    A replay of an incomplete write starts afresh in another folder; one of a complete write
+    only moves the files that are still there.
+    """
+    spark = batch.sparkSession
+    staging = f"{target.rstrip('/')}/_staging/{batch_id}"
+    fs, folder = file_system(spark, staging)
+    tries = [str(x.getPath()) for x in fs.listStatus(folder)] if fs.exists(folder) else []
+    complete = next((x for x in tries if path_exists(spark, f"{x}/_SUCCESS")), None)
+    if complete is None:
+        complete = f"{staging}/{uuid.uuid4().hex[:12]}"
+        batch.write.partitionBy(*by).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(complete)
+    root = fs.getFileStatus(file_system(spark, complete)[1]).getPath().toString()
+    files = fs.listFiles(file_system(spark, complete)[1], True)
+    while files.hasNext():
+        source = files.next().getPath()
+        place = source.toString()[len(root) + 1 :]
+        if source.getName().startswith(("_", ".")):
+            continue
+        folder, name = place.rpartition("/")[::2]
+        _, home = file_system(spark, f"{target.rstrip('/')}/{folder}" if folder else target)
+        fs.mkdirs(home)
+        if not fs.rename(source, file_system(spark, f"{home}/batch-{batch_id}-{name}")[1]):
+            raise OSError(f"{source} could not be moved to {home}")
 
 
 def rows_dropped_as_late(query: StreamingQuery) -> int:
