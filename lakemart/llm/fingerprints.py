@@ -32,7 +32,7 @@ ALIKE = 0.8
 #: Bytes of text whose walks go side by side.
 PART = 16_000_000
 #: Documents in a range of keys, and ranges at most, when neighbours are brought together.
-RANGE_ROWS, RANGES = 4_000, 10_000
+RANGE_ROWS, RANGES = 1_000, 4_000
 
 
 @lru_cache(1)

@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.llm.sequences import Steps
@@ -60,6 +60,18 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(text).mapInArrow(over, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """All short words from the lowest count on at which there are at most ``most`` of them.
+
+    The limit comes from the number of words by count, a small table, so words aren't sorted.
+    """
+    short = counts.where(F.octet_length("word") <= KNOWN_BYTES)
+    by_count = short.groupBy("n").agg(F.count("*").alias("words"))
+    reached = by_count.withColumn("so_far", F.sum("words").over(Window.orderBy(F.desc("n"))))
+    least = reached.where(F.col("so_far") <= most).agg(F.min("n")).first()[0]
+    return short.where(F.col("n") >= F.lit(least).cast("bigint"))
+
+
 class Vocabulary:
     """The most frequent words with their counts; a word's number is its place."""
 
@@ -224,9 +236,8 @@ def fit(docs: DataFrame, counts: DataFrame, key: str = "doc_id", text: str = "te
     smallest hashes of their keys.
     """
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.octet_length("word") <= KNOWN_BYTES).orderBy(F.desc("n"), "word").limit(KNOWN).toArrow()
-    words = [x.encode() for x in frequent["word"].to_pylist()]
-    vocabulary = Vocabulary(words, frequent["n"].to_pylist(), *total)
+    frequent = sorted(((-r.n, r.word.encode()) for r in most_frequent(counts, KNOWN).collect()))
+    vocabulary = Vocabulary([w for _, w in frequent], [-n for n, _ in frequent], *total)
     picked = docs.select(F.col(key).alias("picked")).orderBy(F.xxhash64("picked"), "picked").limit(rows)
     sample = docs.join(F.broadcast(picked), F.col(key) == F.col("picked")).where(F.length(text) <= chars).orderBy(F.xxhash64("picked"), "picked")
     numbers, other = vocabulary.numbers, RecurrentModel.OTHER

@@ -89,7 +89,7 @@ class LanguageModel:
 
     def __init__(self, counts: dict[str, np.ndarray]):
         self.names = sorted(counts)
-        table = np.array([counts[x] for x in self.names], float).reshape(len(self.names), -1).T
+        table = np.array([counts[x] for x in self.names], float).reshape(len(self.names), BUCKETS + len(SCRIPTS)).T
         grams = table[:BUCKETS] + 0.5
         self.grams = np.log(grams / grams.sum(axis=0)).astype(np.float32)
         by_script = table[BUCKETS:] / np.maximum(1, table[BUCKETS:].sum(axis=0))
