@@ -28,7 +28,7 @@ from lakemart.llm.text import text_udf
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces whose ids a worker remembers, and the longest of them in characters.
-REMEMBERED, REMEMBERED_CHARS = 400_000, 40
+REMEMBERED, REMEMBERED_CHARS = 300_000, 40
 
 
 class BytePairEncoder(dict):
@@ -44,7 +44,7 @@ class BytePairEncoder(dict):
         for token in self.ranks:
             self.automaton.add_word(token.decode("latin-1"), token)
         self.automaton.make_automaton()
-        self.fits = lru_cache(1 << 20)(self._fits)
+        self.fits = lru_cache(1 << 19)(self._fits)
         self.shorter = lru_cache(1 << 16)(self._shorter)
 
     def merged(self, data: bytes) -> list[bytes]:
