@@ -38,62 +38,6 @@ def measure_stats(
     )
 
 
-def partial_moments(df: DataFrame, keys: str | Sequence[str], measure: str) -> DataFrame:
-    """Per-key count, mean, sum of squared deviations, min and max of ``measure``.
-
-    Used to shrink a fact table to one row per join key before joining it,
-    so neither the join nor a hot key moves raw rows.
-    """
-    m = F.col(measure)
-    return df.groupBy(*_cols(keys)).agg(
-        F.count(m).alias("_n"),
-        F.avg(m).alias("_mean"),
-        (F.var_pop(m) * F.count(m)).alias("_m2"),
-        F.min(m).alias("_min"),
-        F.max(m).alias("_max"),
-    )
-
-
-def merge_moments(
-    parts: DataFrame,
-    keys: str | Sequence[str],
-    suffix: str,
-    count_of: str | None = None,
-) -> DataFrame:
-    """Combine :func:`partial_moments` rows into the statistics of :func:`measure_stats`.
-
-    Uses the pairwise (Chan et al.) update in two grouped aggregations: the
-    overall count and mean of each group first, then each part's squared
-    deviations plus its size times its mean's offset squared. Both are hash
-    aggregations with map-side combining, so a group holding most parts is
-    never sorted or gathered on one task. The per-group means (one row per
-    group) are joined back; adaptive execution sees their real size and
-    broadcasts them. NULL keys are groups of their own.
-    """
-    ks = _cols(keys)
-    means = parts.groupBy(*ks).agg(
-        (F.sum(F.col("_n") * F.col("_mean")) / F.sum("_n")).alias("_mean_all")
-    )
-    means = means.select(*[F.col(k).alias(f"_g_{k}") for k in ks], "_mean_all")
-    side = means
-    cond = None
-    for k in ks:
-        c = parts[k].eqNullSafe(side[f"_g_{k}"])
-        cond = c if cond is None else cond & c
-    staged = parts.join(side, cond).withColumn(
-        "_dev", F.col("_m2") + F.col("_n") * (F.col("_mean") - F.col("_mean_all")) ** 2
-    )
-    counted = F.sum(F.when(F.col(count_of).isNotNull(), F.col("_n")).otherwise(0)) if count_of else F.sum("_n")
-    n = F.sum("_n")
-    return staged.groupBy(*ks).agg(
-        F.coalesce(counted, F.lit(0)).cast("bigint").alias("total"),
-        F.first("_mean_all").alias(f"mean_{suffix}"),
-        F.when(n > 1, F.sqrt(F.sum("_dev") / (n - 1))).alias(f"std_{suffix}"),
-        F.min("_min").alias(f"min_{suffix}"),
-        F.max("_max").alias(f"max_{suffix}"),
-    )
-
-
 def totals_by(df: DataFrame, keys: str | Sequence[str], measure: str, name: str = "total", rows: str | None = None) -> DataFrame:
     """Sum of ``measure`` as double per group (NULLs ignored; all-NULL gives NULL); optional row count."""
     aggs: list[Column] = [F.sum(F.col(measure).cast("double")).alias(name)]

@@ -77,28 +77,3 @@ def sequence_numbers(df: DataFrame, group: Sequence[str], name: str) -> DataFram
         .withColumn(name, (F.col("_start") + F.col("_local")).cast("bigint"))
         .drop("_task", "_seq", "_local", "_start")
     )
-
-
-def running_max_before(df: DataFrame, group: Sequence[str], order: str, measure: str, name: str, block: int = 100_000) -> DataFrame:
-    """Adds the largest ``measure`` over the earlier rows (by ``order``) of the same group.
-
-    Computed as a two-level scan so that no task holds a whole group: rows are
-    cut into blocks of ``block`` consecutive ``order`` values, each block
-    computes its own running maximum, and block maxima are carried forward
-    by a running maximum over the (few) blocks of each group. The block
-    table is small; adaptive execution measures it and broadcasts it.
-    """
-    blk = F.floor(F.col(order) / F.lit(block))
-    staged = df.withColumn("_blk", blk)
-    within = Window.partitionBy(*group, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    staged = staged.withColumn("_in_block", F.max(measure).over(within))
-    block_max = staged.groupBy(*group, "_blk").agg(F.max(measure).alias("_bmax"))
-    carried = block_max.withColumn(
-        "_carry",
-        F.max("_bmax").over(Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),
-    ).drop("_bmax")
-    return (
-        staged.join(carried, [*group, "_blk"])
-        .withColumn(name, F.greatest("_in_block", "_carry"))
-        .drop("_blk", "_in_block", "_carry")
-    )

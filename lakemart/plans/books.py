@@ -48,7 +48,7 @@ def publish_books(spark: SparkSession, books_path: str, topic_path: str, topic:
     """Publish one message per book of ``books_path`` to a topic folder (partition chosen by the key)
     and return the published messages read back as text."""
     write_topic(book_messages(ingest_books(spark, books_path)), topic_path, topic, partitions=partitions)
-    published = read_topic(spark, topic_path, min_partitions=1)
+    published = read_topic(spark, topic_path)
     return published.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
@@ -57,6 +57,7 @@ def publish_and_tail(spark: SparkSession, books_path: str, topic_path: str, topi
     """Publish the books of ``books_path`` to a topic folder, then return (and print) the last ``n``
     records of each partition, newest first."""
     write_topic(book_messages(ingest_books(spark, books_path)), topic_path, topic, partitions=partitions)
-    tail = partition_tail(read_topic(spark, topic_path, min_partitions=1), n)
-    tail.show(partitions * n, truncate=80)
+    tail = partition_tail(read_topic(spark, topic_path), n)
+    for record in tail.toLocalIterator():
+        print(*record, sep="\t")
     return tail

@@ -3,13 +3,13 @@ per-country purchase prices, and batch views over the day archive.
 
 Most jobs here are one scan of the topic plus map-side-combined aggregations.
 The one user who sends about a tenth of all events never becomes a hot
-shuffle key: the users table is broadcast after a size check, or per-user
-work is combined on the map side before any exchange.
+shuffle key while the users table is small enough to broadcast; beyond that,
+adaptive execution splits the partition of that user.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions import (
@@ -23,11 +23,11 @@ from lakemart.functions import (
     wall_text,
     wallclock_as_utc_instant,
 )
-from lakemart.operators.aggregates import count_by, measure_stats, merge_moments, partial_moments, peak_by
-from lakemart.operators.joins import fits_broadcast
+from lakemart.operators.aggregates import count_by, measure_stats, peak_by
+from lakemart.operators.joins import enrich
 from lakemart.operators.topk import top_k
-from lakemart.operators.windows import running_max_before, top_n_per_group
-from lakemart.session import checkpoint_root, load_table, work_dir
+from lakemart.operators.windows import top_n_per_group
+from lakemart.session import checkpoint_root, file_system, load_table, work_dir
 from lakemart.sinks.topics import write_envelope
 from lakemart.sources.topics import read_topic
 
@@ -40,13 +40,42 @@ ARCHIVE_ZONE = "Europe/Moscow"
 PURCHASE = "PURCHASE"
 
 
+def parse_events(log: DataFrame) -> DataFrame:
+    """Every record of a topic with its parsed JSON and whether it decodes: the input of :func:`split_events`."""
+    text = F.col("value").cast("string")
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "false"}
+    doc = F.from_json(text, EVENT_JSON_SCHEMA, options)
+    # Parse each record once: the one-row generator keeps the optimizer from
+    # copying the JSON parse into every predicate that reads its fields.
+    parsed = log.select(
+        "topic", "partition", "offset", "timestamp",
+        F.inline(F.array(F.struct(text.alias("_text"), doc.alias("_doc")))),
+    )
+    staged = parsed.withColumn("_ts", exact_timestamp(F.col("_doc.event_time")))
+    # The whole text must be exactly one JSON object: the parser alone stops
+    # after the first object and would accept trailing content.
+    single = F.json_array_length(F.concat(F.lit("["), F.col("_text"), F.lit("]"))) == 1
+    single = F.coalesce(single & F.ltrim(F.col("_text")).startswith("{"), F.lit(False))
+    staged = staged.withColumn("_single", single)
+    return staged.withColumn("_ok", F.col("_single") & F.col("_doc").isNotNull() & F.col("_ts").isNotNull())
+
+
 def decode_events(log: DataFrame, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
     """Split a topic into typed events and the records that do not decode.
 
+    See :func:`split_events` for the two frames.
+    """
+    return split_events(parse_events(log), on_error)
+
+
+def split_events(staged: DataFrame, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
+    """Typed events, and the records that do not decode, of a parsed topic.
+
     A record decodes when its UTF-8 value is one complete JSON object whose
     ``event_time`` has the exact form 'yyyy-MM-dd HH:mm:ss'. Decoded rows are
     ``partition, offset, event_time (timestamp_ntz), user_id, event_type,
-    category_code, brand, price`` plus ``event_text``, the time as sent. A
+    category_code, brand, price`` plus ``event_text``, the time as sent, and
+    ``arrived``, the record's own timestamp. A
     member of another type (such as a user id sent as text) gives NULL.
     The second frame keeps ``topic, partition, offset, value`` of the rest and
     the ``reason`` (``empty``, ``malformed_json`` or ``bad_event_time``). ``on_error`` is ``'quarantine'`` (the default),
@@ -55,27 +84,6 @@ def decode_events(log: DataFrame, on_error: str = "quarantine") -> tuple[DataFra
     """
     if on_error not in ("quarantine", "drop", "fail"):
         raise ValueError(f"on_error must be 'quarantine', 'drop' or 'fail', got {on_error!r}")
-    text = F.col("value").cast("string")
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "false"}
-    doc = F.from_json(text, EVENT_JSON_SCHEMA, options)
-    # Parse each record once: the one-row generator keeps the optimizer from
-    # copying the JSON parse into every predicate that reads its fields.
-    parsed = log.select(
-        "topic", "partition", "offset",
-        F.inline(F.array(F.struct(text.alias("_text"), doc.alias("_doc")))),
-    )
-    staged = parsed.withColumn("_ts", exact_timestamp(F.col("_doc.event_time")))
-    # The whole text must be exactly one JSON object: the parser alone stops
-    # after the first object and would accept trailing content.
-    single = F.json_array_length(F.concat(F.lit("["), F.col("_text"), F.lit("]"))) == 1
-    single = single & F.ltrim(F.col("_text")).startswith("{")
-    ok = (
-        F.col("_text").isNotNull()
-        & F.col("_doc").isNotNull()
-        & F.col("_ts").isNotNull()
-        & single
-    )
-    staged = staged.withColumn("_ok", F.coalesce(ok, F.lit(False)))
     if on_error == "fail":
         staged = staged.withColumn(
             "_ok",
@@ -93,21 +101,22 @@ def decode_events(log: DataFrame, on_error: str = "quarantine") -> tuple[DataFra
         "_doc.brand",
         "_doc.price",
         F.col("_doc.event_time").alias("event_text"),
+        F.col("timestamp").alias("arrived"),
     )
     rejects = staged.where(~F.col("_ok")).select(
-        "topic", "partition", "offset", F.col("_text").alias("value"), _reject_reason(single).alias("reason")
+        "topic", "partition", "offset", F.col("_text").alias("value"), _reject_reason().alias("reason")
     )
     if on_error == "drop":
         rejects = rejects.limit(0)
     return events, rejects
 
 
-def _reject_reason(single: Column) -> Column:
+def _reject_reason() -> Column:
     """Why a record does not decode: the first failing check, in the order the checks apply."""
     text = F.col("_text")
     return (
         F.when(text.isNull() | (text == ""), F.lit("empty"))
-        .when(~F.coalesce(single, F.lit(False)), F.lit("malformed_json"))
+        .when(~F.col("_single"), F.lit("malformed_json"))
         .otherwise(F.lit("bad_event_time"))
     )
 
@@ -185,26 +194,11 @@ def partition_tail(log: DataFrame, n: int = 5) -> DataFrame:
     ).orderBy("topic", "partition", "rank")
 
 
-def price_by_country(events: DataFrame, users: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Count, mean, sample deviation, min and max of positive purchase prices per user country.
-
-    When the users table passes its size check it is broadcast, and the
-    purchases are joined and aggregated in one scan: a user holding a large
-    share of the events costs nothing extra, since no shuffle is keyed by
-    user. A larger users table is joined after the purchases are reduced to
-    one row of partial moments per user (combined on the map side), which
-    are saved once and merged per country.
-    """
+def price_by_country(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Count, mean, sample deviation, min and max of positive purchase prices per user country."""
     buys = events.where((F.col("event_type") == PURCHASE) & (F.col("price") > 0)).select("user_id", "price")
-    people = users.select(F.col("user_id").alias("_uid"), "country")
-    if fits_broadcast(people, max_rows):
-        joined = buys.join(F.broadcast(people), buys["user_id"] == people["_uid"])
-        stats = measure_stats(joined, "country", "price", "price")
-    else:
-        checkpoint_root(events.sparkSession)
-        per_user = partial_moments(buys, "user_id", "price").checkpoint(eager=True)
-        joined = per_user.join(people, per_user["user_id"] == people["_uid"])
-        stats = merge_moments(joined, "country", "price")
+    joined = enrich(buys, users.select("user_id", "country"), "user_id", "user_id")
+    stats = measure_stats(joined, "country", "price", "price")
     return stats.select("country", "total", "mean_price", "std_price", "min_price", "max_price").orderBy(
         F.desc("total"), "country"
     )
@@ -249,10 +243,9 @@ def hourly_purchases(events: DataFrame, time_col: str = "event_time", type_col:
 
 def archived_events(archive: DataFrame) -> DataFrame:
     """Event time and type read back from archive values."""
-    return archive.select(
-        exact_timestamp(F.get_json_object("value", "$.event_time")).alias("event_time"),
-        F.get_json_object("value", "$.event_type").alias("event_type"),
-    )
+    doc = F.from_json("value", "event_time string, event_type string")
+    parsed = archive.select(F.inline(F.array(doc)))
+    return parsed.select(exact_timestamp("event_time").alias("event_time"), "event_type")
 
 
 def closed_hourly_purchases(events: DataFrame, delay_seconds: int = 10) -> DataFrame:
@@ -286,25 +279,42 @@ def lowest_peaks(hourly: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "hour_of_day", "peak_buy_cnt").orderBy("rank")
 
 
-def late_purchases(events: DataFrame, delay_seconds: int = 10, block: int = 100_000) -> DataFrame:
+def late_purchases(events: DataFrame, delay_seconds: int = 10) -> DataFrame:
     """Purchases an hourly count with a ``delay_seconds`` watermark drops as late.
 
-    Records arrive in offset order within each topic partition. The
-    watermark a record meets is the largest event time of all earlier
-    records of its partition (any event type) minus the delay; a purchase is
-    dropped when that watermark has already reached the end of its hour, so
-    its window was emitted before it arrived.
+    Records arrive one by one, in the order of their timestamps, then partition and offset.
+    The watermark a record meets is the largest event time of all earlier records (of any
+    partition and event type) minus the delay; a purchase is dropped when that watermark has
+    already reached the end of its hour, so its window was emitted before it arrived.
+
+    The events are stored once as blocks of consecutive records. The latest time of each block
+    is carried forward over the blocks, and only blocks that can hold a late purchase are
+    sorted and replayed.
     """
-    checkpoint_root(events.sparkSession)
-    # The scan reads the events twice (blocks and their maxima): save the few
-    # columns it needs once instead of decoding the topic twice.
-    narrow = events.select("partition", "offset", "event_time", "event_type", "user_id", "price").checkpoint(eager=True)
-    seen = running_max_before(narrow, ["partition"], "offset", "event_time", "_seen", block=block)
-    watermark = F.col("_seen") - F.make_dt_interval(secs=F.lit(delay_seconds))
+    order = ["arrived", "partition", "offset"]
+    path = work_dir(events.sparkSession, "arrivals")
+    narrow = events.select(*order, "event_time", "event_type", "user_id", "price")
+    narrow.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()).write.parquet(path)
+    stored = events.sparkSession.read.parquet(path)
+
+    delay = F.make_dt_interval(secs=F.lit(delay_seconds))
     window_start = hour_start("event_time")
     window_end = window_start + F.expr("INTERVAL 1 HOUR")
-    late = seen.where((F.col("event_type") == PURCHASE) & (window_end <= watermark))
-    return late.select(
+    bought = F.col("event_type") == PURCHASE
+    blocks = stored.groupBy("_block").agg(
+        F.max("event_time").alias("_last"), F.min(F.when(bought, window_end)).alias("_first_end")
+    )
+    # One row per block, so a single task can carry the maximum forward.
+    earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    suspects = (
+        blocks.withColumn("_before", F.max("_last").over(earlier_blocks))
+        .where(F.greatest("_before", "_last") - delay >= F.col("_first_end"))
+        .select("_block", "_before")
+    )
+    earlier = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    seen = stored.join(suspects, "_block").withColumn("_seen", F.greatest("_before", F.max("event_time").over(earlier)))
+    watermark = F.col("_seen") - delay
+    return seen.where(bought & (window_end <= watermark)).select(
         "partition",
         "offset",
         "event_time",
@@ -318,9 +328,8 @@ def late_purchases(events: DataFrame, delay_seconds: int = 10, block: int = 100_
 # ---- jobs over a folder of tables ---------------------------------------------------------
 
 
-def _log(spark: SparkSession, tables_dir: str, decoding: bool = True) -> DataFrame:
-    # Jobs that only look at positions read the topic as stored; decoding jobs spread it first.
-    return read_topic(spark, f"{tables_dir.rstrip('/')}/shop_event_log.parquet", None if decoding else 1)
+def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_topic(spark, f"{tables_dir.rstrip('/')}/shop_event_log.parquet")
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,7 +337,7 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_log_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _events(spark, tables_dir).drop("event_text")
+    return _events(spark, tables_dir).drop("event_text", "arrived")
 
 
 def event_quarantine_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,11 +372,11 @@ def event_messages_publish(spark: SparkSession, tables_dir: str, out_path: str |
 
 
 def topic_last_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return last_offsets(_log(spark, tables_dir, decoding=False))
+    return last_offsets(_log(spark, tables_dir))
 
 
 def topic_partition_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return partition_tail(_log(spark, tables_dir, decoding=False), 5)
+    return partition_tail(_log(spark, tables_dir), 5)
 
 
 def purchase_price_distribution_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -500,24 +509,31 @@ FROM ({DECODED_EVENTS_SQL})
 
 
 def compact_archive(spark: SparkSession, path: str, days: list[tuple[str, str, str]] | None = None) -> None:
-    """Rewrite each selected day folder of the archive (all when ``days`` is None) as one data file
-    holding the same records.
-
-    The selected records are first saved to the cluster's checkpoint folder,
-    which cuts them loose from the files about to be replaced; then only the
-    selected day partitions are overwritten (dynamic overwrite), so other
-    folders stay untouched and a rerun rewrites the same records. Compact
-    days that the archive stream no longer writes to.
+    """Merge the files of each selected day folder of the archive (all when ``days`` is None) into
+    one data file holding the same records.
+
+    Only days with several files are touched, so a rerun changes nothing. Their records are
+    first copied to the job's work folder, which cuts them loose from the files about to be
+    replaced; then just those day partitions are overwritten. Compact days that the archive
+    stream no longer writes to.
     """
-    checkpoint_root(spark)
-    selected = read_archive(spark, path, days).checkpoint(eager=True)
+    by = ["year", "month", "day"]
+    archive = read_archive(spark, path, days)
+    stored = archive.select(*by, F.col("_metadata.file_path").alias("file")).distinct()
+    several = stored.groupBy(*by).count().where("count > 1").select(*by)
+    copy = work_dir(spark, "compaction")
+    archive.join(several, by, "left_semi").select("key", "value", *by).write.parquet(copy)
     (
-        selected.repartition("year", "month", "day")
+        spark.read.schema(ARCHIVE_SCHEMA).parquet(copy)
+        .repartition(*by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "month", "day")
+        .partitionBy(*by)
         .parquet(path)
     )
+    files, folder = file_system(spark, copy)
+    files.delete(folder, True)
+
 
 # The day archive read back: the archive records without their source position.
 ARCHIVE_READ_BACK_SQL = f"SELECT key, value, year, month, day FROM ({EVENT_ARCHIVE_RECORDS_SQL})"

@@ -102,9 +102,12 @@ def predict(model: PipelineModel, decoded: DataFrame) -> DataFrame:
 
 
 def scored_messages(scored: DataFrame) -> DataFrame:
-    """Output messages: key is the species, value the four features and the species joined by commas."""
+    """Output messages: key is the species, value the four features and the species joined by commas.
+
+    Each keeps the position of the record it was made from.
+    """
     value = F.concat_ws(",", *[decimal_text(c) for c in FEATURES], F.col("species"))
-    return scored.select(F.col("species").alias("key"), value.alias("value"))
+    return scored.select(F.col("species").alias("key"), value.alias("value"), "partition", "offset")
 
 
 def feature_line(cols: list[str] = FEATURES) -> Column:

@@ -67,9 +67,15 @@ def write_topic_stream(
     trigger: dict | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Append a stream of ``key``/``value`` messages to a folder, exactly once per checkpoint."""
+    """Append a stream of messages to an envelope folder, exactly once per checkpoint.
+
+    ``messages`` carry ``key``, ``value``, and the ``partition`` and ``offset`` they get in the
+    topic, such as those of the records they were made from: a replayed batch then numbers them
+    alike. Offsets may have gaps. The timestamp is the time of sending.
+    """
     out = messages.select(
-        F.col("key").cast("string"), F.col("value").cast("string"), F.lit(topic).alias("topic")
+        F.col("key").cast("binary"), F.col("value").cast("binary"), F.lit(topic).alias("topic"),
+        "partition", "offset", F.current_timestamp().alias("timestamp"),
     )
     writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if query_name:

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakemart.functions import utc_instant_to_wallclock, wallclock_as_utc_instant
-from lakemart.operators.partitioning import spread
-from lakemart.plans.events import PURCHASE, archive_records, decode_events
+from lakemart.plans.events import PURCHASE, archive_records, decode_events, parse_events, split_events
 from lakemart.streaming.progress import write_once
 
 # Progress is recorded once per trigger; the archive runs every minute.
@@ -44,15 +43,17 @@ def start_archive(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Both outputs read the batch; keep it in executor memory for the second read.
-        batch = spread(batch).persist()
+        # Both outputs read the parsed records; keep them for the second one.
+        parsed = parse_events(batch).persist()
         try:
-            events, rejects = decode_events(batch)
+            events, rejects = split_events(parsed)
             days = ["year", "month", "day"]
-            write_once(archive_records(events, zone).select("key", "value", *days), batch_id, archive_path, days)
+            records = archive_records(events, zone).select("key", "value", *days)
+            # Rows of a day go together, so that a batch adds few files; a large day is split over several tasks.
+            write_once(records.hint("rebalance", *days), batch_id, archive_path, days)
             write_once(rejects, batch_id, quarantine_path)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     writer = log_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if query_name:
@@ -61,17 +62,14 @@ def start_archive(
 
 
 def hourly_purchase_counts(
-    log_stream: DataFrame, delay: str = "10 seconds", window: str = "1 hour", spread_to: int | None = None
+    log_stream: DataFrame, delay: str = "10 seconds", window: str = "1 hour"
 ) -> DataFrame:
     """Streaming ``(window_start, hour_of_day, buy_cnt)`` of closed hours holding a purchase.
 
     Every decoded event moves the watermark, so an hour closes even when
     the next event after it is not a purchase. Windows are aligned to the
-    wall clock of the event time. ``spread_to`` round-robins each batch over
-    that many tasks before decoding, for sources with few, compact files.
+    wall clock of the event time.
     """
-    if spread_to:
-        log_stream = log_stream.repartition(spread_to)
     events, _ = decode_events(log_stream)
     timed = events.withColumn("_t", wallclock_as_utc_instant("event_time")).withWatermark("_t", delay)
     counts = timed.groupBy(F.window("_t", window)).agg(F.count_if(F.col("event_type") == PURCHASE).alias("buy_cnt"))
@@ -90,7 +88,6 @@ def start_hourly_counts(
     query_name: str | None = None,
     serving_format: str = "parquet",
     serving_options: dict[str, str] | None = None,
-    spread_to: int | None = None,
 ) -> StreamingQuery:
     """Append each closed hour's purchase count to the serving table, once per hour.
 
@@ -99,7 +96,7 @@ def start_hourly_counts(
     another append sink (for example a search index whose connector is
     installed); ``serving_path`` is then passed as that sink's path.
     """
-    counts = hourly_purchase_counts(log_stream, delay, spread_to=spread_to)
+    counts = hourly_purchase_counts(log_stream, delay)
     writer = (
         counts.writeStream.format(serving_format)
         .outputMode("append")
@@ -116,3 +113,19 @@ SERVING_SCHEMA = "window_start timestamp_ntz, hour_of_day bigint, buy_cnt bigint
 
 def read_serving(spark: SparkSession, serving_path: str) -> DataFrame:
     return spark.read.schema(SERVING_SCHEMA).parquet(serving_path)
+
+
+def count_late_purchases(log: DataFrame, serving: DataFrame, checkpoint: str) -> int:
+    """Purchases that the hourly count dropped because their hour was already emitted.
+
+    ``log`` holds the records the count has read, ``serving`` what it emitted and ``checkpoint``
+    is its own. Each purchase read was emitted, still waits in the state of its open hour, or was
+    late. Counting them so covers the job's whole life, restarts included. Call it while the
+    count is stopped.
+    """
+    events, _ = decode_events(log)
+    state = log.sparkSession.read.format("statestore").load(checkpoint)
+    waiting = state.select("value.*").toDF("n")
+    total = lambda rows, n: rows.agg(F.coalesce(F.sum(n), F.lit(0))).first()[0]
+    read = events.where(F.col("event_type") == PURCHASE).count()
+    return read - total(serving, "buy_cnt") - total(waiting, "n")

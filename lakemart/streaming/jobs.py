@@ -12,8 +12,7 @@ from lakemart.plans.events import archive_records, compact_archive, decode_event
 from lakemart.session import work_dir
 from lakemart.sinks.sequence_files import read_sequence_files, write_sequence_files
 from lakemart.sources.topics import read_topic, read_topic_stream
-from lakemart.streaming.events import read_serving, start_archive, start_hourly_counts
-from lakemart.streaming.progress import rows_dropped_as_late
+from lakemart.streaming.events import count_late_purchases, read_serving, start_archive, start_hourly_counts
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +30,6 @@ def start_event_layers(
     file_glob: str | None,
     root: str,
     trigger: dict | None = None,
-    spread_to: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the archive and the hourly counts as two independent consumers of one topic.
 
@@ -49,11 +47,18 @@ def start_event_layers(
         f"{root}/serving",
         f"{root}/checkpoints/hourly",
         trigger=trigger,
-        spread_to=spread_to,
     )
     return archive, counts
 
 
+def _served(spark: SparkSession, tables_dir: str, serving_path: str, checkpoint: str) -> DataFrame:
+    """The serving table of a finished hourly count, after reporting its late purchases."""
+    serving = read_serving(spark, serving_path)
+    late = count_late_purchases(read_topic(spark, f"{tables_dir.rstrip('/')}/{EVENT_TOPIC_FILE}"), serving, checkpoint)
+    log.warning("hourly purchase counts: %d purchases dropped as late", late)
+    return serving.orderBy("window_start")
+
+
 def event_day_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "event-archive-stream")
     q = start_archive(
@@ -66,22 +71,18 @@ def event_day_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_purchase_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "hourly-purchases")
     q = start_hourly_counts(
-        _events_stream(spark, tables_dir), f"{root}/serving", f"{root}/checkpoint", trigger=ONCE,
-        spread_to=spark.sparkContext.defaultParallelism,
+        _events_stream(spark, tables_dir), f"{root}/serving", f"{root}/checkpoint", trigger=ONCE
     )
     q.awaitTermination()
-    log.info("hourly purchase counts: %d rows dropped as late", rows_dropped_as_late(q))
-    return read_serving(spark, f"{root}/serving").orderBy("window_start")
+    return _served(spark, tables_dir, f"{root}/serving", f"{root}/checkpoint")
 
 
 def event_dual_layer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "event-layers")
-    archive, counts = start_event_layers(
-        spark, tables_dir, EVENT_TOPIC_FILE, root, trigger=ONCE, spread_to=spark.sparkContext.defaultParallelism
-    )
+    archive, counts = start_event_layers(spark, tables_dir, EVENT_TOPIC_FILE, root, trigger=ONCE)
     archive.awaitTermination()
     counts.awaitTermination()
-    return read_serving(spark, f"{root}/serving").orderBy("window_start")
+    return _served(spark, tables_dir, f"{root}/serving", f"{root}/checkpoints/hourly")
 
 
 def archive_day_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small helpers around streaming queries: writing a batch exactly once, and progress figures."""
+"""Writing a micro-batch exactly once."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from lakemart.session import file_system, path_exists
 
@@ -39,12 +38,3 @@ def write_once(batch: DataFrame, batch_id: int, target: str, by: Sequence[str] =
         fs.mkdirs(home)
         if not fs.rename(source, file_system(spark, f"{home}/batch-{batch_id}-{name}")[1]):
             raise OSError(f"{source} could not be moved to {home}")
-
-
-def rows_dropped_as_late(query: StreamingQuery) -> int:
-    """Input rows a watermark dropped, summed over the query's recent progress reports."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []):
-            total += int(op.get("numRowsDroppedByWatermark", 0))
-    return total

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakemart.plans.flowers import decode_feature_lines, predict, scored_messages, trained_model, unscorable
 from lakemart.session import work_dir
 from lakemart.sinks.topics import write_topic_stream
-from lakemart.sources.topics import read_topic_stream
+from lakemart.sources.topics import read_topic, read_topic_stream
 
 FEED_FILE = "flower_feed.parquet"
 ONCE = {"availableNow": True}
@@ -46,12 +47,17 @@ def start_scoring(
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("key string, value string, topic string").parquet(path).select("key", "value")
+    return read_topic(spark, path).select(F.col("key").cast("string"), F.col("value").cast("string"))
 
 
 def train_and_score(spark: SparkSession, tables_dir: str, train: bool = True, model_path: str | None = None) -> DataFrame:
     """The whole scoring job: train and save the model when asked (printing its held-out accuracy),
-    then always score the feature stream with the saved model; returns the published messages."""
+    then always score the feature stream with the saved model; returns the published messages.
+
+    Without training, ``model_path`` names a model saved earlier.
+    """
+    if not (train or model_path):
+        raise ValueError("scoring without training needs the path of a saved model")
     root = work_dir(spark, "flower-scoring")
     path = model_path or f"{root}/model"
     if train:
@@ -71,7 +77,9 @@ def train_and_score(spark: SparkSession, tables_dir: str, train: bool = True, mo
 
 
 def flower_stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return train_and_score(spark, tables_dir, train=True)
+    model_path = work_dir(spark, "flower-model")
+    trained_model(spark, tables_dir, model_path)
+    return train_and_score(spark, tables_dir, train=False, model_path=model_path)
 
 
 def flower_train_and_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from lakemart.operators.windows import running_max_before, sequence_numbers
+from lakemart.operators.windows import sequence_numbers
 from lakemart.plans import events
 from tests.oracle import assert_same_rows
 
@@ -114,19 +114,6 @@ def test_sequence_numbers_are_dense_per_group(spark):
         assert r.lo == 0 and r.hi == r.c - 1 and r.k == r.c
 
 
-def test_running_max_before_matches_brute_force(spark):
-    rnd = random.Random(3)
-    rows = [(p, o, rnd.randint(0, 1000)) for p in range(2) for o in range(300)]
-    df = spark.createDataFrame(rows, "p int, o bigint, v int")
-    got = {(r.p, r.o): r.m for r in running_max_before(df, ["p"], "o", "v", "m", block=17).collect()}
-    for p in range(2):
-        best = None
-        for o in range(300):
-            assert got[(p, o)] == best
-            v = rows[p * 300 + o][2]
-            best = v if best is None else max(best, v)
-
-
 def test_late_purchases_brute_force(spark):
     times = ["2021-01-01 01:10:00", "2021-01-01 02:00:30", "2021-01-01 01:50:00", "2021-01-01 02:00:35", "2021-01-01 01:59:59"]
     kinds = ["PURCHASE", "VIEW", "PURCHASE", "VIEW", "PURCHASE"]
@@ -143,17 +130,6 @@ def test_lowest_peaks(spark):
     assert out == [(1, 2, 1), (2, 4, 1), (3, 6, 2), (4, 5, 3), (5, 1, 5)]
 
 
-def test_price_by_country_fallback_matches_broadcast(spark, sf):
-    decoded = events.decode_events(events._log(spark, sf))[0]
-    users = spark.read.parquet(f"{sf}/shop_users.parquet")
-    direct = {r.country: tuple(r) for r in events.price_by_country(decoded, users).collect()}
-    merged = {r.country: tuple(r) for r in events.price_by_country(decoded, users, max_rows=0).collect()}
-    assert direct.keys() == merged.keys()
-    for k, row in direct.items():
-        for a, b in zip(row, merged[k]):
-            assert a == b or (isinstance(a, float) and abs(a - b) <= 1e-9 * max(1.0, abs(a)))
-
-
 @pytest.mark.parametrize("tables", ["sf", "odd"])
 def test_quarantine_matches_expected_sql(spark, request, tables):
     d = request.getfixturevalue(tables)
@@ -173,28 +149,27 @@ def test_decode_modes(spark):
 
 
 def test_late_purchases_across_partitions_and_blocks(spark):
-    import datetime as dt_
-
     rnd = random.Random(11)
-    base = dt_.datetime(2021, 1, 1, 0, 0, 0)
+    base = dt.datetime(2021, 1, 1)
     rows = []
-    for part in range(3):
-        for off in range(60):
-            t = base + dt_.timedelta(seconds=off * 90 + rnd.randint(-4000, 600))
-            kind = "PURCHASE" if rnd.random() < 0.5 else "VIEW"
-            rows.append((part, off, t, kind))
+    for offset in range(60):
+        for partition in range(3):
+            t = base + dt.timedelta(seconds=offset * 90 + rnd.randint(-4000, 600))
+            arrived = base + dt.timedelta(seconds=offset // 4)  # several records share a timestamp
+            rows.append((partition, offset, t, rnd.choice(["PURCHASE", "VIEW"]), 1, 2.0, arrived))
     df = spark.createDataFrame(
-        [(p, o, t, k, 1, 2.0) for p, o, t, k in rows],
-        "partition int, offset bigint, event_time timestamp_ntz, event_type string, user_id bigint, price double",
+        rows,
+        "partition int, offset bigint, event_time timestamp_ntz, event_type string, user_id bigint, price double, arrived timestamp",
     )
-    got = sorted((r.partition, r.offset) for r in events.late_purchases(df, delay_seconds=10, block=7).collect())
-    expected = []
-    for part in range(3):
-        seen = None
-        for p, o, t, k in sorted(r for r in rows if r[0] == part):
-            if seen is not None and k == "PURCHASE":
-                end = t.replace(minute=0, second=0, microsecond=0) + dt_.timedelta(hours=1)
-                if end <= seen - dt_.timedelta(seconds=10):
-                    expected.append((p, o))
-            seen = t if seen is None else max(seen, t)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several blocks
+    try:
+        got = [(r.partition, r.offset) for r in events.late_purchases(df).collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    expected, seen = [], dt.datetime.min
+    for partition, offset, t, kind, *_ in sorted(rows, key=lambda r: (r[-1], r[0], r[1])):
+        end = t.replace(minute=0, second=0) + dt.timedelta(hours=1)
+        if kind == "PURCHASE" and end + dt.timedelta(seconds=10) <= seen:
+            expected.append((partition, offset))
+        seen = max(seen, t)
     assert got == sorted(expected) and expected

@@ -143,7 +143,7 @@ def test_topic_folder_offsets_are_dense_per_partition(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="run-"), "topic")
     rows = spark.range(0, 500, numPartitions=5).selectExpr("cast(id % 37 AS string) AS k", "id")
     write_topic(json_messages(rows, [("k", "k"), ("id", "id")]), path, "t", partitions=3)
-    back = read_topic(spark, path, min_partitions=1).collect()
+    back = read_topic(spark, path).collect()
     assert len(back) == 500
     by_part = {}
     for r in back:

@@ -111,3 +111,27 @@ def test_scoring_restart_does_not_repeat(spark, sf):
 
 def test_feed_quarantine_matches_expected_sql(spark, sf):
     assert_same_rows(flowers.flower_feed_quarantine(spark, sf), flowers.FLOWER_FEED_QUARANTINE_SQL, sf)
+
+
+def test_scoring_with_an_earlier_model(spark, sf):
+    from lakemart.plans.events import partition_tail
+    from lakemart.sources.topics import read_topic, read_topic_stream
+
+    with pytest.raises(ValueError):
+        scoring.train_and_score(spark, sf, train=False)
+    root = work_dir(spark, "scoring-earlier-model")
+    flowers.train_and_save(spark, load_table(spark, sf, "flower_train"), f"{root}/model")
+    got = scoring.train_and_score(spark, sf, train=False, model_path=f"{root}/model")
+    batch = flowers.predict(PipelineModel.load(f"{root}/model"), flowers.flower_feed_decode(spark, sf))
+    expected = sorted((r.key, r.value) for r in flowers.scored_messages(batch).collect())
+    assert sorted(tuple(r) for r in got.collect()) == expected and expected
+    jobs = scoring.start_scoring(
+        read_topic_stream(spark, sf, scoring.FEED_FILE), f"{root}/model", f"{root}/out", f"{root}/bad", f"{root}/ckpt"
+    )
+    for job in jobs:
+        job.awaitTermination()
+    positions = {(r.partition, r.offset): r.value for r in flowers.scored_messages(batch).collect()}
+    stored = {(r.partition, r.offset): bytes(r.value).decode() for r in read_topic(spark, f"{root}/out").collect()}
+    assert stored == positions
+    tail = partition_tail(read_topic(spark, f"{root}/out"), 2).collect()
+    assert tail and all(r.value == positions[r.partition, r.offset] for r in tail)

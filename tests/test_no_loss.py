@@ -70,8 +70,8 @@ def test_members_of_another_type_become_null(spark):
     members = ['"user_id": "7", "price": 1.5', '"user_id": 7.5, "price": "12.5"', '"user_id": 7, "price": "NaN"', '"user_id": 7, "price": 2']
     values = [f'{{"event_time": "2021-01-01 01:00:00", {m}, "brand": "b"}}' for m in members]
     values += ['{"event_time": "2021-01-01 01:00:00\\n"}']
-    rows = [("t", 0, i, v.encode()) for i, v in enumerate(values)]
-    log = spark.createDataFrame(rows, "topic string, partition int, offset bigint, value binary")
+    rows = [("t", 0, i, v.encode(), None) for i, v in enumerate(values)]
+    log = spark.createDataFrame(rows, "topic string, partition int, offset bigint, value binary, timestamp timestamp")
     decoded, rejected = events.decode_events(log)
     found = {r.offset: (r.user_id, r.price, r.brand) for r in decoded.collect()}
     assert found == {0: (None, 1.5, "b"), 1: (None, None, "b"), 2: (7, None, "b"), 3: (7, 2.0, "b")}

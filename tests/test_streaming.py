@@ -9,12 +9,12 @@ import tempfile
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from lakemart.plans.events import read_archive
-from lakemart.streaming.events import read_serving, start_archive, start_hourly_counts
+from lakemart.streaming.events import count_late_purchases, read_serving, start_archive, start_hourly_counts
 from lakemart.streaming.jobs import archive_day_compaction, event_day_archive_stream, hourly_purchase_counts
-from lakemart.streaming.progress import rows_dropped_as_late
-from lakemart.sources.topics import read_topic_stream
+from lakemart.sources.topics import read_topic, read_topic_stream
 from tests.oracle import assert_same_rows
 from lakemart.plans import events
 
@@ -45,16 +45,35 @@ def test_hourly_counts_close_on_any_event_and_drop_late_rows(spark):
         [("2021-01-01 01:30:00", "PURCHASE"), ("2021-01-01 04:00:00", "PURCHASE")],
     ]
     expected_after = [[], [(1, 2)], [(1, 2)], [(1, 2), (2, 1)]]
-    offset, dropped = 0, 0
+    offset = 0
     for n, items in enumerate(batches):
         _write_batch(src, n, items, offset)
         offset += len(items)
         q = start_hourly_counts(read_topic_stream(spark, src), f"{root}/serving", f"{root}/ckpt", trigger=ONCE)
         q.awaitTermination()
-        dropped += rows_dropped_as_late(q)
         got = sorted((r.hour_of_day, r.buy_cnt) for r in read_serving(spark, f"{root}/serving").collect())
         assert got == expected_after[n]
-    assert dropped >= 1
+    assert count_late_purchases(read_topic(spark, src), read_serving(spark, f"{root}/serving"), f"{root}/ckpt") == 1
+
+
+def test_stream_drops_exactly_the_listed_late_purchases(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    src = os.path.join(root, "topic")
+    os.makedirs(src)
+    items = [("2021-01-01 01:10:00", "PURCHASE"), ("2021-01-01 02:00:30", "VIEW")]
+    items += [("2021-01-01 01:3%d:00" % n, "PURCHASE") for n in range(4)] + [("2021-01-01 01:40:00", "VIEW")]
+    items += [("2021-01-01 02:10:00", "PURCHASE")]
+    for n, item in enumerate(items):  # one record in each batch
+        _write_batch(src, n, [item], n)
+        start_hourly_counts(read_topic_stream(spark, src), f"{root}/serving", f"{root}/ckpt", trigger=ONCE).awaitTermination()
+    _write_batch(src, len(items), [("2021-01-01 01:50:00", "PURCHASE")] * 3, len(items))  # three in one batch
+    start_hourly_counts(read_topic_stream(spark, src), f"{root}/serving", f"{root}/ckpt", trigger=ONCE).awaitTermination()
+    assert [tuple(r)[1:] for r in read_serving(spark, f"{root}/serving").collect()] == [(1, 1)]
+    assert count_late_purchases(read_topic(spark, src), read_serving(spark, f"{root}/serving"), f"{root}/ckpt") == 7
+    # Records of the test carry event times as timestamps; here they arrive in the order of their offsets.
+    decoded = events.decode_events(read_topic(spark, src))[0]
+    arrived = decoded.withColumn("arrived", F.timestamp_seconds("offset"))
+    assert [r.offset for r in events.late_purchases(arrived).collect()] == [2, 3, 4, 5, 8, 9, 10]
 
 
 def test_archive_restart_neither_loses_nor_repeats(spark):
