@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +40,7 @@ SCRIPT_STARTS = {
 }
 _STARTS, _SCRIPTS = np.array(list(SCRIPT_STARTS)), list(SCRIPT_STARTS.values())
 SCRIPTS = sorted(set(_SCRIPTS))
+SCRIPT_PLACES = np.array([SCRIPTS.index(x) for x in _SCRIPTS])
 
 
 def letters(word: str) -> str:
@@ -48,14 +48,21 @@ def letters(word: str) -> str:
     return word.lower() if word.isalpha() else "".join(filter(str.isalpha, word.lower()))
 
 
-def script(word: str) -> int:
-    """The script of a word's first letter, as a place in SCRIPTS."""
-    return SCRIPTS.index(_SCRIPTS[int(np.searchsorted(_STARTS, ord(word[0]), side="right")) - 1])
+def features(plain: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Trigram buckets of all words (none of them empty) in a row, lengths, and scripts of first letters.
 
-
-def trigrams(word: str) -> list[int]:
-    data = f" {word} "
-    return [crc32(data[i : i + 3].encode()) % BUCKETS for i in range(len(data) - 2)]
+    A word has as many trigrams as letters, as a space is put before and behind it. Scripts are
+    places in SCRIPTS.
+    """
+    sizes = np.fromiter(map(len, plain), np.int64, len(plain))
+    points = np.frombuffer("".join(f" {x} " for x in plain).encode("utf-32-le"), np.uint32)
+    ends = np.cumsum(sizes + 2)
+    inside = np.ones(len(points), bool)
+    inside[ends - 1] = inside[ends - 2] = False  # trigrams that would reach into the next word
+    at = np.flatnonzero(inside)
+    mixed = points[at] * np.uint32(0x9E3779B1) + points[at + 1] * np.uint32(0x85EBCA6B) + points[at + 2] * np.uint32(0xC2B2AE35)
+    first = points[ends - sizes - 1]
+    return (mixed ^ mixed >> np.uint32(15)) % BUCKETS, sizes, SCRIPT_PLACES[np.searchsorted(_STARTS, first, side="right") - 1]
 
 
 def count_trigrams(docs: DataFrame, lang: str = "lang", text: str = "text") -> DataFrame:
@@ -72,10 +79,12 @@ def count_trigrams(docs: DataFrame, lang: str = "lang", text: str = "text") -> D
                     at += 1
                 for name, counter in found.items():
                     known = [(w, n) for x, n in counter.items() if (w := letters(x))]
-                    grams = [trigrams(w) for w, _ in known]
-                    sizes, n = [len(x) for x in grams], np.array([n for _, n in known], np.int64)
-                    np.add.at(totals[name], np.array([g for x in grams for g in x], np.int64), np.repeat(n, sizes))
-                    np.add.at(totals[name], np.array([BUCKETS + script(w) for w, _ in known], np.int64), n)
+                    if not known:
+                        continue
+                    grams, sizes, script = features([w for w, _ in known])
+                    n = np.array([n for _, n in known], np.int64)
+                    np.add.at(totals[name], grams, np.repeat(n, sizes))
+                    np.add.at(totals[name], BUCKETS + script, n)
         for name, counts in totals.items():
             at = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), pa.array(at), pa.array(counts[at])], ["lang", "bucket", "n"])
@@ -112,12 +121,11 @@ class WordScores:
         new = [x for x in dict.fromkeys(found) if x not in self.rows]
         if new:
             plain = [letters(x) for x in new]
-            grams = [trigrams(x) if x else [0] for x in plain]
-            starts = np.cumsum([0, *map(len, grams[:-1])])
-            scores = np.add.reduceat(self.model.grams[[g for x in grams for g in x]], starts)
-            scores += self.model.scripts[[script(x) if x else 0 for x in plain]]
-            sizes = np.array([len(x) for x in plain], np.float32)
-            scores[sizes == 0] = 0
+            sizes = np.fromiter(map(len, plain), np.float32, len(plain))
+            scores = np.zeros((len(new), len(self.model.names)), np.float32)
+            if sizes.any():
+                grams, lengths, script = features([x for x in plain if x])
+                scores[sizes > 0] = np.add.reduceat(self.model.grams[grams], np.cumsum(lengths) - lengths) + self.model.scripts[script]
             self.table = np.concatenate([self.table, np.column_stack([scores, sizes])])
             self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
         rows = self.table[np.fromiter(map(self.rows.__getitem__, found), np.int64, len(found))]
