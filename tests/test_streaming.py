@@ -95,6 +95,17 @@ def test_archive_stream_matches_batch_records(spark, sf):
     assert_same_rows(event_day_archive_stream(spark, sf), sql, sf)
 
 
+def test_both_layers_together(spark, sf):
+    from lakemart.session import work_dir
+    from lakemart.streaming.jobs import EVENT_TOPIC_FILE, start_event_layers
+
+    root = work_dir(spark, "both-layers")
+    for job in start_event_layers(spark, sf, EVENT_TOPIC_FILE, root, trigger=ONCE):
+        job.awaitTermination()
+    assert_same_rows(read_archive(spark, f"{root}/archive"), events.ARCHIVE_READ_BACK_SQL, sf)
+    assert_same_rows(read_serving(spark, f"{root}/serving"), events.HOURLY_PURCHASE_COUNTS_SQL, sf)
+
+
 def test_compaction_leaves_one_file_per_day(spark, sf):
     df = archive_day_compaction(spark, sf)
     files = df.select("_metadata.file_path", "year", "month", "day").distinct().collect()
