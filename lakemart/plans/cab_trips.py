@@ -10,7 +10,7 @@ windows that follow run over the aggregated rows only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions import exact_timestamp, month_label
@@ -62,10 +62,13 @@ def company_totals(trips: DataFrame) -> DataFrame:
     return totals_by(trips, "company", "trip_total", rows="trips")
 
 
+def _leaders(trips: DataFrame, n: int) -> DataFrame:
+    return top_k(totals_by(trips, "company", "trip_total"), _revenue_order(), n, rank="rn")
+
+
 def top_companies(trips: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` companies with the largest summed trip_total, as (rn, company)."""
-    ranked = top_k(totals_by(trips, "company", "trip_total"), _revenue_order(), n, rank="rn")
-    return ranked.select(F.col("rn").cast("int"), "company").orderBy("rn")
+    return _leaders(trips, n).select(F.col("rn").cast("int"), "company").orderBy("rn")
 
 
 def top_companies_per_month(trips: DataFrame, n: int = 10) -> DataFrame:
@@ -105,6 +108,27 @@ def load_parquet_trips(
     return convert_table(spark, source_table, name)
 
 
+def report_lines(trips: DataFrame) -> DataFrame:
+    """The monthly, company and mile reports as lines ``(report, position, label, value, change)``."""
+    place = F.row_number().over(Window.orderBy(F.col("date_month").asc_nulls_last()))
+    monthly = monthly_change(trips).select(
+        F.lit("monthly_trips").alias("report"), place.alias("position"), F.col("date_month").alias("label"),
+        F.col("total").cast("double").alias("value"), F.col("dynamic").cast("bigint").alias("change"),
+    )
+    none = F.lit(None).cast("bigint")
+    leaders = _leaders(trips, 10).select(F.lit("top_companies"), F.col("rn").cast("int"), "company", "total", none)
+    shares = mile_shares(trips)
+    lines = F.array(*[F.struct(F.lit(i).alias("position"), F.lit(name).alias("label"), F.col(name).alias("value")) for i, name in enumerate(shares.columns, 1)])
+    miles = shares.select(F.inline(lines)).select(F.lit("mile_shares"), "*", none)
+    return monthly.union(leaders).union(miles)
+
+
+def run_trip_reports(spark: SparkSession, text_path: str, parquet_path: str) -> DataFrame:
+    """Load headerless trip files into the Parquet trip table, replacing its rows, and make all reports from it."""
+    declare_csv_trips(spark, text_path, name="cab_trips_text")
+    return report_lines(load_parquet_trips(spark, "cab_trips_text", parquet_path))
+
+
 # ---- jobs over a folder of tables ---------------------------------------------------------
 
 
@@ -181,5 +205,20 @@ SELECT (CAST(sum(CASE WHEN trip_miles < 5 THEN 1 ELSE 0 END) AS DOUBLE) / count(
 FROM cab_trips
 """
 
+TRIP_REPORTS_SQL = f"""
+WITH m AS ({MONTHLY_TRIP_CHANGE_SQL}),
+     t AS (SELECT company, sum(CAST(trip_total AS DOUBLE)) AS total FROM cab_trips GROUP BY company),
+     s AS ({TRIP_MILE_SHARES_SQL})
+SELECT 'monthly_trips' AS report, CAST(row_number() OVER (ORDER BY date_month ASC NULLS LAST) AS INTEGER) AS position,
+       date_month AS label, CAST(total AS DOUBLE) AS value, dynamic AS change FROM m
+UNION ALL
+SELECT 'top_companies', CAST(r.rn AS INTEGER), r.company, t.total, NULL
+FROM ({TOP_REVENUE_COMPANIES_SQL}) r JOIN t ON r.company IS NOT DISTINCT FROM t.company
+UNION ALL SELECT 'mile_shares', 1, 'trip_miles4', trip_miles4, NULL FROM s
+UNION ALL SELECT 'mile_shares', 2, 'trip_miles5_15', trip_miles5_15, NULL FROM s
+UNION ALL SELECT 'mile_shares', 3, 'trip_miles16_25', trip_miles16_25, NULL FROM s
+UNION ALL SELECT 'mile_shares', 4, 'trip_miles26_100', trip_miles26_100, NULL FROM s
+"""
+
 # The typed tables hold exactly the source rows.
 CAB_TRIPS_TABLE_SQL = "SELECT * FROM cab_trips"

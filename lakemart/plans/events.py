@@ -155,8 +155,8 @@ def _quoted_or_null(c: str) -> Column:
     return F.concat(F.lit('"'), F.coalesce(F.col(c), F.lit("null")), F.lit('"'))
 
 
-def event_messages(events: DataFrame) -> DataFrame:
-    """Keyed messages: 8-byte big-endian user id key, fixed-form JSON value, event time as record time."""
+def message_columns() -> list[Column]:
+    """Key (8-byte big-endian user id), fixed-form JSON value and record time (the event time) of an event's message."""
     value = F.concat(
         F.lit('{"event_time": "'),
         wall_text("event_time"),
@@ -172,13 +172,14 @@ def event_messages(events: DataFrame) -> DataFrame:
         F.coalesce(decimal_text("price"), F.lit("null")),
         F.lit("}"),
     )
-    return events.select(
-        F.col("partition").alias("source_partition"),
-        F.col("offset").alias("source_offset"),
-        long_to_bytes("user_id").alias("key"),
-        value.alias("value"),
-        wallclock_as_utc_instant("event_time").alias("timestamp"),
-    )
+    time = wallclock_as_utc_instant("event_time")
+    return [long_to_bytes("user_id").alias("key"), value.alias("value"), time.alias("timestamp")]
+
+
+def event_messages(events: DataFrame) -> DataFrame:
+    """Keyed messages of the events (see :func:`message_columns`) with the place of their record."""
+    source = [F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset")]
+    return events.select(*source, *message_columns())
 
 
 def last_offsets(log: DataFrame) -> DataFrame:
@@ -248,11 +249,11 @@ def archived_events(archive: DataFrame) -> DataFrame:
     return parsed.select(exact_timestamp("event_time").alias("event_time"), "event_type")
 
 
-def closed_hourly_purchases(events: DataFrame, delay_seconds: int = 10) -> DataFrame:
-    """Hourly purchase counts restricted to hours that a watermark of max(event_time) minus
-    ``delay_seconds`` has closed: what the streaming count emits when all events arrive at once.
+def purchase_hours(events: DataFrame, delay_seconds: int = 10) -> DataFrame:
+    """``(window_start, buy_cnt, closed)`` of every hour with a purchase.
 
-    One aggregation per hour over all events gives both the purchase count
+    An hour is closed when the watermark, the last event time of any type minus the delay, has
+    reached its end. One aggregation per hour over all events gives both the purchase count
     and the hour's last event time; that result (one row per hour) is saved,
     and the watermark is read from it rather than from a second scan.
     """
@@ -264,14 +265,30 @@ def closed_hourly_purchases(events: DataFrame, delay_seconds: int = 10) -> DataF
         .checkpoint(eager=True)
     )
     watermark = per_hour.select(F.max("_last") - F.make_dt_interval(secs=F.lit(delay_seconds))).scalar()
-    closed = per_hour.where(
-        (F.col("buy_cnt") > 0) & (F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= watermark)
-    )
-    return closed.select(
+    closed = F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= watermark
+    return per_hour.where(F.col("buy_cnt") > 0).select("window_start", "buy_cnt", closed.alias("closed"))
+
+
+def closed_hourly_purchases(events: DataFrame, delay_seconds: int = 10) -> DataFrame:
+    """Hourly purchase counts of the closed hours: what the streaming count emits when all events arrive at once."""
+    return purchase_hours(events, delay_seconds).where("closed").select(
         "window_start", F.hour("window_start").cast("bigint").alias("hour_of_day"), "buy_cnt"
     ).orderBy("window_start")
 
 
+def reconciled_purchases(events: DataFrame, delay_seconds: int = 10) -> DataFrame:
+    """Every hour's purchases: all of them, those that the running count serves, and those it drops as late.
+
+    The running count takes records one by one, as in :func:`late_purchases`. It serves nothing
+    (NULL) for an hour that is still open.
+    """
+    late = count_by(late_purchases(events, delay_seconds).select(F.col("window_start").alias("late_start")), "late_start", name="late")
+    hours = purchase_hours(events, delay_seconds)
+    joined = hours.join(late, hours.window_start == late.late_start, "left").withColumn("late_cnt", F.coalesce("late", F.lit(0)))
+    served = F.when(F.col("closed"), F.col("buy_cnt") - F.col("late_cnt"))
+    return joined.select("window_start", F.col("buy_cnt").alias("batch_cnt"), served.alias("speed_cnt"), "late_cnt", "closed").orderBy("window_start")
+
+
 def lowest_peaks(hourly: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` hours of day whose highest hourly purchase count is lowest, ranked from 1."""
     peaks = peak_by(hourly, "hour_of_day", "buy_cnt", "peak_buy_cnt")
@@ -411,6 +428,10 @@ def late_event_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_purchases(_events(spark, tables_dir))
 
 
+def hourly_purchase_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconciled_purchases(_events(spark, tables_dir))
+
+
 # ---- expected results as SQL (DuckDB dialect) ----------------------------------------------
 
 DECODED_EVENTS_SQL = """
@@ -481,6 +502,18 @@ WHERE h.window_start + INTERVAL 1 HOUR <= (SELECT max(event_time) FROM ({DECODED
 ORDER BY window_start
 """
 
+HOURLY_PURCHASE_RECONCILIATION_SQL = f"""
+WITH e AS (SELECT d.*, max(event_time) OVER (ORDER BY l.timestamp, partition, "offset"
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 SECOND AS watermark
+           FROM ({DECODED_EVENTS_SQL}) d JOIN shop_event_log l USING (partition, "offset")),
+     h AS (SELECT date_trunc('hour', event_time) AS window_start, count(*) AS batch_cnt,
+                  count(*) FILTER (date_trunc('hour', event_time) + INTERVAL 1 HOUR <= watermark) AS late_cnt
+           FROM e WHERE event_type = 'PURCHASE' GROUP BY 1),
+     c AS (SELECT *, window_start + INTERVAL 1 HOUR <= (SELECT max(event_time) FROM e) - INTERVAL 10 SECOND AS closed FROM h)
+SELECT window_start, batch_cnt, CASE WHEN closed THEN batch_cnt - late_cnt END AS speed_cnt, late_cnt, closed
+FROM c ORDER BY window_start
+"""
+
 HOURLY_PEAK_LOWEST_SQL = f"""
 WITH p AS (SELECT hour_of_day, max(buy_cnt) AS peak_buy_cnt FROM ({HOURLY_PURCHASE_COUNTS_SQL}) GROUP BY 1),
      r AS (SELECT CAST(row_number() OVER (ORDER BY peak_buy_cnt, hour_of_day) AS INTEGER) AS rank, hour_of_day, peak_buy_cnt FROM p)

@@ -22,19 +22,13 @@ def json_messages(df: DataFrame, fields: Sequence[tuple[str, str]]) -> DataFrame
     return df.select(doc.alias("key"), doc.alias("value"))
 
 
-def write_topic(
-    messages: DataFrame,
-    path: str,
-    topic: str,
-    partitions: int = 1,
-    mode: str = "append",
-) -> None:
-    """Append messages (``key``, ``value`` and optional ``timestamp``) to an envelope folder.
+def numbered_messages(messages: DataFrame, path: str, topic: str, partitions: int = 1, append: bool = True) -> DataFrame:
+    """Messages (``key``, ``value`` and optional ``timestamp``) with all columns of the envelope.
 
     The partition is chosen by hashing the key (keyless messages by the
-    value). Offsets go on from the highest one stored in each partition (from
-    0 in a new folder) and are counted in a distributed way, so a hot
-    partition is never numbered by one task. One writer at a time.
+    value). Offsets follow the order of the rows. They go on from the highest one stored in each partition of
+    the folder ``path`` (from 0 in a new folder) and are counted in a distributed way, so a hot
+    partition is never numbered by one task.
     """
     key = F.col("key").cast("binary")
     value = F.col("value").cast("binary")
@@ -43,12 +37,23 @@ def write_topic(
     staged = messages.select(key.alias("key"), value.alias("value"), F.lit(topic).alias("topic"),
                              spread.alias("partition"), ts.alias("timestamp"))
     numbered = sequence_numbers(staged, ["topic", "partition"], "offset")
-    if mode == "append" and path_exists(messages.sparkSession, path):
+    if append and path_exists(messages.sparkSession, path):
         stored = messages.sparkSession.read.schema("topic string, partition int, offset bigint").parquet(path)
         last = stored.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_next"))
         numbered = numbered.join(last, ["topic", "partition"], "left")
         numbered = numbered.withColumn("offset", F.col("offset") + F.coalesce("_next", F.lit(0)))
-    numbered.select("key", "value", "topic", "partition", "offset", "timestamp").write.mode(mode).parquet(path)
+    return numbered.select("key", "value", "topic", "partition", "offset", "timestamp")
+
+
+def write_topic(
+    messages: DataFrame,
+    path: str,
+    topic: str,
+    partitions: int = 1,
+    mode: str = "append",
+) -> None:
+    """Append messages to an envelope folder, numbered by :func:`numbered_messages`. One writer at a time."""
+    numbered_messages(messages, path, topic, partitions, mode == "append").write.mode(mode).parquet(path)
 
 
 def write_envelope(records: DataFrame, path: str, mode: str = "append") -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from lakemart.session import file_system, path_exists
 
 
-def write_once(batch: DataFrame, batch_id: int, target: str, by: Sequence[str] = ()) -> None:
+def write_once(batch: DataFrame, batch_id: int | str, target: str, by: Sequence[str] = ()) -> None:
     """Add a micro-batch to the Parquet folder ``target`` exactly once, however often it is replayed.
 
     The batch is first written to a folder of its own below ``target/_staging``, which readers

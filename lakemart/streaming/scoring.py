@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakemart.plans.flowers import decode_feature_lines, predict, scored_messages, trained_model, unscorable
-from lakemart.session import work_dir
-from lakemart.sinks.topics import write_topic_stream
+from lakemart.session import path_exists, work_dir
+from lakemart.sinks.topics import numbered_messages, write_topic_stream
 from lakemart.sources.topics import read_topic, read_topic_stream
+from lakemart.streaming.progress import write_once
 
 FEED_FILE = "flower_feed.parquet"
 ONCE = {"availableNow": True}
@@ -46,6 +47,32 @@ def start_scoring(
     return scores, rejects
 
 
+def start_predictions(
+    log_stream: DataFrame,
+    model_path: str,
+    topic_path: str,
+    checkpoint: str,
+    topic: str = "prediction",
+    partitions: int = 4,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Score a feature stream with a model saved earlier, into a topic whose offsets have no gaps.
+
+    Each micro-batch is numbered after what the topic holds and stored exactly once, also when
+    it is replayed after a stop. Records that cannot be scored are left out.
+    """
+    if not path_exists(log_stream.sparkSession, model_path):
+        raise FileNotFoundError(f"there is no saved model at {model_path}")
+    model = PipelineModel.load(model_path)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        messages = scored_messages(predict(model, decode_feature_lines(batch))).select("key", "value")
+        write_once(numbered_messages(messages, topic_path, topic, partitions), batch_id, topic_path)
+
+    writer = log_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or ONCE)).start()
+
+
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return read_topic(spark, path).select(F.col("key").cast("string"), F.col("value").cast("string"))
 
@@ -84,3 +111,14 @@ def flower_stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flower_train_and_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_and_score(spark, tables_dir, train=True)
+
+
+def prediction_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the feed into the topic ``prediction`` with a saved model, and read the topic as its consumers do."""
+    root = work_dir(spark, "prediction-topic")
+    trained_model(spark, tables_dir, f"{root}/model")
+    feed = read_topic_stream(spark, tables_dir, FEED_FILE)
+    start_predictions(feed, f"{root}/model", f"{root}/topic", f"{root}/checkpoint").awaitTermination()
+    sent = read_topic(spark, f"{root}/topic")
+    text = [F.col(name).cast("string").alias(name) for name in ("key", "value")]
+    return sent.select("topic", "partition", "offset", *text, "timestamp")

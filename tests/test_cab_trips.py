@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lakemart.plans import cab_trips
+from lakemart.session import load_table
 from tests.oracle import assert_same_rows
 
 QUERIES = [
@@ -56,3 +57,9 @@ def test_top_companies_ties_and_nulls(spark):
     assert [r[0] for r in top] == list(range(1, 11))
     # ties at 11.0 put the NULL company first; 'c10 ' with a trailing space is its own company
     assert [r[1] for r in top[:5]] == [None, "c11", "c10", "c10 ", "c09"]
+
+
+@pytest.mark.parametrize("tables", ["sf", "odd"])
+def test_report_lines(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    assert_same_rows(cab_trips.report_lines(load_table(spark, folder, "cab_trips")), cab_trips.TRIP_REPORTS_SQL, folder)

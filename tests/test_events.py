@@ -23,6 +23,7 @@ QUERIES = [
     "daily_event_counts_from_archive",
     "hourly_purchase_counts_from_archive",
     "hourly_peak_lowest",
+    "hourly_purchase_reconciliation",
 ]
 
 
