@@ -9,6 +9,7 @@ streams, and only valid records are scored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -16,6 +17,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,6 +97,31 @@ def train_and_save(spark: SparkSession, train_table: DataFrame, model_path: str,
     return report
 
 
+def select_depth(
+    spark: SparkSession, train_table: DataFrame, model_path: str, depths: Sequence[int] = (1, 3, 5), folds: int = 5, key: str = "sample_id"
+) -> DataFrame:
+    """Choose the depth of the tree by cross-validation on the training rows, and save the best model (overwriting).
+
+    Folds come from a hash of ``key``, so a rerun gives the same. Of equally good depths the
+    smallest is chosen. Returns a row per depth: its accuracy over the folds, whether it was
+    chosen, and then the accuracy on the test rows of the model fitted on all training rows.
+    """
+    depths = sorted(depths)
+    train, test = split_by_key(train_table, key)
+    train = train.select(*FEATURES, "label", F.pmod(F.xxhash64(key, F.lit("fold")), F.lit(folds)).cast("int").alias("fold")).cache()
+    pipeline = classifier_pipeline()
+    grid = ParamGridBuilder().addGrid(pipeline.getStages()[-1].maxDepth, depths).build()
+    evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
+    validator = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, foldCol="fold", parallelism=len(depths))
+    found = validator.fit(train)
+    train.unpersist()
+    found.bestModel.write().overwrite().save(model_path)
+    best = found.bestModel.stages[-1].getMaxDepth()
+    tested = accuracy(found.bestModel, test)
+    rows = [(depth, float(mean), depth == best, tested if depth == best else None) for depth, mean in zip(depths, found.avgMetrics)]
+    return spark.createDataFrame(rows, "max_depth int, cv_accuracy double, chosen boolean, test_accuracy double")
+
+
 def predict(model: PipelineModel, decoded: DataFrame) -> DataFrame:
     """Class index and species name of every valid decoded record."""
     scored = model.transform(decoded.where("valid"))
@@ -123,6 +150,10 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int = 4) -> DataFr
 # ---- jobs over a folder of tables ---------------------------------------------------------
 
 
+def flower_model_selection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return select_depth(spark, load_table(spark, tables_dir, "flower_train"), work_dir(spark, "selected-flower-model"))
+
+
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topic(spark, f"{tables_dir.rstrip('/')}/flower_feed.parquet")
 

@@ -135,3 +135,18 @@ def test_scoring_with_an_earlier_model(spark, sf):
     assert stored == positions
     tail = partition_tail(read_topic(spark, f"{root}/out"), 2).collect()
     assert tail and all(r.value == positions[r.partition, r.offset] for r in tail)
+
+
+def test_depth_selection_saves_the_best_model(spark, data_root):
+    train = load_table(spark, f"{data_root}/sf0.1", "flower_train")
+    path = work_dir(spark, "selected")
+    rows = [tuple(r) for r in flowers.select_depth(spark, train, path).collect()]
+    assert [r[0] for r in rows] == [1, 3, 5]
+    assert rows[0][1] < 0.75 and min(rows[1][1], rows[2][1]) >= 0.9
+    best = max(rows, key=lambda r: (r[1], -r[0]))
+    assert [r[2] for r in rows] == [r is best for r in rows]
+    model = PipelineModel.load(path)
+    assert model.stages[-1].getMaxDepth() == best[0]
+    assert best[3] == flowers.accuracy(model, flowers.split_by_key(train, "sample_id")[1]) >= 0.9
+    assert [r[3] for r in rows if r is not best] == [None, None]
+    assert [tuple(r) for r in flowers.select_depth(spark, train, path).collect()] == rows
