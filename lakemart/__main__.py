@@ -16,7 +16,7 @@ JOBS = {
     **{n: "lakemart.plans.taxi" for n in (
         "borough_popularity", "pickup_time_popularity", "borough_distance_distribution",
         "zone_distance_distribution", "unmatched_dropoff_trips", "zone_table_validation",
-        "pickup_time_text_export", "distribution_mart_db_roundtrip")},
+        "pickup_time_text_export", "distribution_mart_db_roundtrip", "borough_trip_flows")},
     **{n: "lakemart.plans.cab_trips" for n in (
         "monthly_trip_change", "monthly_trip_change_by_company", "company_revenue_totals",
         "top_revenue_companies", "top_revenue_companies_per_month", "trip_mile_shares")},
@@ -25,15 +25,17 @@ JOBS = {
         "event_log_decode", "event_quarantine_records", "event_archive_records", "event_messages_publish",
         "topic_last_offsets", "topic_partition_tail", "purchase_price_distribution_by_country",
         "daily_event_counts_from_archive", "hourly_purchase_counts_from_archive", "hourly_peak_lowest",
-        "hourly_purchase_peaks",
+        "hourly_purchase_peaks", "hourly_purchase_reconciliation",
         "late_event_drops")},
+    **{n: "lakemart.plans.shoppers" for n in ("user_sessions", "category_purchase_funnel")},
+    **{n: "lakemart.streaming.archives" for n in ("archive_day_deduplication", "event_archive_replay")},
     **{n: "lakemart.streaming.jobs" for n in (
         "event_day_archive_stream", "hourly_purchase_counts", "event_dual_layer_job",
         "archive_day_compaction", "event_sequence_file_export")},
     **{n: "lakemart.plans.flowers" for n in (
         "flower_model_training", "flower_feed_decode", "flower_feed_quarantine", "flower_batch_scoring",
-        "flower_feature_lines")},
-    **{n: "lakemart.streaming.scoring" for n in ("flower_stream_scoring", "flower_train_and_score_job")},
+        "flower_feature_lines", "flower_model_selection_job")},
+    **{n: "lakemart.streaming.scoring" for n in ("flower_stream_scoring", "flower_train_and_score_job", "prediction_topic_job")},
 }
 
 
