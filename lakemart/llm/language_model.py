@@ -3,13 +3,15 @@
 The network is a gated recurrent unit. Its output is factored: first the class of the next
 word, then the word within the class. Classes hold the most frequent words; all others share
 a last class, in which words have their share of the corpus counts. It learns by truncated
-backpropagation, and scores a document in one go, since the state is carried from window to
-window. Word counts cover the whole training corpus: frequent words are looked up in the
-tasks, rare ones are joined.
+backpropagation from every training document in full: tasks learn side by side, and after each
+pass their networks are averaged. It scores a document in one go, since the state is carried
+from window to window. Word counts cover the whole training corpus: frequent words are looked
+up in the tasks, rare ones are joined.
 """
 
 from __future__ import annotations
 
+import copy
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,8 +29,10 @@ from lakemart.session import work_dir
 UNITS, CLASSES, MEMBERS = 32, 48, 64
 #: Most frequent words that every task knows the counts of, and the longest of them in bytes.
 KNOWN, KNOWN_BYTES = 200_000, 40
-#: Training documents that the network's weights are fitted on at most, and the longest of them.
-FIT_ROWS, FIT_CHARS = 2_000, 12_000
+#: Tokens that make a task of their own worthwhile: a mean of barely trained networks knows little.
+TASK_TOKENS = 1_000_000
+#: Pieces that a network is cut into, so that networks are averaged in many tasks.
+PIECES = 32
 #: Distinct words that a task counts before it hands them on.
 HELD = 300_000
 #: Bytes of text scored at a time, and tokens whose probabilities are computed at a time.
@@ -199,22 +203,29 @@ class RecurrentModel:
         self.squares[name][at] += slope**2
         self.values[name][at] -= rate * slope / np.sqrt(self.squares[name][at])
 
-    def fit(self, docs: list[np.ndarray], first: int, epochs: int = 2, lanes: int = 128, window: int = 20, rate: float = 0.1, seed: int = 5) -> RecurrentModel:
+    def read(self, docs: list[np.ndarray], first: int, random: np.random.Generator, lanes: int = 128, window: int = 20, rate: float = 0.1) -> None:
         """Learn from whole documents, laid end to end in lanes; a document starts with an empty state."""
-        random = np.random.default_rng(seed)
-        for _ in range(epochs if docs else 0):
-            order = [docs[i] for i in random.permutation(len(docs))]
-            after = np.concatenate(order)
-            begins = np.zeros(len(after), bool)
-            begins[np.cumsum([0, *map(len, order[:-1])])] = True
-            before = np.where(begins, first, np.r_[first, after[:-1]])
-            size = -(-len(after) // (lanes * window)) * window  # steps of a lane; the rest begins anew
-            cut = lambda x: np.resize(x, lanes * size).reshape(lanes, size).T
-            before, after, begins = cut(before), cut(after), cut(begins)
-            state = np.zeros((lanes, UNITS), np.float32)
-            for t in range(0, size, window):
-                state = self.learn(before[t : t + window], after[t : t + window], begins[t : t + window], state, rate)
-        return self
+        order = [docs[i] for i in random.permutation(len(docs))]
+        after = np.concatenate(order)
+        begins = np.zeros(len(after), bool)
+        begins[np.cumsum([0, *map(len, order[:-1])])] = True
+        before = np.where(begins, first, np.r_[first, after[:-1]])
+        size = -(-len(after) // (lanes * window)) * window  # steps of a lane; the rest begins anew
+        cut = lambda x: np.resize(x, lanes * size).reshape(lanes, size).T
+        before, after, begins = cut(before), cut(after), cut(begins)
+        state = np.zeros((lanes, UNITS), np.float32)
+        for t in range(0, size, window):
+            state = self.learn(before[t : t + window], after[t : t + window], begins[t : t + window], state, rate)
+
+    def flat(self) -> np.ndarray:
+        """All weights and their sums of squared slopes in one row."""
+        return np.concatenate([x.ravel() for part in (self.values, self.squares) for x in part.values()])
+
+    def load(self, flat: np.ndarray) -> None:
+        """Take over what :meth:`flat` gave."""
+        for part in (self.values, self.squares):
+            for name, x in part.items():
+                part[name], flat = flat[: x.size].reshape(x.shape).astype(np.float32), flat[x.size :]
 
 
 def numbered(text: str | None, numbers: dict[bytes, int], other: int) -> tuple[np.ndarray, list[bytes]]:
@@ -229,20 +240,60 @@ def _numbers(words: bytes) -> dict[bytes, int]:
     return {w: i for i, w in enumerate(words.split(b" "))}
 
 
-def fit(docs: DataFrame, counts: DataFrame, key: str = "doc_id", text: str = "text", rows: int = FIT_ROWS, chars: int = FIT_CHARS) -> tuple[Vocabulary, RecurrentModel]:
-    """Vocabulary of the whole corpus, and a network fitted on at most ``rows`` of its documents.
+def mean_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of one piece of many networks, weighted by the tokens that each learned from."""
+    total, tokens = 0.0, 0
+    for batch in batches:
+        for piece, n, weights in zip(*(column.to_pylist() for column in batch.columns)):
+            total, tokens = total + n * np.frombuffer(weights, np.float32).astype(np.float64), tokens + n
+    mean = (total / tokens).astype(np.float32).tobytes()
+    yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([tokens], pa.int64()), pa.array([mean], pa.binary())], PIECE_NAMES)
+
+
+PIECE, PIECE_NAMES = "piece int, tokens bigint, weights binary", ["piece", "tokens", "weights"]
+
 
-    ``counts`` is the stored result of :func:`count_words`. The documents are those with the
-    smallest hashes of their keys.
+def learn_pass(texts: DataFrame, words: list[bytes], model: RecurrentModel, seed: int) -> int:
+    """Let ``model`` learn once from every text of a one-column table; returns the number of tokens read.
+
+    Each task starts from the same network and learns from all its texts, one part after the
+    other. The model becomes the mean of the tasks' networks.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((words, model))
+
+    def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, start = shared.value
+        numbers, other = {w: i for i, w in enumerate(known)}, RecurrentModel.OTHER
+        network, random, tokens = copy.deepcopy(start), np.random.default_rng(seed), 0
+        for some in parts((batch.column(0) for batch in batches), PART):
+            docs = [numbered(x, numbers, other)[0] for x in some]
+            network.read(docs, numbers.get(END, other), random)
+            tokens += sum(map(len, docs))
+        if tokens:
+            cut = [x.tobytes() for x in np.array_split(network.flat(), PIECES)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(PIECES), pa.int32()), pa.array([tokens] * PIECES, pa.int64()), pa.array(cut, pa.binary())], PIECE_NAMES)
+
+    means = texts.mapInArrow(over, PIECE).groupBy("piece").applyInArrow(mean_piece, PIECE).collect()
+    shared.unpersist()
+    if means:
+        model.load(np.concatenate([np.frombuffer(r.weights, np.float32) for r in sorted(means)]))
+    return means[0].tokens if means else 0
+
+
+def fit(docs: DataFrame, counts: DataFrame, text: str = "text", epochs: int = 2, seed: int = 5) -> tuple[Vocabulary, RecurrentModel]:
+    """Vocabulary of the whole corpus, and a network that learned from all its documents ``epochs`` times.
+
+    ``counts`` is the stored result of :func:`count_words`. There are as many tasks as cores, or
+    fewer on a small corpus; the weights depend on their number.
     """
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = sorted(((-r.n, r.word.encode()) for r in most_frequent(counts, KNOWN).collect()))
     vocabulary = Vocabulary([w for _, w in frequent], [-n for n, _ in frequent], *total)
-    picked = docs.select(F.col(key).alias("picked")).orderBy(F.xxhash64("picked"), "picked").limit(rows)
-    sample = docs.join(F.broadcast(picked), F.col(key) == F.col("picked")).where(F.length(text) <= chars).orderBy(F.xxhash64("picked"), "picked")
-    numbers, other = vocabulary.numbers, RecurrentModel.OTHER
-    learned = [np.minimum(numbered(r[0], numbers, other)[0], other) for r in sample.select(text).collect()]
-    return vocabulary, RecurrentModel(vocabulary.counts).fit(learned, min(numbers.get(END, other), other))
+    model = RecurrentModel(vocabulary.counts)
+    tasks = min(docs.sparkSession.sparkContext.defaultParallelism, 1 + vocabulary.total // TASK_TOKENS)
+    for epoch in range(epochs):
+        learn_pass(docs.select(text).coalesce(tasks), vocabulary.words[: vocabulary.inner], model, seed + epoch)
+    return vocabulary, model
 
 
 SCORES = "struct<n_tokens: bigint, n_known: bigint, count_log: double, model_log: double, rare: array<string>>"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import os
 import random
 import re
@@ -118,6 +119,19 @@ def test_language_model_beats_word_counts_where_it_never_learned(spark, sf):
     assert row.base_score == pytest.approx(base)
 
 
+def test_language_model_learns_from_every_document(spark):
+    # Made-up texts: a pair of words that only stands in one long document among 3,000 short ones.
+    rows = [(i, "so it goes on") for i in range(3_000)] + [(3_000, "left right " * 20_000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4).cache()
+    counts = language_model.count_words(docs).cache()
+    vocabulary, model = language_model.fit(docs, counts)
+    seen = language_model.learn_pass(docs.select("text"), vocabulary.words, copy.deepcopy(model), 1)
+    assert seen == vocabulary.total == 3_000 * 5 + 40_001
+    tests = spark.createDataFrame([(0, "left right " * 20), (1, "left left right right " * 10)], docs.schema)
+    scores = {r.doc_id: r.score for r in language_model.score(tests, counts, vocabulary, model).collect()}
+    assert scores[0] > scores[1] + 10
+
+
 def test_fingerprints_stay_alike_under_few_edits():
     draw = random.Random(6)
     text = " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(400))
