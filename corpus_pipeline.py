@@ -7,7 +7,7 @@ stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.llm import byte_pairs, line_labels, mixing, private_data, simhash
@@ -22,13 +22,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, radius=3)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first_id")).distinct()
-    found = docs.join(first, F.col("doc_id") == F.col("first_id"))
-    # A row that is there twice is a duplicate as well.
-    again = F.row_number().over(Window.partitionBy("doc_id").orderBy("first_id"))
-    return found.withColumn("row_of_id", again).where("row_of_id = 1").select(*docs.columns)
+    """Keep the document with the smallest id of every group of near duplicates.
+
+    Rows are told apart by a stored number, since ids may be null or stand for several texts.
+    A null id comes last.
+    """
+    path = work_dir(spark, "numbered")
+    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    stored = spark.read.parquet(path)
+    groups = simhash.near_duplicates(stored, shingle=3, radius=3, key="row").select(F.col("row").alias("member"), "component_id")
+    named = groups.join(stored.select("row", "doc_id"), F.col("member") == F.col("row"))
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
+    return stored.join(first.select(F.col("first.row").alias("first_row")), F.col("row") == F.col("first_row")).select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,9 +42,14 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take every document as often as the target weights of the sources ask for, up to twice."""
-    taken = mixing.mix(docs).where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies").dropDuplicates(["taken_id"])
-    found = docs.join(taken, F.col("doc_id") == F.col("taken_id"))
+    """Take every document as often as the target weights of the sources ask for, up to twice.
+
+    Documents are drawn by a digest of id, source and text, which is never null and the same in reruns.
+    """
+    digest = F.sha2(F.to_json(F.struct("doc_id", "source", F.sha2("text", 256).alias("text"))), 256)
+    keyed = docs.withColumn("digest", digest)
+    taken = mixing.mix(keyed, key="digest").where("copies > 0").select(F.col("digest").alias("taken_digest"), "copies").dropDuplicates(["taken_digest"])
+    found = keyed.join(taken, F.col("digest") == F.col("taken_digest"))
     return found.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
 
 

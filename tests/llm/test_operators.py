@@ -14,6 +14,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lakemart.llm import bit_slices, byte_pairs, fingerprints, language_model, languages, line_labels, mixing, private_data, quality, queries, sequences, simhash, url_filter
 from lakemart.llm.components import connected_components
 from lakemart.llm.text import lower_words
@@ -167,6 +168,17 @@ def test_mix_meets_its_targets(odd_docs):
     assert sorted(zip(mixed.doc_id, mixed.taken)) == sorted(zip(again.doc_id, again.taken))
 
 
+def test_corpus_stages_keep_documents_without_or_with_shared_ids(spark):
+    draw = random.Random(6)
+    texts = [" ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(80)) for _ in range(12)]
+    rows = [(None if i < 6 else 7, x, "en", "s", len(x)) for i, x in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, rows[0], rows[7]], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "").cache()
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+    mixed = corpus_pipeline.mix_sources(spark, kept, "").collect()
+    assert {r.text for r in mixed} == set(texts) and len(mixed) == 18
+
+
 def test_personal_data_spans_equal_the_plain_patterns(spark):
     # Made-up personal data, glued together at random.
     pieces = ["a@b.c", "_x@y.z", "@", "1.2.3.4", ".5", "999.1.1.1", "4111 1111 1111 1111", " ", "+1 (017) 555-7713", "+", "é", "😀", "12", "x@y", "\n"]
