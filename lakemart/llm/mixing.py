@@ -18,8 +18,8 @@ from lakemart.session import work_dir
 WEIGHTS = (5, 2, 1)
 #: Size of the mix, and the most that it takes of a source, as multiples of what there is.
 TOTAL, MOST = 1.5, 2.0
-#: Ranges that a source's keys are divided into.
-BLOCKS = 4096
+#: Ranges of a source's keys for every factor of e between them.
+BLOCKS = 1500
 
 
 def word_count(text: Column) -> Column:
@@ -32,6 +32,15 @@ def prose_weight(text: Column, size: Column) -> Column:
     return F.greatest(F.lit(0.2), 1 / (1 + F.abs(F.length(text) / F.greatest(size, F.lit(1)) - 6.5) / 4))
 
 
+def block_of(draw: Column) -> Column:
+    """The range that a key lies in, in the order of the keys.
+
+    Ranges are even in the logarithm of the key. A quality weight only shifts that, so whatever
+    the weights are, no range is expected to hold more than 1 / (e * BLOCKS) of a source's rows.
+    """
+    return F.floor(BLOCKS * F.log(F.greatest(draw, F.lit(1e-300))))
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = TOTAL, most: float = MOST) -> DataFrame:
     """Add ``target`` to ``(source, source_size)``, one row per source.
 
@@ -68,7 +77,7 @@ def mix(
     chance = (F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 11) + 0.5) / float(1 << 53)
     draw = -F.log(chance) / F.coalesce("given", prose_weight(F.col("text"), F.col("size")), F.lit(1.0))
     sized.select("key", "source", "size", draw.alias("draw")).write.parquet(path)
-    drawn = spark.read.parquet(path).withColumn("block", F.floor(BLOCKS * (1 - F.exp(-F.col("draw")))))
+    drawn = spark.read.parquet(path).withColumn("block", block_of(F.col("draw")))
 
     blocks = drawn.groupBy("source", "block").agg(F.sum("size").alias("block_size"))
     before = F.coalesce(F.sum("block_size").over(Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

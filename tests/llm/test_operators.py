@@ -168,6 +168,12 @@ def test_mix_meets_its_targets(odd_docs):
     assert sorted(zip(mixed.doc_id, mixed.taken)) == sorted(zip(again.doc_id, again.taken))
 
 
+def test_no_block_of_a_source_is_large_at_any_weight(spark):
+    for weight in (1.0, 0.2, 0.001):
+        draws = spark.range(20_000).select((-F.log((F.col("id") + 0.5) / 20_000) / weight).alias("draw"))
+        assert draws.groupBy(mixing.block_of(F.col("draw"))).count().agg(F.max("count")).first()[0] < 20
+
+
 def test_corpus_stages_keep_documents_without_or_with_shared_ids(spark):
     draw = random.Random(6)
     texts = [" ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(80)) for _ in range(12)]
