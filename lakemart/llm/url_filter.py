@@ -27,9 +27,9 @@ ads-server ad-track track-clicks popup-ads banner-ads spam-links link-farm seo-f
 #: And of news, schools, authorities, clubs and people with ordinary names.
 ALLOWED = """
 morning-herald riverton anders library openbook tribune university museum northfield weather-station kitchen marlen theater
-health-institute journal gardening bookstore travel-guide council thornton tionderen rethander serenth thinoral archive
-project gazette parliament chemistry history-society hathering onlyresh photography law-review reading farmers-market
-bleston ingerth ounder therston thanning eastwood orchestra philharmonic observatory botanic carpenter newsroom radio
+health-institute journal gardening bookstore travel-guide council thornton westbrook alexander serena theodore archive
+project gazette parliament chemistry history-society hathaway stanford photography law-review reading farmers-market
+preston ingrid saunders winston manning eastwood orchestra philharmonic observatory botanic carpenter newsroom radio
 brewster hollander winterthur montaigne sevilla hamburg lisbon anthropology linguistics tischler boulanger
 """.split()
 #: What comes before a name, and after it: alike for both labels, so that only names tell them apart.

@@ -224,6 +224,15 @@ def test_url_verdicts(spark):
     assert {(r.host, r.path) for r in judged[6:8]} == {("", "")}
 
 
+def test_url_classifier_on_hosts_it_never_saw(spark):
+    # Invented hosts; none is in the training table.
+    hosts = {"block": ["poker-casino", "cheap-viagra", "payday-cash", "porn-videos", "spam-clicks"], "allow": ["evening-tribune", "city-library", "county-museum", "anderson", "gardening-society"]}
+    assert not {x for some in hosts.values() for x in some} & {*url_filter.BLOCKED, *url_filter.ALLOWED}
+    pages = spark.createDataFrame([(f"http://www.{x}.test/en/12", label) for label, some in hosts.items() for x in some], "url string, label string")
+    judged = url_filter.judge(pages, url_filter.fit(url_filter.labelled_urls(spark))).collect()
+    assert [r.url for r in judged if r.verdict != r.label] == []
+
+
 @pytest.mark.parametrize("which", ["odd_docs", "no_docs"])
 def test_operators_take_odd_and_empty_tables(which, labels, request):
     docs = request.getfixturevalue(which)
