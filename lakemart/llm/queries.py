@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.llm import byte_pairs, fingerprints, language_model, languages, line_labels, mixing, private_data, quality, simhash, url_filter
+from lakemart.llm import (
+    byte_pairs, fill_in_middle, fingerprints, language_model, languages, line_labels, minhash, mixing, private_data, quality, simhash,
+    spellings, url_filter,
+)
 from lakemart.llm.text import checksum_is
 from lakemart.session import load_table, work_dir
 
@@ -116,3 +119,23 @@ def fingerprints_under_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
         fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
         fingerprints.bands(F.col("fingerprint")).alias("bands"),
     )
+
+
+def texts_with_missing_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for learning to fill in its middle, with digests of the output and of the text restored from it."""
+    made = fill_in_middle.rearrange(load_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    made = made.select("doc_id", "rearranged.*")
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def documents_sharing_word_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their word pairs, and the one of each group that stays."""
+    found = minhash.near_duplicates(load_table(spark, tables_dir, "documents"), shingle=2, alike=80)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequent words of all documents, some of them damaged on purpose, with their common forms."""
+    return spellings.variants(spellings.count_words(load_table(spark, tables_dir, "documents"), damage=199))
