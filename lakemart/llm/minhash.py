@@ -84,29 +84,36 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-SKETCH = "struct<size: bigint, digest: binary, marks: binary, bands: array<bigint>, shingles: binary>"
+SKETCH = "struct<size: bigint, digest: binary, marks: binary, bands: array<bigint>>"
 
 
 def sketches(docs: DataFrame, shingle: int, text: str = "text", to: str = "sketch") -> DataFrame:
-    """Add size, digest, signature (a byte a slot), band keys and shingle hashes of every whole text."""
+    """Add size, digest, signature (a byte a slot) and band keys of every whole text's set of shingles."""
 
     def apply(texts: list[str | None]) -> pa.Array:
         sets = [shingle_set(x, shingle) for x in texts]
         signature = signatures(sets)
         keys = band_keys(signature)
-        packed = [s.tobytes() for s in sets]
         columns = [
             pa.array([len(s) for s in sets], pa.int64()),
-            pa.array(map(xxh3_128_digest, packed), pa.binary()),
+            pa.array([xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
             pa.array([row.tobytes() for row in signature.astype(np.uint8)], pa.binary()),
             pa.ListArray.from_arrays(pa.array(range(0, keys.size + 1, BANDS), pa.int32()), pa.array(keys.ravel())),
-            pa.array(packed, pa.binary()),
         ]
-        return pa.StructArray.from_arrays(columns, ["size", "digest", "marks", "bands", "shingles"])
+        return pa.StructArray.from_arrays(columns, ["size", "digest", "marks", "bands"])
 
     return docs.withColumn(to, text_udf(lambda: apply, SKETCH)(F.col(text)))
 
 
+def shingle_sets(docs: DataFrame, shingle: int, text: str = "text", to: str = "shingles") -> DataFrame:
+    """Add the shingle hashes of every whole text, packed as 64-bit integers."""
+
+    def apply(texts: list[str | None]) -> pa.Array:
+        return pa.array([shingle_set(x, shingle).tobytes() for x in texts], pa.binary())
+
+    return docs.withColumn(to, text_udf(lambda: apply, "binary")(F.col(text)))
+
+
 def forest(sizes: np.ndarray, marks: np.ndarray, part: np.ndarray | None, alike: int, same: Callable[[int, int], bool] | None) -> list[tuple[int, int]]:
     """Links that connect all rows which chains of alike rows connect; none between connected ones.
 
@@ -155,22 +162,33 @@ def _linked(alike: int, whole: bool):
     return over
 
 
-def near_links(sets: DataFrame, alike: int = 80, bucket_sets: int = BUCKET_SETS, cluster_sets: int = CLUSTER_SETS) -> DataFrame:
-    """Links ``(a, b)`` that connect all distinct sets with at least ``alike`` percent of their shingles in common.
+def _meeting(dealt_rows: DataFrame, sets: DataFrame, alike: int, columns: list[str]) -> DataFrame:
+    """Links between the dealt rows, which get ``columns`` of their set from the stored table ``sets``."""
+    bucket = F.xxhash64("group", "low", "high").alias("bucket")
+    rows = dealt_rows.select(bucket, (F.col("low") != F.col("high")).alias("apart"), "id", "part")
+    placed = rows.join(sets.select(F.col("id").alias("own"), *columns), F.col("id") == F.col("own")).drop("own")
+    return placed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_linked(alike, "shingles" in columns), "a bigint, b bigint")
 
-    ``sets`` is a stored table with a distinct ``id`` a row and the members of a sketch. The links span each
-    component, not each pair of it.
-    """
-    met = F.xxhash64("group", "low", "high").alias("bucket"), (F.col("low") != F.col("high")).alias("apart")
 
-    def links(rows: DataFrame, columns: list[str]) -> DataFrame:
-        placed = rows.select(*met, "id", "part").join(sets.select(F.col("id").alias("own"), *columns), F.col("id") == F.col("own")).drop("own")
-        return placed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_linked(alike, "shingles" in columns), "a bigint, b bigint")
+def clusters(sets: DataFrame, alike: int = 80, bucket_sets: int = BUCKET_SETS) -> DataFrame:
+    """``(id, size, group)`` of all sets that may have ``alike`` percent of their shingles in common with another.
 
+    ``sets`` is a stored table with a distinct ``id`` a row and the members of a sketch. Sets that are
+    alike are in one group.
+    """
     banded = sets.select("id", F.explode("bands").alias("group"))
-    maybe = connected_components(links(dealt(banded, "group", F.col("id"), bucket_sets), ["size", "marks"]))
-    clusters = maybe.join(sets.select("id", "size"), F.col("node") == F.col("id")).select("id", "size", F.col("component").alias("group"))
-    return links(dealt(clusters, "group", F.col("id"), cluster_sets, F.col("size"), CLUSTER_SHINGLES), ["size", "marks", "shingles"])
+    maybe = connected_components(_meeting(dealt(banded, "group", F.col("id"), bucket_sets), sets, alike, ["size", "marks"]))
+    return maybe.join(sets.select("id", "size"), F.col("node") == F.col("id")).select("id", "size", F.col("component").alias("group"))
+
+
+def near_links(members: DataFrame, alike: int = 80, cluster_sets: int = CLUSTER_SETS) -> DataFrame:
+    """Links ``(a, b)`` that connect all sets of a group with at least ``alike`` percent of their shingles in common.
+
+    ``members`` is a stored table ``(id, group, size, marks, shingles)``. The links span each
+    component, not each pair of it.
+    """
+    placed = dealt(members.select("id", "group", "size"), "group", F.col("id"), cluster_sets, F.col("size"), CLUSTER_SHINGLES)
+    return _meeting(placed, members, alike, ["size", "marks", "shingles"])
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, alike: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -180,16 +198,29 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, alike: int = 80, key: str
     either of them has. Components are named by their smallest key. A text of fewer words than a
     shingle is one shingle; without words (or null) it is linked with nothing. Keys are
     integers; rows with the same key stay apart, and a component whose keys are all null has a null name.
+
+    Only signatures are stored for all documents. Whole sets are made again, from one text
+    each, for those that a signature links with others.
     """
     spark = docs.sparkSession
     path = work_dir(spark, "minhash")
-    sketches(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), shingle).select("key", "sketch.*").write.parquet(f"{path}/sketches")
-    found = spark.read.parquet(f"{path}/sketches")
-    values = [F.first(c).alias(c) for c in ("size", "marks", "bands", "shingles")]
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    texts = docs.select(F.col(key).alias("key"), F.unhex(F.md5(F.col(text).cast("binary"))).alias("source"), F.col(text).alias("text"))
+    found = stored(sketches(texts, shingle).select("key", "source", "sketch.*"), "sketches")
+    values = [F.first(c).alias(c) for c in ("source", "size", "marks", "bands")]
     distinct = found.where("size > 0").groupBy("digest").agg(F.min("key").alias("least"), *values)
-    distinct.withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{path}/sets")
-    sets = spark.read.parquet(f"{path}/sets")
-    component = connected_components(near_links(sets, alike))
+    sets = stored(distinct.withColumn("id", F.monotonically_increasing_id()), "sets")
+
+    near = clusters(sets, alike).join(sets.select(F.col("id").alias("own"), F.col("source").alias("from"), "marks"), F.col("id") == F.col("own"))
+    # Copies are dropped before the shuffle, so a text that fills a third of the table moves once a task.
+    once = texts.groupBy("source").agg(F.first("text").alias("text"))
+    members = shingle_sets(once.join(near, F.col("source") == F.col("from")), shingle).select("id", "group", "size", "marks", "shingles")
+    component = connected_components(near_links(stored(members, "members"), alike))
+
     named = sets.select("id", "digest", "least").join(component, F.col("id") == F.col("node"), "left")
     named = named.select("digest", "least", F.coalesce("component", "id").alias("component"))
     first = named.groupBy(F.col("component").alias("of")).agg(F.min("least").cast("bigint").alias("component_id"))

@@ -57,10 +57,12 @@ def test_groups_equal_all_pairs(spark, families):
 
 def test_small_parts_lose_no_link(spark, families, tmp_path):
     rows = [(i, x) for i, x in families if shingles(x)]
-    docs = minhash.sketches(spark.createDataFrame(rows, "id bigint, text string"), 2).select("id", "sketch.*")
-    docs.dropDuplicates(["digest"]).write.parquet(f"{tmp_path}/sets")
+    docs = minhash.shingle_sets(minhash.sketches(spark.createDataFrame(rows, "id bigint, text string"), 2), 2)
+    docs.select("id", "sketch.*", "shingles").dropDuplicates(["digest"]).write.parquet(f"{tmp_path}/sets")
     sets = spark.read.parquet(f"{tmp_path}/sets")
-    links = minhash.near_links(sets, 80, bucket_sets=3, cluster_sets=3).collect()
+    near = minhash.clusters(sets, 80, bucket_sets=3).select("id", "group").join(sets, "id")
+    near.write.parquet(f"{tmp_path}/members")
+    links = minhash.near_links(spark.read.parquet(f"{tmp_path}/members"), 80, cluster_sets=3).collect()
     kept = {r.id for r in sets.select("id").collect()}
     left = [r for r in rows if r[0] in kept]
     root = {r[0]: r[0] for r in left}
