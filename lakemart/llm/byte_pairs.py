@@ -22,13 +22,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.llm.text import text_udf
+from lakemart.llm.text import text_udf, with_members
 
 #: How texts are cut for the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces whose ids a worker remembers, and the longest of them in characters.
-REMEMBERED, REMEMBERED_CHARS = 300_000, 40
+#: Pieces whose ids a worker remembers (some 150 bytes each), and the longest of them in characters.
+REMEMBERED, REMEMBERED_CHARS = 150_000, 40
+#: Checked neighbours and shortened tokens that it remembers (some 200 bytes each).
+PAIRS, SHORTENED = 1 << 17, 1 << 15
 
 
 class BytePairEncoder(dict):
@@ -38,14 +40,13 @@ class BytePairEncoder(dict):
         super().__init__()
         pairs = (line.split() for line in rank_lines.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.cut = regex.compile(pattern).findall
         self.automaton = ahocorasick.Automaton()
         for token in self.ranks:
             self.automaton.add_word(token.decode("latin-1"), token)
         self.automaton.make_automaton()
-        self.fits = lru_cache(1 << 19)(self._fits)
-        self.shorter = lru_cache(1 << 16)(self._shorter)
+        self.fits = lru_cache(PAIRS)(self._fits)
+        self.shorter = lru_cache(SHORTENED)(self._shorter)
 
     def merged(self, data: bytes) -> list[bytes]:
         """The tokens of a short byte string by its definition: join the lowest-ranked pair, leftmost first."""
@@ -105,16 +106,28 @@ class BytePairEncoder(dict):
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.__getitem__, self.cut(text or "")))
 
-    def decode(self, packed: bytes | None) -> bytes:
-        ids = array("I", packed or b"")
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 def packed_ids(ids: list[int]) -> bytes:
     return b"".join(i.to_bytes(4, "little") for i in ids)
 
 
-@lru_cache(2)
+class BytePairDecoder(dict):
+    """The bytes of each token id."""
+
+    def __init__(self, rank_lines: bytes):
+        pairs = (line.split() for line in rank_lines.splitlines() if line.strip())
+        super().__init__((int(rank), base64.b64decode(token)) for token, rank in pairs)
+
+    def decode(self, packed: bytes | None) -> bytes:
+        return b"".join(map(self.__getitem__, array("I", packed or b"")))
+
+
+@lru_cache(1)
+def _decoder(rank_lines: bytes) -> BytePairDecoder:
+    return BytePairDecoder(rank_lines)
+
+
+@lru_cache(1)
 def _encoder(rank_lines: bytes, pattern: str) -> BytePairEncoder:
     """One encoder per worker process and vocabulary."""
     return BytePairEncoder(rank_lines, pattern)
@@ -135,12 +148,32 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", to: str = "token
     return docs.withColumn(to, text_udf(make, "binary")(F.col(text)))
 
 
-def decode(encoded: DataFrame, rank_file: str, ids: str = "token_ids", to: str = "decoded", pattern: str = SPLIT_PATTERN) -> DataFrame:
+def decode(encoded: DataFrame, rank_file: str, ids: str = "token_ids", to: str = "decoded") -> DataFrame:
     """Add the bytes that packed token ids stand for; null ids give no bytes."""
     ranks = encoded.sparkSession.sparkContext.broadcast(Path(rank_file).read_bytes())
 
     def make():
-        encoder = _encoder(ranks.value, pattern)
-        return lambda rows: pa.array([encoder.decode(x) for x in rows], pa.binary())
+        decoder = _decoder(ranks.value)
+        return lambda rows: pa.array([decoder.decode(x) for x in rows], pa.binary())
 
     return encoded.withColumn(to, text_udf(make, "binary")(F.col(ids)))
+
+
+def round_trip(docs: DataFrame, rank_file: str, text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Add ``token_ids`` as :func:`encode` does, and ``decoded`` as :func:`decode` does from these.
+
+    Both happen in one step, so a task needs one Python worker, not two. Columns of these names
+    are replaced.
+    """
+    ranks = docs.sparkSession.sparkContext.broadcast(Path(rank_file).read_bytes())
+
+    def make():
+        encoder, decoder = _encoder(ranks.value, pattern), _decoder(ranks.value)
+
+        def apply(texts: list[str | None]) -> pa.Array:
+            ids = [encoder.encode(x) for x in texts]
+            return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(decoder.decode, ids), pa.binary())], ["token_ids", "decoded"])
+
+        return apply
+
+    return with_members(docs, text_udf(make, "struct<token_ids: binary, decoded: binary>")(F.col(text)), ["token_ids", "decoded"])

@@ -31,8 +31,8 @@ BANDS, BAND_BITS = 24, 20
 ALIKE = 0.8
 #: Bytes of text whose walks go side by side.
 PART = 16_000_000
-#: Documents in a range of keys, and ranges at most, when neighbours are brought together.
-RANGE_ROWS, RANGES = 1_000, 4_000
+#: Documents in a range of keys when neighbours are brought together.
+RANGE_ROWS = 2_000
 
 
 @lru_cache(1)
@@ -130,11 +130,12 @@ def verified(prints: DataFrame, queries: DataFrame, key: str = "doc_id", alike:
 def with_next(docs: DataFrame, columns: list[str], key: str = "doc_id") -> DataFrame:
     """Add ``next_<column>``: the value in the row with the next larger key; the last row gets the first one's.
 
-    Rows are dealt into ranges of keys. The first row of each range is also put at the end of
+    Given columns of these names are replaced. Rows are dealt into ranges of keys. The first row of each range is also put at the end of
     the range before, so every row finds its neighbour there, and rows move once.
     """
+    given, key, docs = docs.columns, "key", docs.select(F.col(key).alias("key"), F.struct("*").alias("given"))
     keys = docs.select(key)
-    ranges = min(RANGES, max(2, keys.count() // RANGE_ROWS))
+    ranges = max(2, keys.count() // RANGE_ROWS)
     cuts = keys.approxQuantile(key, [k / ranges for k in range(1, ranges)], 0.2 / ranges)
     splits = [float("-inf"), *sorted(set(cuts or [0.0])), float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="as_double", outputCol="key_range")
@@ -144,12 +145,13 @@ def with_next(docs: DataFrame, columns: list[str], key: str = "doc_id") -> DataF
 
     firsts = sorted((r[0], r[1]) for r in ranged(keys).groupBy("key_range").agg(F.min(key)).collect())
     if not firsts:
-        return docs.select("*", *[F.col(c).alias(f"next_{c}") for c in columns])
+        return docs.select("given.*", *[F.col("given")[c].alias(f"next_{c}") for c in columns])
     before = [(first, firsts[i - 1][0]) for i, (_, first) in enumerate(firsts) if first is not None]
     guests = F.inline(F.array(*[F.struct(F.lit(first).alias("first_key"), F.lit(home).alias("guest_of")) for first, home in before]))
     dealt = ranged(docs).join(F.broadcast(docs.sparkSession.range(1).select(guests)), F.col(key) == F.col("first_key"), "left")
     own, guest = F.struct(F.lit(False).alias("guest"), F.col("key_range").alias("home")), F.struct(F.lit(True).alias("guest"), F.col("guest_of").alias("home"))
     dealt = dealt.withColumn("place", F.explode(F.when(F.col("guest_of").isNull(), F.array(own)).otherwise(F.array(own, guest))))
     order = Window.partitionBy("place.home").orderBy("place.guest", key)
-    found = dealt.select(*docs.columns, "place", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
-    return found.where("not place.guest").drop("place")
+    found = dealt.select("given", "place", F.lead(F.struct(*[F.col("given")[c].alias(f"next_{c}") for c in columns])).over(order).alias("next"))
+    kept = [F.col("given")[c].alias(c) for c in given if c not in {f"next_{c}" for c in columns}]
+    return found.where("not place.guest").select(*kept, "next.*")

@@ -29,8 +29,8 @@ from lakemart.session import work_dir
 UNITS, CLASSES, MEMBERS = 32, 48, 64
 #: Most frequent words that every task knows the counts of, and the longest of them in bytes.
 KNOWN, KNOWN_BYTES = 200_000, 40
-#: Tokens that make a task of their own worthwhile: a mean of barely trained networks knows little.
-TASK_TOKENS = 1_000_000
+#: Tokens that one task learns from: a mean of barely trained networks knows little.
+TASK_TOKENS = 2_000_000
 #: Pieces that a network is cut into, so that networks are averaged in many tasks.
 PIECES = 32
 #: Distinct words that a task counts before it hands them on.
@@ -96,9 +96,16 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
+def shares(x: np.ndarray) -> np.ndarray:
+    """Softmax, in place; see :func:`log_shares`."""
+    np.exp(x, out=x)
+    x /= np.einsum("ij->i", x)[:, None]
+    return x
+
+
 def log_shares(x: np.ndarray) -> np.ndarray:
     """Log softmax. States lie within -1 and 1, so the sums stay far from overflow."""
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+    return x - np.log(np.einsum("ij->i", np.exp(x)))[:, None]
 
 
 class RecurrentModel:
@@ -158,52 +165,87 @@ class RecurrentModel:
         return found
 
     def learn(self, before: np.ndarray, after: np.ndarray, fresh: np.ndarray, state: np.ndarray, rate: float) -> np.ndarray:
-        """One window of truncated backpropagation over ``(steps, lanes)`` tokens; returns the last state."""
+        """One window of truncated backpropagation over ``(steps, lanes)`` tokens; returns the last state.
+
+        Only what a step needs from its neighbours is computed step by step, the rest once for the window.
+        """
         v, (length, lanes) = self.values, before.shape
-        kept, olds = [], []
+        read, going = v["read"][before], ~fresh[:, :, None]
+        olds, gates, held, new = (np.empty((length, lanes, n * UNITS), np.float32) for n in (1, 2, 1, 1))
+        states = np.empty((length, lanes, UNITS), np.float32)
         for t in range(length):
-            old = state * ~fresh[t][:, None]
-            state, *rest = self.step(before[t], old)
-            olds.append(old)
-            kept.append((state, *rest))
-        states, tokens = np.concatenate([k[0] for k in kept]), after.ravel()
-        group, rows = tokens // MEMBERS, np.arange(len(tokens))
-        slopes = {k: np.zeros_like(v[k]) for k in ("turn", "word", "word_base")}
-        error = np.exp(log_shares(states @ v["class"] + v["class_base"]))
+            old = np.multiply(state, going[t], out=olds[t])
+            turn = old @ v["turn"]
+            both = np.add(read[t, :, : 2 * UNITS], turn[:, : 2 * UNITS], out=gates[t])
+            both *= 0.5
+            np.tanh(both, out=both)
+            both *= 0.5
+            both += 0.5
+            held[t] = turn[:, 2 * UNITS :]
+            fresh_state = np.multiply(both[:, UNITS:], held[t], out=new[t])
+            fresh_state += read[t, :, 2 * UNITS :]
+            np.tanh(fresh_state, out=fresh_state)
+            state = np.subtract(old, fresh_state, out=states[t])
+            state *= both[:, :UNITS]
+            state += fresh_state
+
+        # Tokens in the order of their classes, so that each class is one slice.
+        order = np.argsort(after.ravel(), kind="stable")
+        tokens, rows = after.ravel()[order], np.arange(after.size)
+        group, member = tokens // MEMBERS, tokens % MEMBERS
+        sorted_states = states.reshape(-1, UNITS)[order]
+        slopes = {k: np.zeros_like(v[k]) for k in ("word", "word_base")}
+        error = shares(sorted_states @ v["class"] + v["class_base"])
         error[rows, group] -= 1
-        slopes["class"], slopes["class_base"] = states.T @ error, error.sum(axis=0)
-        back = error @ v["class"].T
-        order = np.argsort(group, kind="stable")
-        edges = np.searchsorted(group[order], np.arange(CLASSES + 1))
+        slopes["class"], slopes["class_base"] = sorted_states.T @ error, error.sum(axis=0)
+        down = error @ v["class"].T
+        edges = np.searchsorted(group, np.arange(CLASSES + 1))
+        chances = np.empty((edges[-1], MEMBERS), np.float32)
         for c in np.flatnonzero(np.diff(edges)):
-            at = order[edges[c] : edges[c + 1]]
-            error = np.exp(log_shares(states[at] @ v["word"][c] + v["word_base"][c]))
-            error[np.arange(len(at)), tokens[at] % MEMBERS] -= 1
-            slopes["word"][c], slopes["word_base"][c] = states[at].T @ error, error.sum(axis=0)
-            back[at] += error @ v["word"][c].T
-        back, carried = back.reshape(length, lanes, UNITS), np.zeros((lanes, UNITS), np.float32)
-        read = np.empty((length, lanes, 3 * UNITS), np.float32)
+            at = slice(edges[c], edges[c + 1])
+            np.add(sorted_states[at] @ v["word"][c], v["word_base"][c], out=chances[at])
+        chances = shares(chances)
+        chances[rows[: edges[-1]], member[: edges[-1]]] -= 1
+        for c in np.flatnonzero(np.diff(edges)):
+            at = slice(edges[c], edges[c + 1])
+            slopes["word"][c], slopes["word_base"][c] = sorted_states[at].T @ chances[at], chances[at].sum(axis=0)
+            down[at] += chances[at] @ v["word"][c].T
+        back = np.empty_like(down)
+        back[order] = down
+        back = back.reshape(length, lanes, UNITS)
+
+        keep, reset = gates[:, :, :UNITS], gates[:, :, UNITS:]
+        to_new = (1 - keep) * (1 - new**2)
+        to_keep, to_reset = (olds - new) * keep * (1 - keep), held * reset * (1 - reset)
+        reads, turns = (np.empty((length, lanes, 3 * UNITS), np.float32) for _ in range(2))
+        carried, back_turn = np.zeros((lanes, UNITS), np.float32), np.ascontiguousarray(v["turn"].T)
         for t in range(length - 1, -1, -1):
-            (_, keep, reset, held, new), old, down = kept[t], olds[t], back[t] + carried
-            to_new = down * (1 - keep) * (1 - new**2)
-            to_keep = down * (old - new) * keep * (1 - keep)
-            to_reset = to_new * held * reset * (1 - reset)
-            read[t] = np.concatenate([to_keep, to_reset, to_new], axis=1)
-            turn = np.concatenate([to_keep, to_reset, to_new * reset], axis=1)
-            slopes["turn"] += old.T @ turn
-            carried = (down * keep + turn @ v["turn"].T) * ~fresh[t][:, None]
+            here, turn = back[t], turns[t]
+            here += carried
+            inner = np.multiply(here, to_new[t], out=reads[t, :, 2 * UNITS :])
+            np.multiply(here, to_keep[t], out=turn[:, :UNITS])
+            np.multiply(inner, to_reset[t], out=turn[:, UNITS : 2 * UNITS])
+            np.multiply(inner, reset[t], out=turn[:, 2 * UNITS :])
+            np.matmul(turn, back_turn, out=carried)
+            here *= keep[t]
+            carried += here
+            carried *= going[t]
+        reads[:, :, : 2 * UNITS] = turns[:, :, : 2 * UNITS]
+        slopes["turn"] = olds.reshape(-1, UNITS).T @ turns.reshape(-1, 3 * UNITS)
         for k, slope in slopes.items():
             self._move(k, slice(None), slope / lanes, rate)
-        order = np.argsort(before.ravel(), kind="stable")
-        some, starts = np.unique(before.ravel()[order], return_index=True)
-        self._move("read", some, np.add.reduceat(read.reshape(-1, 3 * UNITS)[order], starts) / lanes, rate)
+        some, place = np.unique(before.ravel(), return_inverse=True)
+        cells = (place[:, None] * (3 * UNITS) + np.arange(3 * UNITS)).ravel()
+        sums = np.bincount(cells, reads.ravel()).reshape(len(some), -1)
+        self._move("read", some, (sums / lanes).astype(np.float32), rate)
         return state
 
     def _move(self, name: str, at, slope: np.ndarray, rate: float) -> None:
-        self.squares[name][at] += slope**2
-        self.values[name][at] -= rate * slope / np.sqrt(self.squares[name][at])
+        squares = self.squares[name][at] + slope**2
+        self.squares[name][at] = squares
+        self.values[name][at] -= rate * slope / np.sqrt(squares)
 
-    def read(self, docs: list[np.ndarray], first: int, random: np.random.Generator, lanes: int = 128, window: int = 20, rate: float = 0.1) -> None:
+    def read(self, docs: list[np.ndarray], first: int, random: np.random.Generator, lanes: int = 256, window: int = 20, rate: float = 0.3) -> None:
         """Learn from whole documents, laid end to end in lanes; a document starts with an empty state."""
         order = [docs[i] for i in random.permutation(len(docs))]
         after = np.concatenate(order)
@@ -283,16 +325,18 @@ def learn_pass(texts: DataFrame, words: list[bytes], model: RecurrentModel, seed
 def fit(docs: DataFrame, counts: DataFrame, text: str = "text", epochs: int = 2, seed: int = 5) -> tuple[Vocabulary, RecurrentModel]:
     """Vocabulary of the whole corpus, and a network that learned from all its documents ``epochs`` times.
 
-    ``counts`` is the stored result of :func:`count_words`. There are as many tasks as cores, or
-    fewer on a small corpus; the weights depend on their number.
+    ``counts`` is the stored result of :func:`count_words`. Documents are dealt to tasks by a hash
+    of the whole row, and the number of tasks depends on the corpus alone, so the weights are the
+    same on every cluster, and a lost executor costs a bounded number of tokens.
     """
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = sorted(((-r.n, r.word.encode()) for r in most_frequent(counts, KNOWN).collect()))
     vocabulary = Vocabulary([w for _, w in frequent], [-n for n, _ in frequent], *total)
     model = RecurrentModel(vocabulary.counts)
-    tasks = min(docs.sparkSession.sparkContext.defaultParallelism, 1 + vocabulary.total // TASK_TOKENS)
+    rows = docs.select(text, F.xxhash64(*docs.columns).alias("place"))
+    rows = rows.repartition(1 + vocabulary.total // TASK_TOKENS, "place").sortWithinPartitions("place")
     for epoch in range(epochs):
-        learn_pass(docs.select(text).coalesce(tasks), vocabulary.words[: vocabulary.inner], model, seed + epoch)
+        learn_pass(rows.select(text), vocabulary.words[: vocabulary.inner], model, seed + epoch)
     return vocabulary, model
 
 

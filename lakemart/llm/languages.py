@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.llm.sequences import viterbi
-from lakemart.llm.text import parts, text_udf
+from lakemart.llm.text import parts, text_udf, with_members
 
 #: Buckets that trigrams are hashed to: the size of the model for each language.
 BUCKETS = 1 << 15
@@ -182,5 +182,4 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
 
         return apply
 
-    found = docs.withColumn("language_found", text_udf(make, "struct<lang_pred: string, score: double>")(F.col(text)))
-    return found.withColumns({n: F.col(f"language_found.{n}") for n in ("lang_pred", "score")}).drop("language_found")
+    return with_members(docs, text_udf(make, "struct<lang_pred: string, score: double>")(F.col(text)), ["lang_pred", "score"])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.llm.sequences import marginals, viterbi
-from lakemart.llm.text import labelled_sample, text_udf, words
+from lakemart.llm.text import labelled_sample, text_udf, with_members, words
 
 #: Labelled documents that the model is fitted on at most, and the longest of them.
 FIT_ROWS, FIT_CHARS = 1_500, 30_000
@@ -34,6 +34,7 @@ for _kind, _members in enumerate((SPACES, SYMBOLS, b"0123456789", bytes(range(65
     KINDS[list(_members)] = _kind
 
 STATS = "struct<n_words: bigint, word_chars: bigint, n_symbols: bigint, n_dup_lines: bigint, n_repeat_words: bigint, content_share: double>"
+STATS_NAMES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "content_share"]
 
 
 def repeated_words(found: list[bytes]) -> int:
@@ -126,8 +127,7 @@ def measure(texts: list[str | None], model: LineModel) -> pa.Array:
         full = [x for x in (text or "").split("\n") if x.strip(" \t\v\f\r")]
         copies.append(len(full) - len(set(full)))
     columns = [sizes, lines.chars, lines.symbols, copies, repeated, content / np.maximum(1, lines.chars)]
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "content_share"]
-    return pa.StructArray.from_arrays([pa.array(x, pa.float64() if n == "content_share" else pa.int64()) for n, x in zip(names, columns)], names)
+    return pa.StructArray.from_arrays([pa.array(x, pa.float64() if n == "content_share" else pa.int64()) for n, x in zip(STATS_NAMES, columns)], STATS_NAMES)
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS, chars: int = FIT_CHARS) -> LineModel:
@@ -146,12 +146,9 @@ def judge(docs: DataFrame, model: LineModel, text: str = "text", keep_share: flo
     ``base_failed``: fewer than 20 words, or over 30 % of the words in repeated 8-word windows.
     Null counts as an empty text, which fails. Columns of these names are replaced.
     """
-    measured = docs.withColumn("line_stats", text_udf(lambda: lambda texts: measure(texts, model), STATS)(F.col(text)))
-    stats = {n: F.col(f"line_stats.{n}") for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "content_share")}
+    measured = with_members(docs, text_udf(lambda: lambda texts: measure(texts, model), STATS)(F.col(text)), STATS_NAMES)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     return (
-        measured.withColumns(stats)
-        .drop("line_stats")
-        .withColumn("base_failed", failed)
+        measured.withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("content_share") >= keep_share))
     )

@@ -60,15 +60,15 @@ BLOCK = 256
 LABELERS = ("shape", "known", "cue", "alone", "check")
 
 
-def _starts(lengths: str) -> str:
-    """SQL for running sums, beginning with 0, over an array of bigints; linear but for blocks of BLOCK."""
-    block = f"slice({lengths}, cast(b * {BLOCK} + 1 as int), {BLOCK})"
-    scan = "aggregate(block, array(acc.total), (sums, x) -> concat(sums, array(element_at(sums, -1) + x)))"
+def _running(values: str, step: str) -> str:
+    """SQL for the running results of ``step`` over (last, x), beginning with 0, for an array of bigints; linear but for blocks of BLOCK."""
+    block = f"slice({values}, cast(b * {BLOCK} + 1 as int), {BLOCK})"
+    scan = f"aggregate(block, array(acc.total), (found, x) -> concat(found, array({step.format(last='element_at(found, -1)')})))"
     return (
-        f"aggregate(transform(sequence(0, greatest(0, cast((size({lengths}) - 1) div {BLOCK} as int))), b -> {block}),"
+        f"aggregate(transform(sequence(0, greatest(0, cast((size({values}) - 1) div {BLOCK} as int))), b -> {block}),"
         " named_struct('total', 0L, 'parts', cast(array() as array<array<bigint>>)),"
         f" (acc, block) -> named_struct('total', element_at({scan}, -1), 'parts', concat(acc.parts, array(slice({scan}, 1, size(block))))),"
-        " acc -> flatten(acc.parts))"
+        " acc -> concat(flatten(acc.parts), array(acc.total)))"
     )
 
 
@@ -83,7 +83,7 @@ def located(docs: DataFrame, text: str, pattern: str, to: str, context: int = 0)
     some = F.size(found) > 0
     docs = docs.withColumn(gaps, F.when(some, F.split(text, pattern, -1)))
     steps = f"transform({found}, (m, i) -> cast(length(m) + length({gaps}[i]) as bigint))"
-    docs = docs.withColumn(f"{to}_steps", F.when(some, F.expr(steps))).withColumn(at, F.when(some, F.expr(_starts(f"{to}_steps"))))
+    docs = docs.withColumn(f"{to}_steps", F.when(some, F.expr(steps))).withColumn(at, F.when(some, F.expr(_running(f"{to}_steps", "{last} + x"))))
     start = f"{at}[i] + length({gaps}[i])"
     before = f"right({gaps}[i], {context})" if context else "''"
     spans = f"transform({found}, (m, i) -> named_struct('start', {start}, 'end', {start} + length(m), 'value', m, 'before', {before}))"
@@ -213,6 +213,16 @@ def search(docs: DataFrame, text: str) -> DataFrame:
     return docs.drop("taken")
 
 
+def accepted(model: SpanModel, kind: str) -> Column:
+    """Sure spans of a kind and the candidates that the model accepts, of :func:`search`, as ``(kind, start, end)`` by start."""
+    more = F.filter(f"{kind}_loose", lambda s: model.accepts(kind, s))
+    return F.array_sort(F.concat(named(kind, F.col(f"{kind}_sure")), named(kind, more)))
+
+
+def named(kind: str, spans: Column) -> Column:
+    return F.transform(spans, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+
+
 def find(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, base_spans, spans)`` of every document: arrays of ``(kind, start, end)``.
 
@@ -225,16 +235,8 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     search(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "text").drop("text").write.parquet(path)
     found = spark.read.parquet(path)
     model = fit(found)
-
-    def named(kind: str, spans: Column) -> Column:
-        return F.transform(spans, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-
-    def both(kind: str) -> Column:
-        more = F.filter(f"{kind}_loose", lambda s: model.accepts(kind, s))
-        return F.array_sort(F.concat(named(kind, F.col(f"{kind}_sure")), named(kind, more)))
-
     base = F.concat(*[named(kind, F.col(f"{kind}_sure")) for kind in KINDS])
-    return found.select(F.col("key").alias(key), base.alias("base_spans"), F.concat(*map(both, KINDS)).alias("spans"))
+    return found.select(F.col("key").alias(key), base.alias("base_spans"), F.concat(*[accepted(model, kind) for kind in KINDS]).alias("spans"))
 
 
 def written(spans: str) -> Column:
@@ -242,26 +244,40 @@ def written(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def replaced(text: str, spans: str) -> Column:
+    """The text with the kind of each span in its place, as in ``<email>``.
+
+    ``spans`` are sorted by start. Those that overlap are cut out as one, named by the first. The
+    text is cut in parts of BLOCK spans first, so that no place is looked up from its beginning.
+    """
+    reach = _running(f"transform({spans}, s -> s.end)", "greatest({last}, x)")
+    heads = f"filter(transform({spans}, (s, i) -> named_struct('kind', s.kind, 'start', s.start, 'after', reach[i])), s -> s.start >= s.after)"
+    size = f"cast(size(heads) / {BLOCK} as int)"
+    blocks = f"transform(sequence(0, {size}), b -> slice(heads, b * {BLOCK} + 1, {BLOCK}))"
+    cut = (
+        f"transform(filter({blocks}, block -> size(block) > 0), block ->"
+        f" transform(array(substr({text}, cast(block[0].after + 1 as int), cast(element_at(block, -1).start - block[0].after as int))), part ->"
+        " array_join(transform(block, s -> concat(substr(part, cast(s.after - block[0].after + 1 as int), cast(s.start - s.after as int)), '<', s.kind, '>')), ''))[0])"
+    )
+    rest = f"substr({text}, cast(element_at(reach, -1) + 1 as int))"
+    whole = f"transform(array({heads}), heads -> concat(array_join({cut}, ''), {rest}))[0]"
+    return F.expr(f"case when size({spans}) = 0 then {text} else transform(array({reach}), reach -> {whole})[0] end")
+
+
 def redact(docs: DataFrame, model: SpanModel | None = None, text: str = "text") -> DataFrame:
-    """Replace all personal data in ``text`` by its kind in angle brackets; null stays null."""
+    """Put the kind of personal data, as in ``<email>``, in place of each span that :func:`find` reports; null stays null.
+
+    Overlapping spans are replaced as one. Without a model, one is fitted to these documents: their
+    spans are stored with them, so that texts are searched once.
+    """
+    spark = docs.sparkSession
+    own = {name: f"given_{i}" for i, name in enumerate(docs.columns)}
+    found = search(docs.select(*[F.col(name).alias(new) for name, new in own.items()]), own[text])
     if model is None:
-        path = work_dir(docs.sparkSession, "private-data")
-        search(docs.select(F.col(text).alias("text")), "text").select(*[f"{k}_loose" for k in KINDS]).write.parquet(path)
-        model = fit(docs.sparkSession.read.parquet(path))
-    columns = docs.columns
-
-    def put(kind: str, wide: bool):
-        def piece(gap: Column, i: Column) -> Column:
-            value = F.get("pii_found", i)
-            span = {"value": value, "before": F.right(gap, F.lit(CONTEXT))}
-            private = model.accepts(kind, span) if wide else valid(kind, value)
-            return F.concat(gap, F.when(value.isNull(), "").when(private, f"<{kind}>").otherwise(value))
-
-        return piece
-
-    for patterns, wide in ((SURE, False), (LOOSE, True)):
-        for kind in KINDS:
-            docs = docs.withColumn("pii_found", F.regexp_extract_all(text, F.lit(patterns[kind]), F.lit(0)))
-            docs = docs.withColumn("pii_gaps", F.when(F.size("pii_found") > 0, F.split(text, patterns[kind], -1)))
-            docs = docs.withColumn(text, F.when(F.size("pii_found") > 0, F.array_join(F.transform("pii_gaps", put(kind, wide)), "")).otherwise(F.col(text)))
-    return docs.select(*columns)
+        path = work_dir(spark, "private-data")
+        found.write.parquet(path)
+        found = spark.read.parquet(path)
+        model = fit(found)
+    order = lambda a, b: F.when(a["start"] != b["start"], F.when(a["start"] < b["start"], -1).otherwise(1)).otherwise(F.signum(b["end"] - a["end"]).cast("int"))
+    spans = found.withColumn("spans", F.array_sort(F.concat(*[accepted(model, kind) for kind in KINDS]), order))
+    return spans.withColumn(own[text], replaced(own[text], "spans")).select(*[F.col(new).alias(name) for name, new in own.items()])

@@ -25,7 +25,7 @@ def rank_file() -> str:
 def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of every document, encoded and decoded again."""
     docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
-    coded = byte_pairs.decode(byte_pairs.encode(docs, rank_file()), rank_file())
+    coded = byte_pairs.round_trip(docs, rank_file())
     return coded.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
@@ -39,6 +39,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = simhash.near_duplicates(load_table(spark, tables_dir, "documents"), shingle=3, radius=3)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
+
 def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line statistics of every document and whether it is kept."""
     docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")

@@ -54,6 +54,12 @@ def text_udf(make: Callable[[], Callable[[list[str | None]], pa.Array]], return_
     return over
 
 
+def with_members(docs: DataFrame, found: Column, names: list[str]) -> DataFrame:
+    """The given columns and the members of a struct; given columns of the members' names are replaced."""
+    given = F.struct(*[c for c in docs.columns if c.lower() not in names])
+    return docs.select(given.alias("given"), found.alias("found")).select("given.*", *[f"found.{name}" for name in names])
+
+
 def checksum_is(key: str, modulus: int, remainder: int) -> Column:
     """Whether crc32 of the key's text leaves ``remainder``: a split that never changes."""
     return F.crc32(F.col(key).cast("string")) % modulus == remainder
@@ -68,6 +74,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, c
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("picked"), F.col(label).cast("int").alias("label"))
     by_hash = [F.xxhash64("picked"), "picked"]
     picked = known.where("label = 0").orderBy(*by_hash).limit(rows // 2).union(known.where("label = 1").orderBy(*by_hash).limit(rows // 2))
-    found = docs.join(F.broadcast(picked), F.col(key) == F.col("picked")).where(F.length(text) <= chars)
+    found = docs.select(key, text).join(F.broadcast(picked), F.col(key) == F.col("picked")).where(F.length(text) <= chars)
     sample = found.orderBy(*by_hash).select(F.col(text).alias("text"), "label").collect()
     return [r.text for r in sample], np.array([r.label for r in sample], np.int64)

@@ -24,6 +24,8 @@ def test_token_ids_equal_the_public_encoder(odd_docs):
     encoder = byte_pairs.BytePairEncoder(open(queries.rank_file(), "rb").read())
     public = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=encoder.ranks, special_tokens={})
     coded = byte_pairs.decode(byte_pairs.encode(odd_docs, queries.rank_file()), queries.rank_file())
+    once = byte_pairs.round_trip(odd_docs, queries.rank_file())
+    assert sorted(map(str, once.collect())) == sorted(map(str, coded.select(once.columns).collect()))
     for r in coded.collect():
         assert np.frombuffer(r.token_ids, "<u4").tolist() == public.encode_ordinary(r.text or "")
         assert r.decoded == (r.text or "").encode()
@@ -214,6 +216,42 @@ def test_redaction_leaves_the_rest_alone(spark):
     assert found == ["é mail <email> or <phone>, <card> at <ip>!", "No data 12.", None]
 
 
+def test_redaction_replaces_exactly_the_reported_spans(spark):
+    # Made-up addresses and numbers, some of them within others.
+    pieces = ["+49 30 192.168.1.100", "a@b.org", " 10.0.0.1@x.de ", "😀é ", "text, ", "4111 1111 1111 1111 ", "(030) 55 77 13", "\n"]
+    draw = random.Random(8)
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 40))) for _ in range(60)] + ["a@b.org, " * 1_500, "+49 30 192.168.1.100", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    redacted = {r.doc_id: r.text for r in private_data.redact(docs).collect()}
+    for r in private_data.find(docs).collect():
+        text, out, at = texts[r.doc_id], "", 0
+        for kind, start, end in sorted(map(tuple, r.spans), key=lambda s: (s[1], -s[2])):
+            if start >= at:
+                out += f"{text[at:start]}<{kind}>"
+            at = max(at, end)
+        assert redacted[r.doc_id] == (text if text is None else out + text[at:])
+    assert redacted[61] == "<phone>"
+
+
+HELPERS = ["row", "digest", "copies", "kept", "given", "found", "spans", "pii_gaps", "place", "key", "part", "component_id", "next", "taken", "label", "picked"]
+
+
+def test_given_columns_stay_whatever_they_are_called(spark, labels, tmp_path):
+    draw = random.Random(9)
+    rows = [(i, " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(60)), "en", "s", 359) for i in range(7, 19)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    named = docs.withColumns({name: F.concat(F.lit(f"{name} "), "doc_id") for name in HELPERS}).cache()
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    frames = [stage(spark, named, str(tmp_path)) for _, stage in corpus_pipeline.STAGES[:-1]]
+    frames += [fingerprints.with_next(named, ["text"]), private_data.redact(named), languages.identify(named, languages.fit(named))]
+    for frame in frames:
+        found = frame.collect()
+        assert found and all(r[name] == f"{name} {r.doc_id}" for r in found for name in HELPERS)
+    none = [stage(spark, named.limit(0), str(tmp_path)) for _, stage in corpus_pipeline.STAGES]
+    none += [byte_pairs.round_trip(named.limit(0), queries.rank_file()), url_filter.judge(spark.createDataFrame([], "url string"), url_filter.fit(url_filter.labelled_urls(spark)))]
+    assert all(frame.isEmpty() for frame in none)
+
+
 def test_url_verdicts(spark):
     urls = ["https://a.EXAMPLE.net/en/1?x", "http://b.net/x", "http://example.com/de/1", "http://q.org/fr/", "http://free-casino-bets.test/en/1", "http://www.library-journal.test/en/1", "nothing", None, "http://notexample.com/de/1"]
     pages = spark.createDataFrame([(i, u, "own") for i, u in enumerate(urls)], "page_id int, url string, rule string")
