@@ -3,65 +3,71 @@
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions import exact_timestamp
 from lakemart.plans.events import ARCHIVE_SCHEMA, EVENT_JSON_SCHEMA, message_columns, read_archive
-from lakemart.session import file_system, work_dir
+from lakemart.session import work_dir
 from lakemart.sinks.topics import write_topic
 from lakemart.sources.topics import read_topic, read_topic_stream
 from lakemart.streaming.events import start_archive
-from lakemart.streaming.progress import write_once
+from lakemart.streaming.progress import finish_swaps, replace_files
 
 log = logging.getLogger(__name__)
 
 DAY = ["year", "month", "day"]
 
 
+def _stored_files(rows: DataFrame, path: str) -> DataFrame:
+    """``(year, month, day, file)`` of the data files that hold the rows; names are those below ``path``."""
+    return rows.select(*DAY, F.regexp_extract(F.col("_metadata.file_path"), "(year=[^/]*/month=[^/]*/day=[^/]*/[^/]+)$", 1).alias("file")).distinct()
+
+
 def remove_repeats(spark: SparkSession, path: str) -> dict[tuple[str, str, str], int]:
     """Keep one copy of every record of a day folder; returns the number of removed records by day.
 
     Records are repeats if they have the same key and the same JSON value, whatever the order of
-    its members. Only days with repeats are rewritten. Their new files are moved in before the
-    old ones are moved out to ``_replaced``, which readers skip, so a run that is stopped may
-    leave repeats for the next one, but loses nothing. Files that arrive meanwhile stay.
+    its members. Only days with repeats are rewritten. A run that is stopped loses nothing, and
+    the next one finishes what it began. Files that arrive meanwhile stay.
     """
+    finish_swaps(spark, path)
     same = F.coalesce(F.to_json(F.try_parse_json("value")), F.col("value")).alias("same")
     keys = read_archive(spark, path).select(*DAY, "key", F.xxhash64(same).alias("same"))
     repeated = keys.groupBy(*DAY, "key", "same").count().where("count > 1").select(*DAY).distinct().collect()
     if not repeated:
         return {}
-    fs, _ = file_system(spark, path)
-    old = []
-    for day in repeated:
-        folder = "/".join(f"{name}={day[name]}" for name in DAY)
-        for file in fs.listStatus(file_system(spark, f"{path}/{folder}")[1]):
-            if not file.getPath().getName().startswith(("_", ".")):
-                old.append((folder, file.getPath()))
-
-    run = uuid.uuid4().hex[:12]
-    stored = spark.read.schema(ARCHIVE_SCHEMA).option("basePath", path).parquet(*[file.toString() for _, file in old])
+    old = [r.file for r in _stored_files(read_archive(spark, path, [tuple(r) for r in repeated]), path).collect()]
+    stored = spark.read.schema(ARCHIVE_SCHEMA).option("basePath", path).parquet(*[f"{path}/{file}" for file in old])
     copy = work_dir(spark, "unique-records")
     unique = stored.groupBy(*DAY, "key", same).agg(F.first("value").alias("value"))
     unique.select("key", "value", *DAY).write.parquet(copy)
     kept = spark.read.schema(ARCHIVE_SCHEMA).parquet(copy)
     change = stored.select(*DAY, F.lit(1).alias("n")).union(kept.select(*DAY, F.lit(-1)))
     removed = {tuple(row[:3]): row[3] for row in change.groupBy(*DAY).agg(F.sum("n")).collect()}
-
-    write_once(kept.hint("rebalance", *DAY), f"unique-{run}", path, DAY)
-    for folder, file in old:
-        _, away = file_system(spark, f"{path}/_replaced/{run}/{folder}")
-        fs.mkdirs(away)
-        if not fs.rename(file, away):
-            raise OSError(f"{file} could not be moved to {away}")
+    replace_files(kept.hint("rebalance", *DAY), path, DAY, old)
     for day, n in sorted(removed.items()):
         log.info("archive day %s: %d repeated records removed", "-".join(day), n)
     return removed
 
 
+def compact_archive(spark: SparkSession, path: str, days: list[tuple[str, str, str]] | None = None) -> None:
+    """Merge the files of each selected day folder of the archive (all when ``days`` is None) into
+    one data file holding the same records.
+
+    Only days with several files are touched, so a rerun changes nothing. A run that is stopped
+    loses nothing, and the next one finishes what it began. Files that arrive meanwhile stay.
+    """
+    finish_swaps(spark, path)
+    files = _stored_files(read_archive(spark, path, days), path)
+    several = files.groupBy(*DAY).agg(F.collect_list("file").alias("files")).where("size(files) > 1").select(F.explode("files")).collect()
+    if several:
+        old = [r[0] for r in several]
+        stored = spark.read.schema(ARCHIVE_SCHEMA).option("basePath", path).parquet(*[f"{path}/{file}" for file in old])
+        replace_files(stored.repartition(*DAY), path, DAY, old)
+
+
 def replay_archive(
     spark: SparkSession, archive_path: str, topic_path: str, topic: str, partitions: int = 4,
     days: list[tuple[str, str, str]] | None = None,

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakemart.functions import utc_instant_to_wallclock, wallclock_as_utc_instant
 from lakemart.plans.events import PURCHASE, archive_records, decode_events, parse_events, split_events
-from lakemart.streaming.progress import write_once
+from lakemart.streaming.progress import stream_id, write_once
 
 # Progress is recorded once per trigger; the archive runs every minute.
 ARCHIVE_TRIGGER = {"processingTime": "60 seconds"}
@@ -39,10 +39,11 @@ def start_archive(
 
     Each micro-batch is completed in a staging folder, and its files are then
     moved to the day folders, so a batch replayed after a stop at any point
-    is stored once.
+    is stored once. Several streams may write to one archive, each with a checkpoint of its own.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        name = f"{stream_id(batch.sparkSession, checkpoint)}-{batch_id}"
         # Both outputs read the parsed records; keep them for the second one.
         parsed = parse_events(batch).persist()
         try:
@@ -50,8 +51,8 @@ def start_archive(
             days = ["year", "month", "day"]
             records = archive_records(events, zone).select("key", "value", *days)
             # Rows of a day go together, so that a batch adds few files; a large day is split over several tasks.
-            write_once(records.hint("rebalance", *days), batch_id, archive_path, days)
-            write_once(rejects, batch_id, quarantine_path)
+            write_once(records.hint("rebalance", *days), name, archive_path, days)
+            write_once(rejects, name, quarantine_path)
         finally:
             parsed.unpersist()
 

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakemart.plans.events import archive_records, compact_archive, decode_events, read_archive
+from lakemart.plans.events import archive_records, decode_events, read_archive
 from lakemart.session import work_dir
 from lakemart.sinks.sequence_files import read_sequence_files, write_sequence_files
 from lakemart.sources.topics import read_topic, read_topic_stream
+from lakemart.streaming.archives import compact_archive
 from lakemart.streaming.events import count_late_purchases, read_serving, start_archive, start_hourly_counts
 
 log = logging.getLogger(__name__)

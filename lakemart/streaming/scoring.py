@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakemart.plans.flowers import decode_feature_lines, predict, scored_messages, trained_model, unscorable
 from lakemart.session import path_exists, work_dir
-from lakemart.sinks.topics import numbered_messages, write_topic_stream
+from lakemart.sinks.topics import write_topic, write_topic_stream
 from lakemart.sources.topics import read_topic, read_topic_stream
-from lakemart.streaming.progress import write_once
+from lakemart.streaming.progress import stream_id
 
 FEED_FILE = "flower_feed.parquet"
 ONCE = {"availableNow": True}
@@ -67,7 +67,7 @@ def start_predictions(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         messages = scored_messages(predict(model, decode_feature_lines(batch))).select("key", "value")
-        write_once(numbered_messages(messages, topic_path, topic, partitions), batch_id, topic_path)
+        write_topic(messages, topic_path, topic, partitions, (stream_id(batch.sparkSession, checkpoint), batch_id))
 
     writer = log_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or ONCE)).start()

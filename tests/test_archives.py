@@ -93,6 +93,9 @@ def test_predictions_continue_after_a_restart(spark, sf):
     assert _dense(rows) and all(r.timestamp is not None for r in rows)
     expected = scoring.train_and_score(spark, sf, train=False, model_path=model)
     assert Counter((bytes(r.key).decode(), bytes(r.value).decode()) for r in rows) == _bag(expected, "key", "value")
+    scoring.start_predictions(read_topic_stream(spark, folder), model, topic, f"{checkpoint}-2", partitions=3).awaitTermination()
+    twice = read_topic(spark, topic).collect()
+    assert _dense(twice) and len(twice) == 2 * len(rows)
 
 
 def test_predictions_need_a_saved_model(spark, sf):

@@ -142,7 +142,7 @@ def test_stopping_one_layer_leaves_the_other_running(spark):
 
 
 def test_compaction_with_day_filter_keeps_other_days(spark):
-    from lakemart.plans.events import compact_archive
+    from lakemart.streaming.archives import compact_archive
 
     root = tempfile.mkdtemp(prefix="run-")
     src = os.path.join(root, "topic")
