@@ -18,6 +18,7 @@ from lakemart.operators.aggregates import count_by, range_shares, totals_by
 from lakemart.operators.topk import top_k
 from lakemart.operators.windows import period_change, top_n_per_group
 from lakemart.session import load_table
+from lakemart.sinks.versions import merge_rows, read_version
 from lakemart.sources.catalog import convert_table, register_table
 
 # The 23 columns of the trip tables, census tracts widened to bigint (11-digit codes).
@@ -30,6 +31,9 @@ TRIP_COLUMNS_DDL = (
     "dropoff_location string"
 )
 
+# The same table, stored in a folder for each month in which trips start.
+MONTHLY_TRIPS_DDL = f"{TRIP_COLUMNS_DDL}, start_month string"
+
 # Text layout of the comma-separated trip files: no header, '"' quotes and doubles quotes, empty is NULL.
 TRIP_CSV_OPTIONS = {"header": "false", "sep": ",", "quote": '"', "escape": '"', "nullValue": ""}
 
@@ -108,6 +112,23 @@ def load_parquet_trips(
     return convert_table(spark, source_table, name)
 
 
+def merge_trips(spark: SparkSession, export: DataFrame, path: str) -> DataFrame:
+    """Merge a trip export into the trip table at ``path`` and return the table.
+
+    A trip is known by its ``unique_key``: one in both takes the export's values, rows of the export
+    that share a key count once. Only months in which a trip changes are written anew; readers see
+    the table as it was until all of them are ready.
+    """
+    month = F.substr("trip_start_timestamp", F.lit(1), F.lit(7)).alias("start_month")
+    merge_rows(export.dropDuplicates(["unique_key"]).select("*", month), path, MONTHLY_TRIPS_DDL, ["unique_key"], ["start_month"])
+    return read_merged_trips(spark, path)
+
+
+def read_merged_trips(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table that :func:`merge_trips` fills."""
+    return read_version(spark, path, MONTHLY_TRIPS_DDL).drop("start_month")
+
+
 def report_lines(trips: DataFrame) -> DataFrame:
     """The monthly, company and mile reports as lines ``(report, position, label, value, change)``."""
     place = F.row_number().over(Window.orderBy(F.col("date_month").asc_nulls_last()))
