@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakemart.functions import utc_instant_to_wallclock, wallclock_as_utc_instant
 from lakemart.plans.events import PURCHASE, archive_records, decode_events, parse_events, split_events
+from lakemart.streaming.metrics import TotalsKeeper, last_batch, observed_totals
 from lakemart.streaming.progress import stream_id, write_once
 
 # Progress is recorded once per trigger; the archive runs every minute.
@@ -73,11 +74,11 @@ def hourly_purchase_counts(
     """
     events, _ = decode_events(log_stream)
     timed = events.withColumn("_t", wallclock_as_utc_instant("event_time")).withWatermark("_t", delay)
+    timed = timed.observe("read", F.count_if(F.col("event_type") == PURCHASE).alias("purchases_read"))
     counts = timed.groupBy(F.window("_t", window)).agg(F.count_if(F.col("event_type") == PURCHASE).alias("buy_cnt"))
     start = utc_instant_to_wallclock(F.col("window.start"))
-    return counts.where(F.col("buy_cnt") > 0).select(
-        start.alias("window_start"), F.hour(start).cast("bigint").alias("hour_of_day"), "buy_cnt"
-    )
+    closed = counts.where(F.col("buy_cnt") > 0).observe("served", F.sum("buy_cnt").alias("purchases_served"))
+    return closed.select(start.alias("window_start"), F.hour(start).cast("bigint").alias("hour_of_day"), "buy_cnt")
 
 
 def start_hourly_counts(
@@ -98,6 +99,7 @@ def start_hourly_counts(
     installed); ``serving_path`` is then passed as that sink's path.
     """
     counts = hourly_purchase_counts(log_stream, delay)
+    log_stream.sparkSession.streams.addListener(TotalsKeeper(log_stream.sparkSession, checkpoint))
     writer = (
         counts.writeStream.format(serving_format)
         .outputMode("append")
@@ -116,17 +118,20 @@ def read_serving(spark: SparkSession, serving_path: str) -> DataFrame:
     return spark.read.schema(SERVING_SCHEMA).parquet(serving_path)
 
 
-def count_late_purchases(log: DataFrame, serving: DataFrame, checkpoint: str) -> int:
+def late_purchases_so_far(spark: SparkSession, checkpoint: str) -> int | None:
     """Purchases that the hourly count dropped because their hour was already emitted.
 
-    ``log`` holds the records the count has read, ``serving`` what it emitted and ``checkpoint``
-    is its own. Each purchase read was emitted, still waits in the state of its open hour, or was
-    late. Counting them so covers the job's whole life, restarts included. Call it while the
-    count is stopped.
+    ``checkpoint`` is that of the count, which may be running. Each purchase that it read was
+    emitted, still waits in the state of its open hour, or was late. The first two figures are
+    observed in the stream itself, over its whole life, so the topic isn't read again. None: the
+    figures of a batch are lost, because the process ended before they were stored.
     """
-    events, _ = decode_events(log)
-    state = log.sparkSession.read.format("statestore").load(checkpoint)
-    waiting = state.select("value.*").toDF("n")
-    total = lambda rows, n: rows.agg(F.coalesce(F.sum(n), F.lit(0))).first()[0]
-    read = events.where(F.col("event_type") == PURCHASE).count()
-    return read - total(serving, "buy_cnt") - total(waiting, "n")
+    batch = last_batch(spark, checkpoint)
+    if batch < 0:
+        return 0
+    totals = observed_totals(spark, checkpoint, batch)
+    if totals is None:
+        return None
+    state = spark.read.format("statestore").option("batchId", batch).load(checkpoint).select("value.*").toDF("n")
+    waiting = state.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    return totals["purchases_read"] - totals["purchases_served"] - waiting

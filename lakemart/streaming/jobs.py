@@ -13,7 +13,7 @@ from lakemart.session import work_dir
 from lakemart.sinks.sequence_files import read_sequence_files, write_sequence_files
 from lakemart.sources.topics import read_topic, read_topic_stream
 from lakemart.streaming.archives import compact_archive
-from lakemart.streaming.events import count_late_purchases, read_serving, start_archive, start_hourly_counts
+from lakemart.streaming.events import late_purchases_so_far, read_serving, start_archive, start_hourly_counts
 
 log = logging.getLogger(__name__)
 
@@ -52,12 +52,10 @@ def start_event_layers(
     return archive, counts
 
 
-def _served(spark: SparkSession, tables_dir: str, serving_path: str, checkpoint: str) -> DataFrame:
-    """The serving table of a finished hourly count, after reporting its late purchases."""
-    serving = read_serving(spark, serving_path)
-    late = count_late_purchases(read_topic(spark, f"{tables_dir.rstrip('/')}/{EVENT_TOPIC_FILE}"), serving, checkpoint)
-    log.warning("hourly purchase counts: %d purchases dropped as late", late)
-    return serving.orderBy("window_start")
+def _served(spark: SparkSession, serving_path: str, checkpoint: str) -> DataFrame:
+    """The serving table of an hourly count, after reporting its late purchases."""
+    log.warning("hourly purchase counts: %s purchases dropped as late", late_purchases_so_far(spark, checkpoint))
+    return read_serving(spark, serving_path).orderBy("window_start")
 
 
 def event_day_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +73,7 @@ def hourly_purchase_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         _events_stream(spark, tables_dir), f"{root}/serving", f"{root}/checkpoint", trigger=ONCE
     )
     q.awaitTermination()
-    return _served(spark, tables_dir, f"{root}/serving", f"{root}/checkpoint")
+    return _served(spark, f"{root}/serving", f"{root}/checkpoint")
 
 
 def event_dual_layer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +81,7 @@ def event_dual_layer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive, counts = start_event_layers(spark, tables_dir, EVENT_TOPIC_FILE, root, trigger=ONCE)
     archive.awaitTermination()
     counts.awaitTermination()
-    return _served(spark, tables_dir, f"{root}/serving", f"{root}/checkpoints/hourly")
+    return _served(spark, f"{root}/serving", f"{root}/checkpoints/hourly")
 
 
 def archive_day_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from lakemart.plans.events import read_archive
-from lakemart.streaming.events import count_late_purchases, read_serving, start_archive, start_hourly_counts
+from lakemart.streaming.events import late_purchases_so_far, read_serving, start_archive, start_hourly_counts
 from lakemart.streaming.jobs import archive_day_compaction, event_day_archive_stream, hourly_purchase_counts
 from lakemart.sources.topics import read_topic, read_topic_stream
 from tests.oracle import assert_same_rows
@@ -53,7 +53,7 @@ def test_hourly_counts_close_on_any_event_and_drop_late_rows(spark):
         q.awaitTermination()
         got = sorted((r.hour_of_day, r.buy_cnt) for r in read_serving(spark, f"{root}/serving").collect())
         assert got == expected_after[n]
-    assert count_late_purchases(read_topic(spark, src), read_serving(spark, f"{root}/serving"), f"{root}/ckpt") == 1
+    assert late_purchases_so_far(spark, f"{root}/ckpt") == 1
 
 
 def test_stream_drops_exactly_the_listed_late_purchases(spark):
@@ -69,7 +69,13 @@ def test_stream_drops_exactly_the_listed_late_purchases(spark):
     _write_batch(src, len(items), [("2021-01-01 01:50:00", "PURCHASE")] * 3, len(items))  # three in one batch
     start_hourly_counts(read_topic_stream(spark, src), f"{root}/serving", f"{root}/ckpt", trigger=ONCE).awaitTermination()
     assert [tuple(r)[1:] for r in read_serving(spark, f"{root}/serving").collect()] == [(1, 1)]
-    assert count_late_purchases(read_topic(spark, src), read_serving(spark, f"{root}/serving"), f"{root}/ckpt") == 7
+    assert late_purchases_so_far(spark, f"{root}/ckpt") == 7
+    running = start_hourly_counts(read_topic_stream(spark, src), f"{root}/serving", f"{root}/ckpt", trigger={"processingTime": "1 second"})
+    _write_batch(src, 99, [("2021-01-01 01:55:00", "PURCHASE")] * 2, 99)
+    running.processAllAvailable()
+    assert late_purchases_so_far(spark, f"{root}/ckpt") == 9
+    running.stop()
+    os.remove(os.path.join(src, "batch-99.parquet"))
     # Records of the test carry event times as timestamps; here they arrive in the order of their offsets.
     decoded = events.decode_events(read_topic(spark, src))[0]
     arrived = decoded.withColumn("arrived", F.timestamp_seconds("offset"))
