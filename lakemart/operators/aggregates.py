@@ -19,22 +19,31 @@ def count_by(df: DataFrame, keys: str | Sequence[str], count_of: str | None = No
     return df.groupBy(*_cols(keys)).agg(counted.alias(name))
 
 
-def measure_stats(
-    df: DataFrame,
-    keys: str | Sequence[str],
-    measure: str,
-    suffix: str,
-    count_of: str | None = None,
-) -> DataFrame:
-    """``total``, ``mean_<suffix>``, ``std_<suffix>`` (sample), ``min_<suffix>``, ``max_<suffix>`` per group."""
+def partial_stats(df: DataFrame, keys: str | Sequence[str], measure: str) -> DataFrame:
+    """Count, mean, squared deviations, least and greatest value per group: what :func:`merged_stats` puts together."""
     m = F.col(measure)
-    counted = F.count(F.col(count_of)) if count_of else F.count(F.lit(1))
+    spread = F.var_pop(m) * F.count(m)
     return df.groupBy(*_cols(keys)).agg(
-        counted.alias("total"),
-        F.avg(m).alias(f"mean_{suffix}"),
-        F.stddev_samp(m).alias(f"std_{suffix}"),
-        F.min(m).alias(f"min_{suffix}"),
-        F.max(m).alias(f"max_{suffix}"),
+        F.count(m).alias("n"), F.avg(m).alias("mean"), spread.alias("spread"), F.min(m).alias("least"), F.max(m).alias("most")
+    )
+
+
+def merged_stats(parts: DataFrame, keys: str | Sequence[str], suffix: str, count_of: str | None = None) -> DataFrame:
+    """``total``, ``mean_<suffix>``, ``std_<suffix>`` (sample), ``min_<suffix>``, ``max_<suffix>`` from partial statistics of smaller groups.
+
+    So facts can be reduced by a foreign key before a join: only one row for each key meets the dimension.
+    With ``count_of``, groups in which that column is NULL total 0.
+    """
+    counted = F.col("n") if count_of is None else F.when(F.col(count_of).isNotNull(), F.col("n")).otherwise(0)
+    total, weighted = F.sum("n"), F.sum(F.col("n") * F.col("mean"))
+    squares = F.sum(F.col("spread") + F.col("n") * F.col("mean") * F.col("mean"))
+    variance = F.try_divide(F.greatest(squares - weighted * weighted / total, F.lit(0.0)), total - 1)
+    return parts.where("n > 0").groupBy(*_cols(keys)).agg(
+        F.sum(counted).alias("total"),
+        (weighted / total).alias(f"mean_{suffix}"),
+        F.sqrt(variance).alias(f"std_{suffix}"),
+        F.min("least").alias(f"min_{suffix}"),
+        F.max("most").alias(f"max_{suffix}"),
     )
 
 

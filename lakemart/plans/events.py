@@ -23,7 +23,7 @@ from lakemart.functions import (
     wall_text,
     wallclock_as_utc_instant,
 )
-from lakemart.operators.aggregates import count_by, measure_stats, peak_by
+from lakemart.operators.aggregates import count_by, merged_stats, partial_stats, peak_by
 from lakemart.operators.joins import enrich
 from lakemart.operators.topk import top_k
 from lakemart.operators.windows import top_n_per_group
@@ -198,8 +198,8 @@ def partition_tail(log: DataFrame, n: int = 5) -> DataFrame:
 def price_by_country(events: DataFrame, users: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min and max of positive purchase prices per user country."""
     buys = events.where((F.col("event_type") == PURCHASE) & (F.col("price") > 0)).select("user_id", "price")
-    joined = enrich(buys, users.select("user_id", "country"), "user_id", "user_id")
-    stats = measure_stats(joined, "country", "price", "price")
+    joined = enrich(partial_stats(buys, "user_id", "price"), users.select("user_id", "country"), "user_id", "user_id")
+    stats = merged_stats(joined, "country", "price")
     return stats.select("country", "total", "mean_price", "std_price", "min_price", "max_price").orderBy(
         F.desc("total"), "country"
     )

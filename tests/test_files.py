@@ -3,6 +3,7 @@ external tables, JDBC ranges and sequence files."""
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 import tempfile
@@ -12,6 +13,7 @@ import pytest
 from lakemart.plans import books, countries, staging
 from lakemart.sinks.sequence_files import read_sequence_files, write_sequence_files
 from lakemart.sources.catalog import register_table
+from lakemart.sources.files import read_csv_mapped
 from lakemart.sources.jdbc import key_range_predicates, local_database_url, read_jdbc_ranges
 from lakemart.sinks.jdbc import write_jdbc
 
@@ -200,3 +202,15 @@ def test_compaction_can_spread_a_large_date(spark):
     assert 1 <= len(files) <= 3
     lines = sorted(r.line for r in staging.read_partitioned_lines(spark, f"{root}/ods").collect())
     assert lines == sorted(f"line {i}" for i in range(300))
+
+
+def test_headers_are_found_in_files_of_any_name(spark, tmp_path):
+    # Made-up files: 70 columns in two orders, a space and a percent sign in the names, one compressed.
+    names = [f"c {i}" for i in range(70)]
+    for k, order in enumerate((names, names[::-1])):
+        text = "\n" * k + ",".join(f'"{n}"' for n in order) + "\n" + ",".join(f"{k}{n}" for n in order) + "\n"
+        (tmp_path / f"a b%2{k}.csv").write_text(text)
+        with gzip.open(tmp_path / f"z{k}.csv.gz", "wt") as out:
+            out.write(text)
+    found = read_csv_mapped(spark, str(tmp_path), {n: n.replace(" ", "_") for n in [*names, "none"]}).collect()
+    assert sorted(tuple(r) for r in found) == sorted([(*(f"{k}{n}" for n in names), None) for k in (0, 1)] * 2)
