@@ -18,7 +18,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions import decimal_text, label_name
@@ -122,6 +122,31 @@ def select_depth(
     return spark.createDataFrame(rows, "max_depth int, cv_accuracy double, chosen boolean, test_accuracy double")
 
 
+def feature_drift(train: DataFrame, feed: DataFrame) -> DataFrame:
+    """Rows and mean of each feature on both sides, and the largest difference of their cumulative shares.
+
+    Values are counted first, so only one row for each distinct measurement is put in order. A side without
+    values has a count of 0, and its mean and the drift are NULL.
+    """
+
+    def values(rows: DataFrame, side: str) -> DataFrame:
+        pairs = F.inline(F.array(*[F.struct(F.lit(name).alias("feature"), F.col(name).alias("value")) for name in FEATURES]))
+        return rows.select(pairs).where("value is not null").select("*", F.lit(side).alias("side"))
+
+    both = values(train, "train").union(values(feed, "feed"))
+    counted = both.groupBy("feature", "value").agg(*[F.count_if(F.col("side") == side).alias(side) for side in ("train", "feed")])
+    every, so_far = Window.partitionBy("feature"), Window.partitionBy("feature").orderBy("value")
+    share = {side: F.try_divide(F.sum(side).over(so_far), F.sum(side).over(every)) for side in ("train", "feed")}
+    apart = counted.withColumn("apart", F.abs(share["train"] - share["feed"]))
+    mean = {side: F.try_divide(F.sum(F.col("value") * F.col(side)), F.sum(side)) for side in ("train", "feed")}
+    found = apart.groupBy("feature").agg(
+        F.sum("train").alias("train_rows"), F.sum("feed").alias("feed_rows"),
+        mean["train"].alias("train_mean"), mean["feed"].alias("feed_mean"), F.max("apart").alias("drift"),
+    )
+    names = train.sparkSession.createDataFrame([(name,) for name in FEATURES], "feature string")
+    return names.join(found, "feature", "left").fillna(0, ["train_rows", "feed_rows"])
+
+
 def predict(model: PipelineModel, decoded: DataFrame) -> DataFrame:
     """Class index and species name of every valid decoded record."""
     scored = model.transform(decoded.where("valid"))
@@ -232,3 +257,23 @@ SELECT d.partition, d."offset", decode(f.value) AS value,
 FROM d JOIN flower_feed f ON d.partition = f.partition AND d."offset" = f."offset"
 WHERE NOT d.valid
 """
+
+
+def flower_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the values of the live feed are from those that the model learned from."""
+    feed = decode_feature_lines(read_topic(spark, f"{tables_dir.rstrip('/')}/flower_feed.parquet")).where("valid")
+    return feature_drift(load_table(spark, tables_dir, "flower_train"), feed)
+
+
+FLOWER_FEATURE_DRIFT_SQL = f"""
+WITH feed AS (SELECT sepal_length, sepal_width, petal_length, petal_width FROM ({FLOWER_FEED_DECODE_SQL}) WHERE valid),
+     v AS (UNPIVOT (SELECT 'train' AS side, sepal_length, sepal_width, petal_length, petal_width FROM flower_train
+                    UNION ALL SELECT 'feed', * FROM feed) ON sepal_length, sepal_width, petal_length, petal_width INTO NAME feature VALUE x),
+     s AS (SELECT a.feature, a.x, count(*) FILTER (b.side = 'train' AND b.x <= a.x) / count(*) FILTER (b.side = 'train') AS t,
+                  count(*) FILTER (b.side = 'feed' AND b.x <= a.x) / count(*) FILTER (b.side = 'feed') AS f
+           FROM (SELECT DISTINCT feature, x FROM v) a JOIN v b ON a.feature = b.feature GROUP BY 1, 2)
+SELECT feature, count(*) FILTER (side = 'train') AS train_rows, count(*) FILTER (side = 'feed') AS feed_rows,
+       avg(x) FILTER (side = 'train') AS train_mean, avg(x) FILTER (side = 'feed') AS feed_mean,
+       (SELECT max(abs(t - f)) FROM s WHERE s.feature = v.feature) AS drift
+FROM v GROUP BY feature
+"""
