@@ -32,9 +32,13 @@ JOBS = {
     **{n: "lakemart.streaming.jobs" for n in (
         "event_day_archive_stream", "hourly_purchase_counts", "event_dual_layer_job",
         "archive_day_compaction", "event_sequence_file_export")},
+    "live_sales_job": "lakemart.streaming.sales",
+    "abandoned_carts": "lakemart.streaming.carts",
+    **{n: "lakemart.plans.trip_upkeep" for n in ("taxi_trip_cleaning_job", "taxi_demand_forecast")},
+    "cab_fare_model_training": "lakemart.plans.fares",
     **{n: "lakemart.plans.flowers" for n in (
         "flower_model_training", "flower_feed_decode", "flower_feed_quarantine", "flower_batch_scoring",
-        "flower_feature_lines", "flower_model_selection_job")},
+        "flower_feature_lines", "flower_feature_drift", "flower_model_selection_job")},
     **{n: "lakemart.streaming.scoring" for n in ("flower_stream_scoring", "flower_train_and_score_job", "prediction_topic_job")},
 }
 
