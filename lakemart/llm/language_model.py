@@ -334,7 +334,9 @@ def fit(docs: DataFrame, counts: DataFrame, text: str = "text", epochs: int = 2,
     vocabulary = Vocabulary([w for _, w in frequent], [-n for n, _ in frequent], *total)
     model = RecurrentModel(vocabulary.counts)
     rows = docs.select(text, F.xxhash64(*docs.columns).alias("place"))
-    rows = rows.repartition(1 + vocabulary.total // TASK_TOKENS, "place").sortWithinPartitions("place")
+    tasks = 1 + vocabulary.total // TASK_TOKENS
+    # Each task hands on a whole network, so there are no more tasks than this, however the session deals rows.
+    rows = rows.repartition(tasks, "place").sortWithinPartitions("place").coalesce(tasks)
     for epoch in range(epochs):
         learn_pass(rows.select(text), vocabulary.words[: vocabulary.inner], model, seed + epoch)
     return vocabulary, model
