@@ -24,13 +24,13 @@ def train_fares(trips: DataFrame, model_path: str) -> DataFrame:
     inputs = VectorAssembler(inputCols=["trip_miles", "trip_seconds"], outputCol="features")
     model = Pipeline(stages=[inputs, LinearRegression(labelCol="fare", predictionCol="estimate")]).fit(train)
     model.write().overwrite().save(model_path)
-    seen = train.agg(F.count(F.lit(1)).alias("train_rows"), F.avg("fare").alias("mean_fare"))
-    errors = model.transform(test).crossJoin(F.broadcast(seen)).groupBy("train_rows").agg(
+    seen = train.agg(F.count(F.lit(1)).alias("rows"), F.avg("fare").alias("mean_fare")).first()
+    tested = model.transform(test).agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.avg(F.abs(F.col("estimate") - F.col("fare"))).alias("mean_error"),
-        F.avg(F.abs(F.col("mean_fare") - F.col("fare"))).alias("baseline_error"),
+        F.avg(F.abs(F.lit(seen.mean_fare) - F.col("fare"))).alias("baseline_error"),
     )
-    return errors
+    return tested.select(F.lit(seen.rows).cast("bigint").alias("train_rows"), "*")
 
 
 def cab_fare_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
