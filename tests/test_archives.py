@@ -10,7 +10,7 @@ import pytest
 from lakemart.plans import events, flowers
 from lakemart.session import work_dir
 from lakemart.sources.topics import read_topic, read_topic_stream
-from lakemart.streaming import archives, scoring
+from lakemart.streaming import archives, jobs, scoring
 
 
 def _bag(frame, *columns):
@@ -101,3 +101,12 @@ def test_predictions_continue_after_a_restart(spark, sf):
 def test_predictions_need_a_saved_model(spark, sf):
     with pytest.raises(FileNotFoundError, match="no saved model at"):
         scoring.start_predictions(read_topic_stream(spark, sf, scoring.FEED_FILE), work_dir(spark, "none"), "topic", "checkpoint")
+
+
+@pytest.mark.parametrize("job", [jobs.archive_day_compaction])
+def test_topics_of_many_files_are_read_whole(spark, data_root, job):
+    tables, split = f"{data_root}/sf0.001", work_dir(spark, "tables")
+    for name in ("shop_event_log", "flower_feed", "flower_train"):
+        spark.read.parquet(f"{tables}/{name}.parquet").repartition(3).write.parquet(f"{split}/{name}.parquet")
+    found = _bag(job(spark, split), "key", "value")
+    assert found and found == _bag(job(spark, tables), "key", "value")
