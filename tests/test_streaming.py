@@ -56,6 +56,18 @@ def test_hourly_counts_close_on_any_event_and_drop_late_rows(spark):
     assert late_purchases_so_far(spark, f"{root}/ckpt") == 1
 
 
+def test_topic_of_many_files_is_archived_whole(spark):
+    tables = tempfile.mkdtemp(prefix="run-")
+    for n, topic in enumerate(["shop_event_log.parquet", "shop_event_log.parquet", "other.parquet"]):
+        os.makedirs(os.path.join(tables, topic), exist_ok=True)
+        _write_batch(os.path.join(tables, topic), n, [("2021-01-01 01:10:00", "PURCHASE"), ("2021-01-02 01:20:00", "VIEW")], 2 * n)
+    assert event_day_archive_stream(spark, tables).count() == 4
+    for pattern, records in [("shop_*.parquet", 4), ("*.parquet", 6)]:
+        out = os.path.join(tempfile.mkdtemp(prefix="run-"), "out")
+        read_topic_stream(spark, tables, pattern).writeStream.option("checkpointLocation", f"{out}-ckpt").trigger(**ONCE).start(out).awaitTermination()
+        assert read_topic(spark, out).count() == records
+
+
 def test_stream_drops_exactly_the_listed_late_purchases(spark):
     root = tempfile.mkdtemp(prefix="run-")
     src = os.path.join(root, "topic")
