@@ -103,7 +103,7 @@ def test_predictions_need_a_saved_model(spark, sf):
         scoring.start_predictions(read_topic_stream(spark, sf, scoring.FEED_FILE), work_dir(spark, "none"), "topic", "checkpoint")
 
 
-@pytest.mark.parametrize("job", [jobs.archive_day_compaction, archives.archive_day_deduplication, archives.event_archive_replay])
+@pytest.mark.parametrize("job", [jobs.archive_day_compaction, archives.archive_day_deduplication, archives.event_archive_replay, scoring.prediction_topic_job])
 def test_topics_of_many_files_are_read_whole(spark, data_root, job):
     tables, split = f"{data_root}/sf0.001", work_dir(spark, "tables")
     for name in ("shop_event_log", "flower_feed", "flower_train"):
