@@ -18,6 +18,18 @@ def _stored(spark: SparkSession, checkpoint: str, batch: int) -> dict[str, int]
     return json.loads(spark.read.text(place, wholetext=True).first().value) if path_exists(spark, place) else None
 
 
+def _store(spark: SparkSession, checkpoint: str, batch: int, sums: dict[str, int]) -> None:
+    """Keep the sums of a batch. Readers may wait for a new file, so it gets its name when it is complete."""
+    fs, place = file_system(spark, f"{checkpoint}/observed/{batch}")
+    _, draft = file_system(spark, f"{checkpoint}/observed/.{batch}")
+    known = fs.exists(place)
+    out = fs.create(place if known else draft, True)
+    out.write(json.dumps(sums).encode())
+    out.close()
+    if not known and not fs.rename(draft, place):
+        raise OSError(f"{draft} could not be moved to {place}")
+
+
 class TotalsKeeper(StreamingQueryListener):
     """Adds the observed counts of each micro-batch of one stream to the sums before it.
 
@@ -39,10 +51,7 @@ class TotalsKeeper(StreamingQueryListener):
         if str(progress.id) != self.own or before is None:
             return
         found = {name: n or 0 for row in progress.observedMetrics.values() for name, n in row.asDict().items()}
-        fs, place = file_system(self.spark, f"{self.checkpoint}/observed/{progress.batchId}")
-        out = fs.create(place, True)
-        out.write(json.dumps({name: n + before.get(name, 0) for name, n in found.items()}).encode())
-        out.close()
+        _store(self.spark, self.checkpoint, progress.batchId, {name: n + before.get(name, 0) for name, n in found.items()})
 
     def onQueryIdle(self, event) -> None:
         pass
