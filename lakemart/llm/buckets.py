@@ -17,13 +17,14 @@ def dealt(rows: DataFrame, bucket: str, salt: Column, limit: int, weight: Column
     into parts by a hash of ``salt``, and every two parts meet in a place of their own. The
     columns ``part``, ``low`` and ``high`` are added: the row's part, and the two parts that meet.
     Two rows of one part meet several times, but only once where ``low`` equals ``high``.
+    There can be as many buckets as rows, so their sizes are never broadcast.
     """
     cuts = F.ceil(F.count("*") / limit)
     if weight is not None:
         cuts = F.greatest(cuts, F.ceil(F.sum(weight) / most))
     sizes = rows.groupBy(F.col(bucket).alias("same_bucket")).agg(F.count("*").alias("members"), cuts.alias("cuts")).where("members > 1")
     own = F.pmod(F.xxhash64(salt), F.col("cuts"))
-    parts = rows.join(sizes, F.col(bucket) == F.col("same_bucket")).withColumn("part", own)
+    parts = rows.join(sizes.hint("merge"), F.col(bucket) == F.col("same_bucket")).withColumn("part", own)
     met = F.transform(F.sequence(F.lit(0), F.col("cuts") - 1), lambda x: F.struct(F.least(x, "part").alias("low"), F.greatest(x, "part").alias("high")))
     return parts.select(*rows.columns, "part", F.inline(met))
 

@@ -14,7 +14,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The component is its smallest node. Loops, repeated edges and an empty table are fine.
     Two steps alternate until nothing changes: every node hands its larger neighbours to the
     smallest node it knows, then its smaller ones. Each step is a minimum by key, combined
-    before the shuffle, and a join. The edges of each round are stored, so a lost executor
+    before the shuffle, and a merge join, which leaves nothing to the driver. The edges of each round are stored, so a lost executor
     costs no more than that round.
     """
     spark = edges.sparkSession
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def rehung(pairs: DataFrame, larger: bool) -> DataFrame:
         """Pairs (a, b) of a node and its neighbours, hung on the smallest node near a."""
         least = pairs.groupBy(F.col("a").alias("hub")).agg(F.least(F.min("b"), F.col("hub")).alias("least"))
-        joined = pairs.join(least, pairs.a == least.hub)
+        joined = pairs.join(least.hint("merge"), pairs.a == least.hub)
         if larger:
             return joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         moved = F.explode(F.array("a", "b")).alias("a")

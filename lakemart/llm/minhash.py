@@ -166,7 +166,7 @@ def _meeting(dealt_rows: DataFrame, sets: DataFrame, alike: int, columns: list[s
     """Links between the dealt rows, which get ``columns`` of their set from the stored table ``sets``."""
     bucket = F.xxhash64("group", "low", "high").alias("bucket")
     rows = dealt_rows.select(bucket, (F.col("low") != F.col("high")).alias("apart"), "id", "part")
-    placed = rows.join(sets.select(F.col("id").alias("own"), *columns), F.col("id") == F.col("own")).drop("own")
+    placed = rows.join(sets.select(F.col("id").alias("own"), *columns).hint("merge"), F.col("id") == F.col("own")).drop("own")
     return placed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_linked(alike, "shingles" in columns), "a bigint, b bigint")
 
 
@@ -178,7 +178,7 @@ def clusters(sets: DataFrame, alike: int = 80, bucket_sets: int = BUCKET_SETS) -
     """
     banded = sets.select("id", F.explode("bands").alias("group"))
     maybe = connected_components(_meeting(dealt(banded, "group", F.col("id"), bucket_sets), sets, alike, ["size", "marks"]))
-    return maybe.join(sets.select("id", "size"), F.col("node") == F.col("id")).select("id", "size", F.col("component").alias("group"))
+    return maybe.join(sets.select("id", "size").hint("merge"), F.col("node") == F.col("id")).select("id", "size", F.col("component").alias("group"))
 
 
 def near_links(members: DataFrame, alike: int = 80, cluster_sets: int = CLUSTER_SETS) -> DataFrame:
@@ -200,7 +200,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, alike: int = 80, key: str
     integers; rows with the same key stay apart, and a component whose keys are all null has a null name.
 
     Only signatures are stored for all documents. Whole sets are made again, from one text
-    each, for those that a signature links with others.
+    each, for those that a signature links with others. All joined tables grow with the
+    documents, and even a small shuffle can unfold to a large table in the driver, so none is
+    broadcast.
     """
     spark = docs.sparkSession
     path = work_dir(spark, "minhash")
@@ -215,16 +217,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, alike: int = 80, key: str
     distinct = found.where("size > 0").groupBy("digest").agg(F.min("key").alias("least"), *values)
     sets = stored(distinct.withColumn("id", F.monotonically_increasing_id()), "sets")
 
-    near = clusters(sets, alike).join(sets.select(F.col("id").alias("own"), F.col("source").alias("from"), "marks"), F.col("id") == F.col("own"))
+    sources = sets.select(F.col("id").alias("own"), F.col("source").alias("from"), "marks")
+    near = clusters(sets, alike).join(sources.hint("merge"), F.col("id") == F.col("own"))
     # Copies are dropped before the shuffle, so a text that fills a third of the table moves once a task.
     once = texts.groupBy("source").agg(F.first("text").alias("text"))
-    members = shingle_sets(once.join(near, F.col("source") == F.col("from")), shingle).select("id", "group", "size", "marks", "shingles")
+    members = shingle_sets(once.join(near.hint("merge"), F.col("source") == F.col("from")), shingle).select("id", "group", "size", "marks", "shingles")
     component = connected_components(near_links(stored(members, "members"), alike))
 
-    named = sets.select("id", "digest", "least").join(component, F.col("id") == F.col("node"), "left")
+    named = sets.select("id", "digest", "least").join(component.hint("merge"), F.col("id") == F.col("node"), "left")
     named = named.select("digest", "least", F.coalesce("component", "id").alias("component"))
     first = named.groupBy(F.col("component").alias("of")).agg(F.min("least").cast("bigint").alias("component_id"))
-    named = named.join(first, F.col("component") == F.col("of")).select(F.col("digest").alias("same"), "component_id")
-    joined = found.select("key", "size", "digest").join(named, F.col("digest") == F.col("same"), "left")
+    named = named.join(first.hint("merge"), F.col("component") == F.col("of")).select(F.col("digest").alias("same"), "component_id")
+    joined = found.select("key", "size", "digest").join(named.hint("merge"), F.col("digest") == F.col("same"), "left")
     own = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("key").cast("bigint"))
     return joined.select(F.col("key").alias(key), F.col("size").alias("n_shingles"), own.alias("component_id"))

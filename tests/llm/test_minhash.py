@@ -88,3 +88,15 @@ def test_null_and_repeated_keys(spark, no_docs):
     found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), shingle=2).collect()
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in found) == [(0, 0, 0), (0, 3, 0), (0, 6, 7), (7, 5, 7), (7, 6, 7), (9, 7, 7)]
     assert minhash.near_duplicates(no_docs).isEmpty()
+
+
+def test_no_table_passes_through_the_driver(spark, families):
+    docs = spark.createDataFrame(families, "doc_id bigint, text string")
+    limit = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1b")  # any broadcast fails
+    try:
+        found = {r.doc_id: r.component_id for r in minhash.near_duplicates(docs, shingle=2).collect()}
+    finally:
+        spark.conf.set(limit, before)
+    assert found == dict(zip((r[0] for r in families), components(families)))
