@@ -11,6 +11,8 @@ the same steps, and equal texts have equal fingerprints.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,8 +20,10 @@ import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import StringType
 
-from lakemart.llm.text import text_udf
+from lakemart.llm.text import text_udf, with_members
 
 #: Bits of a fingerprint, and steps after which the walk's random table repeats.
 BITS, PERIOD = 512, 4096
@@ -33,6 +37,8 @@ ALIKE = 0.8
 PART = 16_000_000
 #: Documents in a range of keys when neighbours are brought together.
 RANGE_ROWS = 2_000
+#: Texts unpacked at a time.
+UNPACKED = 200
 
 
 @lru_cache(1)
@@ -84,13 +90,38 @@ def embed(texts: list[str | None]) -> np.ndarray:
 
 def fingerprints(docs: DataFrame, text: str = "text", to: str = "fingerprint") -> DataFrame:
     """Add the fingerprint of every whole text: BITS bits as an array of bigints. Null counts as empty."""
-    words = BITS // 64
+    return docs.withColumn(to, text_udf(lambda: printed, "array<bigint>", PART)(F.col(text)))
+
+
+def printed(texts: list[str | None]) -> pa.Array:
+    """The fingerprints of texts as lists of 64-bit integers."""
+    numbers = np.packbits(embed(texts), axis=1).view(np.int64).ravel()
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, len(numbers) + 1, BITS // 64), pa.int32()), pa.array(numbers))
+
+
+def packed_fingerprints(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Add ``fingerprint`` and ``packed``, the whole text compressed: shuffles write far less of it than of the plain one."""
 
     def apply(texts: list[str | None]) -> pa.Array:
-        packed = np.packbits(embed(texts), axis=1).view(np.int64).ravel()
-        return pa.ListArray.from_arrays(pa.array(np.arange(0, len(packed) + 1, words), pa.int32()), pa.array(packed))
+        packed = pa.array((zlib.compress((x or "").encode(), 1) for x in texts), pa.binary())
+        return pa.StructArray.from_arrays([printed(texts), packed], ["fingerprint", "packed"])
+
+    found = text_udf(lambda: apply, "struct<fingerprint: array<bigint>, packed: binary>", PART)(F.col(text))
+    return with_members(docs, found, ["fingerprint", "packed"])
+
+
+@arrow_udf(StringType())
+def half_replaced(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Packed texts, unpacked, whose second half gives way to as many first characters of the other packed text."""
+
+    def edited(text: str, other: str) -> str:
+        half = len(text) // 2
+        return text[: len(text) - half] + other[:half]
 
-    return docs.withColumn(to, text_udf(lambda: apply, "array<bigint>", PART)(F.col(text)))
+    for columns in batches:
+        for start in range(0, len(columns[0]), UNPACKED):
+            pairs = zip(*(column.slice(start, UNPACKED).to_pylist() for column in columns))
+            yield pa.array([edited(*(zlib.decompress(x).decode() for x in pair)) for pair in pairs], pa.string())
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -104,11 +104,10 @@ def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFram
 def fingerprints_under_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document and of an edited copy, whose second half comes from the next document."""
     docs = load_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = fingerprints.with_next(fingerprints.fingerprints(docs), ["text", "fingerprint"])
-    size = F.length("text")
-    half = F.floor(size / 2).cast("int")
-    edited = F.concat(F.substr("text", F.lit(1), size - half), F.substr("next_text", F.lit(1), half))
-    docs = docs.select("doc_id", size.cast("bigint").alias("n_chars"), "fingerprint", "next_fingerprint", edited.alias("edited"))
+    docs = fingerprints.packed_fingerprints(docs.withColumn("n_chars", F.length("text").cast("bigint"))).drop("text")
+    docs = fingerprints.with_next(docs, ["packed", "fingerprint"])
+    edited = fingerprints.half_replaced("packed", "next_packed")
+    docs = docs.select("doc_id", "n_chars", "fingerprint", "next_fingerprint", edited.alias("edited"))
     docs = fingerprints.fingerprints(docs, "edited", "edited_fingerprint")
 
     def written(name: str) -> Column:

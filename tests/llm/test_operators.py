@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import copy
+import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -157,6 +159,25 @@ def test_next_row_across_ranges(spark, monkeypatch):
     assert found == {str(i): str((i + 1) % 50) for i in range(50)}
 
 
+def test_packed_texts_are_small(odd_docs):
+    found = fingerprints.packed_fingerprints(odd_docs)
+    assert {r.doc_id: zlib.decompress(r.packed).decode() for r in found.collect()} == {r.doc_id: r.text or "" for r in odd_docs.collect()}
+    sizes = found.agg(F.sum(F.octet_length("text")).alias("plain"), F.sum(F.octet_length("packed")).alias("packed")).first()
+    assert 2 * sizes.packed < sizes.plain
+
+
+def test_edited_texts_end_in_the_next_document(spark, odd_docs, tmp_path):
+    odd_docs.dropDuplicates(["doc_id"]).write.parquet(f"{tmp_path}/documents.parquet")
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{tmp_path}/documents.parquet").collect()}
+    keys = sorted(texts)
+    edited = {}
+    for key, after in zip(keys, [*keys[1:], keys[0]]):
+        half = len(texts[key]) // 2
+        edited[key] = texts[key][: len(texts[key]) - half] + texts[after][:half]
+    found = queries.fingerprints_under_edits(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.edited_sha256 for r in found} == {k: hashlib.sha256(x.encode()).hexdigest() for k, x in edited.items()}
+
+
 def test_mix_meets_its_targets(odd_docs):
     mixed = mixing.mix(odd_docs).toPandas()
     docs = odd_docs.toPandas()
