@@ -15,6 +15,7 @@ import copy
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -93,19 +94,25 @@ class Vocabulary:
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+    """Logistic function, in place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
 
 
 def shares(x: np.ndarray) -> np.ndarray:
-    """Softmax, in place; see :func:`log_shares`."""
+    """Softmax, in place; see :func:`log_share`."""
     np.exp(x, out=x)
     x /= np.einsum("ij->i", x)[:, None]
     return x
 
 
-def log_shares(x: np.ndarray) -> np.ndarray:
-    """Log softmax. States lie within -1 and 1, so the sums stay far from overflow."""
-    return x - np.log(np.einsum("ij->i", np.exp(x)))[:, None]
+def log_share(x: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Log softmax of one column in each row. States lie within -1 and 1, so the sums stay far from overflow."""
+    picked = x[np.arange(len(x)), at]
+    return picked - np.log(np.einsum("ij->i", np.exp(x, out=x)))
 
 
 class RecurrentModel:
@@ -129,39 +136,53 @@ class RecurrentModel:
         }
         self.squares = {k: np.full_like(v, 1e-3) for k, v in self.values.items()}
 
-    def step(self, token: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        """New state, and what the way back needs."""
-        read, turn = self.values["read"][token], state @ self.values["turn"]
-        gates = sigmoid(read[:, : 2 * UNITS] + turn[:, : 2 * UNITS])
-        keep, reset, held = gates[:, :UNITS], gates[:, UNITS:], turn[:, 2 * UNITS :]
-        new = np.tanh(read[:, 2 * UNITS :] + reset * held)
-        return new + keep * (state - new), keep, reset, held, new
+    def step(self, read: np.ndarray, state: np.ndarray, turn: np.ndarray, out: np.ndarray) -> np.ndarray:
+        """New state after a token; ``read`` is what the token adds, ``turn`` has the weights of each part in one block."""
+        turned = state @ turn
+        gates = turned[:2]
+        gates += read[:2]
+        keep, reset = sigmoid(gates)
+        new = np.multiply(reset, turned[2], out=turned[2])
+        new += read[2]
+        np.tanh(new, out=new)
+        np.subtract(state, new, out=out)
+        out *= keep
+        out += new
+        return out
 
     def log_chances(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Natural log of each token's probability; for other words, of their class."""
-        v, group = self.values, tokens // MEMBERS
-        found = log_shares(states @ v["class"] + v["class_base"])[np.arange(len(tokens)), group]
-        order = np.argsort(group, kind="stable")
-        edges = np.searchsorted(group[order], np.arange(CLASSES + 1))
+        v, order = self.values, np.argsort(tokens.astype(np.uint16), kind="stable")  # each class is one slice
+        tokens, states = tokens[order], states[order]
+        group, member = tokens // MEMBERS, tokens % MEMBERS
+        chances = log_share(states @ v["class"] + v["class_base"], group)
+        edges = np.searchsorted(group, np.arange(CLASSES + 1))
         for c in np.flatnonzero(np.diff(edges)):
-            at = order[edges[c] : edges[c + 1]]
-            found[at] += log_shares(states[at] @ v["word"][c] + v["word_base"][c])[np.arange(len(at)), tokens[at] % MEMBERS]
+            at = slice(edges[c], edges[c + 1])
+            chances[at] += log_share(states[at] @ v["word"][c] + v["word_base"][c], member[at])
+        found = np.empty_like(chances)
+        found[order] = chances
         return found
 
     def score(self, tokens: np.ndarray, lengths: np.ndarray, first: int) -> np.ndarray:
         """Log probability of every token of whole documents, side by side; ``first`` is read before each."""
-        found, steps = np.zeros(len(tokens), np.float64), Steps(lengths)
+        found, steps, before = np.zeros(len(tokens), np.float64), Steps(lengths), np.roll(tokens, 1)
+        before[steps.first] = first
+        table, parts = self.values["read"].reshape(-1, UNITS), np.arange(3)[:, None]
+        turn = np.ascontiguousarray(self.values["turn"].reshape(UNITS, 3, UNITS).transpose(1, 0, 2))
         state = np.zeros((len(steps.first), UNITS), np.float32)
-        places, states, held = [], [], 0
+        places, held = [], 0
         for t, n, at in steps.forward():
-            state = self.step(tokens[at - 1] if t else np.full(n, first), state[:n])[0]
             places.append(at)
-            states.append(state)
             held += n
             if held >= FLUSH or t + 1 == steps.longest:
-                where = np.concatenate(places)
-                found[where] = self.log_chances(np.concatenate(states), tokens[where])
-                places, states, held = [], [], 0
+                where, end = np.concatenate(places), 0
+                read, states = table.take(3 * before[where] + parts, axis=0), np.empty((held, UNITS), np.float32)
+                for n in map(len, places):
+                    now, end = slice(end, end + n), end + n
+                    state = self.step(read[:, now], state[:n], turn, states[now])
+                found[where] = self.log_chances(states, tokens[where])
+                places, held = [], 0
         return found
 
     def learn(self, before: np.ndarray, after: np.ndarray, fresh: np.ndarray, state: np.ndarray, rate: float) -> np.ndarray:
@@ -273,7 +294,7 @@ class RecurrentModel:
 def numbered(text: str | None, numbers: dict[bytes, int], other: int) -> tuple[np.ndarray, list[bytes]]:
     """The numbers of a text's tokens, and its words."""
     found = lower_words(text)
-    ids = np.fromiter((numbers.get(w, other) for w in [*found, END]), np.int64, len(found) + 1)
+    ids = np.fromiter(map(numbers.get, chain(found, [END]), repeat(other)), np.int64, len(found) + 1)
     return ids, found
 
 

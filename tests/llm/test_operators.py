@@ -124,6 +124,16 @@ def test_language_model_beats_word_counts_where_it_never_learned(spark, sf):
     assert row.base_score == pytest.approx(base)
 
 
+def test_language_model_scores_a_document_alike_alone_and_among_others(monkeypatch):
+    model, random = language_model.RecurrentModel(np.arange(5000, 0, -1)), np.random.default_rng(3)
+    lengths = np.array([1, 70, 3, 25])
+    tokens = random.integers(0, model.OTHER + 1, lengths.sum())
+    monkeypatch.setattr(language_model, "FLUSH", 16)  # several blocks of steps
+    together = np.split(model.score(tokens, lengths, 5), np.cumsum(lengths)[:-1])
+    for some, found in zip(np.split(tokens, np.cumsum(lengths)[:-1]), together):
+        assert np.allclose(found, model.score(some, np.array([len(some)]), 5), atol=1e-4)
+
+
 def test_language_model_learns_from_every_document(spark):
     # Made-up texts: a pair of words that only stands in one long document among 3,000 short ones.
     rows = [(i, "so it goes on") for i in range(3_000)] + [(3_000, "left right " * 20_000)]
